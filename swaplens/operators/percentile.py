@@ -1,11 +1,14 @@
 """Exact grouped percentiles that scale to skewed groups.
 
-``percentile_cont``-style results (linear interpolation between the two ranks
-around ``p * (n - 1)``) computed without ever holding one group's values in one
-task.  Spark's built-in exact ``percentile``/``median`` keeps every distinct
-value of a group in a single aggregation buffer, so one hot partner or ticker
-holding a third of the rows would land in one task.  Here the selection is a
-radix select expressed as ordinary aggregations:
+``percentile_cont``-style results: linear interpolation between the two ranks
+around ``p * (n - 1)`` of each group's sorted non-null values.
+
+Spark's built-in exact ``percentile``/``median`` keeps every distinct value of
+a group in one aggregation buffer, so one hot partner or ticker holding a third
+of the rows would land in one task.  ``exact_percentiles`` first measures the
+largest group (one cheap aggregation).  Groups no larger than
+``in_memory_limit`` values use the built-in aggregate; beyond that the
+selection runs as a radix select expressed as ordinary aggregations:
 
 1. Every value gets a coarse order-preserving bucket code (sign, binary
    exponent and the top 16 mantissa bits).  Counting rows per (group, code)
@@ -32,6 +35,8 @@ from pyspark.sql import functions as F
 
 from .frames import BROADCAST_ROW_LIMIT, bounded_broadcast, join_on_keys
 
+# Largest group (non-null values) handed to Spark's in-memory exact percentile.
+IN_MEMORY_GROUP_LIMIT = 1_000_000
 COARSE_BITS = 16
 FINE_BITS = 34
 _EXPONENT_OFFSET = 1100  # binary exponents of finite doubles lie in [-1074, 1023]
@@ -69,25 +74,38 @@ def _running(df: DataFrame, part: Sequence[str], order: str, count: str) -> Data
 
 def exact_percentiles(df: DataFrame, keys: Sequence[str],
                       values: Mapping[str, Column | str], p: float = 0.5,
+                      in_memory_limit: int = IN_MEMORY_GROUP_LIMIT,
                       broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Exact ``p``-th percentile of each value column per group of ``keys``.
 
-    Returns one row per group that has at least one non-null value in some
-    column, with ``keys`` and one double column per entry of ``values`` (null
-    where that column has no non-null value).  ``keys`` may be empty for a single
-    overall percentile.  Nulls in key columns form their own group.
+    Returns ``keys`` and one double column per entry of ``values`` (null where
+    a group has no non-null value of that column).  Every group with a non-null
+    value appears; groups without any may or may not.  ``keys`` may be empty
+    for one overall percentile (then exactly one row).  Nulls in key columns
+    form their own group.
 
-    ``df`` is scanned twice; pass a materialised frame when it is expensive.
+    ``df`` is scanned more than once; pass a materialised frame when it is
+    expensive to compute.
     """
     if not 0.0 <= p <= 1.0:
         raise ValueError("p must lie in [0, 1]")
     keys = list(keys)
+    cols = {name: (F.col(c) if isinstance(c, str) else c).cast("double")
+            for name, c in values.items()}
+    sizes = df.groupBy(*keys).agg(*[F.count(c).alias(f"_n{i}") for i, c in enumerate(cols.values())])
+    largest = sizes.agg(F.max(F.greatest(*[F.col(f"_n{i}") for i in range(len(cols))], F.lit(0))
+                              ).alias("m")).first()["m"]
+    if largest is None or largest <= in_memory_limit:
+        aggs = [F.percentile(c, p).alias(name) for name, c in cols.items()]
+        return df.groupBy(*keys).agg(*aggs) if keys else df.agg(*aggs)
+    return _radix_percentiles(df, keys, cols, p, broadcast_limit)
+
+
+def _radix_percentiles(df: DataFrame, keys: list[str], values: Mapping[str, Column],
+                       p: float, broadcast_limit: int) -> DataFrame:
     names = list(values)
-    metric_structs = [
-        F.struct(F.lit(i).alias("_m"),
-                 (F.col(c) if isinstance(c, str) else c).cast("double").alias("_v"))
-        for i, c in enumerate(values.values())
-    ]
+    metric_structs = [F.struct(F.lit(i).alias("_m"), c.alias("_v"))
+                      for i, c in enumerate(values.values())]
     long = (df.select(*keys, F.inline(F.array(*metric_structs)))
             .where(F.col("_v").isNotNull()))
     g = [*keys, "_m"]
