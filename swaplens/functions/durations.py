@@ -19,12 +19,18 @@ _DAY = r"^[0-9]+ days? [0-9]+:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?$"
 
 
 def _seconds_of_match(text: Column) -> Column:
-    days = F.regexp_extract(text, DURATION_PATTERN, 1)
-    hours = F.regexp_extract(text, DURATION_PATTERN, 2).cast("double")
-    minutes = F.regexp_extract(text, DURATION_PATTERN, 3).cast("double")
-    seconds = F.regexp_extract(text, DURATION_PATTERN, 4).cast("double")
-    day_part = F.when(days == "", F.lit(0.0)).otherwise(days.cast("double"))
-    return day_part * 86400.0 + hours * 3600.0 + minutes * 60.0 + seconds
+    """Seconds of text already known to match the accepted form.
+
+    One regular-expression test guards the row; the parts are then cut out with
+    cheap string functions instead of one regex extraction per part.
+    """
+    clock = F.split(F.substring_index(text, " ", -1), ":")
+    days = F.when(text.contains(" "), F.substring_index(text, " ", 1).cast("double")) \
+        .otherwise(F.lit(0.0))
+    hours = clock.getItem(0).cast("double")
+    minutes = clock.getItem(1).cast("double")
+    seconds = clock.getItem(2).cast("double")
+    return days * 86400.0 + hours * 3600.0 + minutes * 60.0 + seconds
 
 
 def duration_seconds(text: Column | str, strict: bool = True) -> Column:
