@@ -10,6 +10,8 @@ facts under the session's checkpoint folder, so the one full shuffle (on
 
 from __future__ import annotations
 
+import hashlib
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +19,12 @@ from pyspark.sql import functions as F
 
 from .operators.dedup import swap_facts
 from .operators.frames import materialize
-from .plans import kpis, market, quality, rankings
-from .sources.tables import (read_market_volumes, read_swaps, read_tickers)
+from .plans import catalog, kpis, market, publish, quality, rankings
+from .session import checkpoint_root, scratch_path
+from .sources.tables import (read_listing_snapshots, read_market_volumes, read_supported_assets,
+                             read_swaps, read_tickers)
+
+log = logging.getLogger(__name__)
 
 FACT_COLUMNS = ["date1", "created_at", "partner_id", "ticker_id", "amount", "duration_seconds"]
 
@@ -221,3 +227,95 @@ def daily_null_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duration_format_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.duration_format_audit(read_swaps(spark, tables_dir))
+
+
+# Missing-coin catalogue -----------------------------------------------------
+
+def _listing_inputs(spark: SparkSession, tables_dir: str):
+    return (read_listing_snapshots(spark, tables_dir), read_supported_assets(spark, tables_dir))
+
+
+def listing_ingest(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None
+                   ) -> DataFrame:
+    """Coins of usable listing responses; rejected responses are written, with
+    their reason, to ``quarantine_path`` (a fresh scratch folder by default)."""
+    coins, rejected = catalog.listing_ingest(read_listing_snapshots(spark, tables_dir))
+    rejected.write.mode("append").parquet(quarantine_path or scratch_path(spark, "listing-quarantine"))
+    return coins
+
+
+def listing_snapshot_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.snapshot_validation(*_listing_inputs(spark, tables_dir))
+
+
+def supported_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.supported_symbols(read_supported_assets(spark, tables_dir))
+
+
+def missing_coins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.missing_coins(*_listing_inputs(spark, tables_dir))
+
+
+def missing_coins_top(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
+    return catalog.missing_coins_top(*_listing_inputs(spark, tables_dir), n)
+
+
+def missing_coins_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.missing_coins_history(*_listing_inputs(spark, tables_dir))
+
+
+def listing_duplicate_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.listing_duplicate_symbols(read_listing_snapshots(spark, tables_dir))
+
+
+def supported_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.supported_coverage(*_listing_inputs(spark, tables_dir))
+
+
+def missing_coin_persistence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.missing_coin_persistence(*_listing_inputs(spark, tables_dir))
+
+
+def missing_coin_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The missing-coin table content: id, name, symbol, volume24h.
+
+    Stops with an error when no listing response is valid, so a refresh never
+    replaces the table with an empty result by accident.
+    """
+    snapshots, supported = _listing_inputs(spark, tables_dir)
+    if catalog.latest_valid_snapshot(snapshots, supported).count() == 0:
+        raise ValueError("no valid listing response to load")
+    return catalog.missing_coins(snapshots, supported).select(
+        F.col("position").alias("id"), "name", "symbol", "volume24h")
+
+
+def default_table_path(spark: SparkSession, tables_dir: str, name: str) -> str:
+    digest = hashlib.sha1(tables_dir.encode("utf-8")).hexdigest()[:12]
+    return f"{checkpoint_root(spark)}/swaplens/tables/{name}-{digest}"
+
+
+def missing_coins_refresh(spark: SparkSession, tables_dir: str, target: str | None = None
+                          ) -> DataFrame:
+    """Fully refresh the ``missing_coin`` table and return its content."""
+    path = target or default_table_path(spark, tables_dir, "missing_coin")
+    result = publish.refresh_table(missing_coin_rows(spark, tables_dir), path,
+                                   publish.MISSING_COIN_SCHEMA)
+    log.info("missing_coin refreshed at %s: %d rows", path, result.row_count)
+    return result.table
+
+
+def missing_coins_csv_export(spark: SparkSession, tables_dir: str, path: str | None = None
+                             ) -> DataFrame:
+    """Write the missing-coin rows as a CSV report and return them read back."""
+    out = path or scratch_path(spark, "missing-coins-csv")
+    publish.export_csv(missing_coin_rows(spark, tables_dir), out)
+    return publish.read_csv(spark, out, publish.MISSING_COIN_SCHEMA)
+
+
+def partner_daily_metrics_csv_export(spark: SparkSession, tables_dir: str,
+                                     path: str | None = None) -> DataFrame:
+    """Write the daily partner KPIs as a CSV report and return them read back."""
+    report = partner_daily_metrics(spark, tables_dir)
+    out = path or scratch_path(spark, "partner-daily-metrics-csv")
+    publish.export_csv(report, out)
+    return publish.read_csv(spark, out, report.schema)
