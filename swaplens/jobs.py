@@ -10,6 +10,7 @@ facts under the session's checkpoint folder, so the one full shuffle (on
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import logging
 from collections.abc import Sequence
@@ -19,10 +20,12 @@ from pyspark.sql import functions as F
 
 from .operators.dedup import swap_facts
 from .operators.frames import materialize
-from .plans import catalog, kpis, market, publish, quality, rankings
+from .plans import catalog, curate, kpis, market, publish, quality, rankings
 from .session import checkpoint_root, scratch_path
 from .sources.tables import (read_listing_snapshots, read_market_volumes, read_supported_assets,
-                             read_swaps, read_tickers)
+                             read_swaps, read_tickers, stream_table)
+from .streaming import listings as listing_stream
+from .streaming import swaps as swap_stream
 
 log = logging.getLogger(__name__)
 
@@ -319,3 +322,72 @@ def partner_daily_metrics_csv_export(spark: SparkSession, tables_dir: str,
     out = path or scratch_path(spark, "partner-daily-metrics-csv")
     publish.export_csv(report, out)
     return publish.read_csv(spark, out, report.schema)
+
+
+# Curated swap table and streams ---------------------------------------------
+
+def swaps_curate(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Load the raw swaps into a curated table partitioned by date1 and return it."""
+    path = target or scratch_path(spark, "swaps-curated")
+    curate.write_curated(curate.curate(read_swaps(spark, tables_dir), read_tickers(spark, tables_dir)),
+                         path)
+    return curate.read_curated(spark, path)
+
+
+def swaps_incremental_upsert(spark: SparkSession, tables_dir: str, target: str | None = None,
+                             batch_span: dt.timedelta = dt.timedelta(days=30)) -> DataFrame:
+    """Merge the raw swaps into the curated table batch by batch in load order."""
+    path = target or scratch_path(spark, "swaps-curated-incremental")
+    curate.incremental_load(read_swaps(spark, tables_dir), read_tickers(spark, tables_dir), path,
+                            batch_span)
+    return curate.read_curated(spark, path)
+
+
+def _run_swap_stream(spark: SparkSession, tables_dir: str, root: str | None,
+                     views: Sequence[swap_stream.DailyView]) -> str:
+    root = root or scratch_path(spark, "swap-stream")
+    query = swap_stream.start_swap_stream(
+        stream_table(spark, tables_dir, "swaps"), read_tickers(spark, tables_dir),
+        f"{root}/curated", f"{root}/views", f"{root}/checkpoint", views)
+    query.awaitTermination()
+    return root
+
+
+def stream_swaps_curate(spark: SparkSession, tables_dir: str, root: str | None = None
+                        ) -> DataFrame:
+    root = _run_swap_stream(spark, tables_dir, root, [])
+    return curate.read_curated(spark, f"{root}/curated")
+
+
+def stream_partner_daily_volume(spark: SparkSession, tables_dir: str, root: str | None = None
+                                ) -> DataFrame:
+    root = _run_swap_stream(spark, tables_dir, root, [swap_stream.PARTNER_DAILY_VOLUME])
+    return swap_stream.partner_daily_volume(spark, f"{root}/views")
+
+
+def stream_partner_daily_metrics(spark: SparkSession, tables_dir: str, root: str | None = None
+                                 ) -> DataFrame:
+    root = _run_swap_stream(spark, tables_dir, root, [swap_stream.PARTNER_DAILY_METRICS])
+    return swap_stream.partner_daily_metrics(spark, f"{root}/views")
+
+
+def stream_stability_index(spark: SparkSession, tables_dir: str, root: str | None = None
+                           ) -> DataFrame:
+    root = _run_swap_stream(spark, tables_dir, root, [swap_stream.DAILY_DURATION_STATS])
+    return swap_stream.stability_index(spark, f"{root}/views")
+
+
+def stream_market_share(spark: SparkSession, tables_dir: str, root: str | None = None
+                        ) -> DataFrame:
+    root = _run_swap_stream(spark, tables_dir, root, [swap_stream.DAILY_CURRENCY_VOLUME])
+    return swap_stream.market_share(spark, f"{root}/views", read_market_volumes(spark, tables_dir))
+
+
+def stream_missing_coins_history(spark: SparkSession, tables_dir: str, root: str | None = None
+                                 ) -> DataFrame:
+    root = root or scratch_path(spark, "listing-stream")
+    query = listing_stream.start_listing_stream(
+        stream_table(spark, tables_dir, "listing_snapshots"),
+        read_supported_assets(spark, tables_dir), f"{root}/out", f"{root}/checkpoint")
+    query.awaitTermination()
+    return listing_stream.missing_coins_history(spark, f"{root}/out")

@@ -275,3 +275,14 @@ SELECT form, count(*) AS swaps,
        max(CASE WHEN form IN ('day', 'fraction', 'plain') THEN duration_seconds END) AS max_seconds
 FROM f GROUP BY form
 """
+
+SWAPS_CURATED = FACTS_CTE + """
+SELECT exchange_id, created_at, date1, partner_id, ticker_id,
+       coalesce(ticker_id IN (SELECT ticker_id FROM tickers), false) AS ticker_known,
+       amount AS amount_in_base_currency, duration_seconds, loaded_at
+FROM facts
+"""
+
+STREAM_PARTNER_DAILY_VOLUME = FACTS_CTE + """
+SELECT date1, partner_id, count(*) AS swaps, sum(amount) AS volume FROM facts GROUP BY ALL
+"""

@@ -48,6 +48,15 @@ CASES = {
     "unknown_ticker_report": (jobs.unknown_ticker_report, q.UNKNOWN_TICKER_REPORT, False),
     "daily_null_amounts": (jobs.daily_null_amounts, q.DAILY_NULL_AMOUNTS, False),
     "duration_format_audit": (jobs.duration_format_audit, q.DURATION_FORMAT_AUDIT, False),
+    "swaps_curate": (jobs.swaps_curate, q.SWAPS_CURATED, False),
+    "swaps_incremental_upsert": (jobs.swaps_incremental_upsert, q.SWAPS_CURATED, False),
+    "stream_swaps_curate": (jobs.stream_swaps_curate, q.SWAPS_CURATED, False),
+    "stream_partner_daily_volume": (jobs.stream_partner_daily_volume, q.STREAM_PARTNER_DAILY_VOLUME,
+                                    False),
+    "stream_partner_daily_metrics": (jobs.stream_partner_daily_metrics, q.PARTNER_DAILY_METRICS,
+                                     False),
+    "stream_stability_index": (jobs.stream_stability_index, q.STABILITY_INDEX, False),
+    "stream_market_share": (jobs.stream_market_share, q.MARKET_SHARE, False),
 }
 
 
