@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from .operators.dedup import swap_facts
 from .operators.frames import materialize
-from .plans import catalog, curate, kpis, market, publish, quality, rankings
+from .plans import (batch, catalog, curate, kpis, market, publish, quality, rankings,
+                    significance)
 from .session import checkpoint_root, scratch_path
 from .sources.tables import (read_listing_snapshots, read_market_volumes, read_supported_assets,
                              read_swaps, read_tickers, stream_table)
@@ -391,3 +392,18 @@ def stream_missing_coins_history(spark: SparkSession, tables_dir: str, root: str
         read_supported_assets(spark, tables_dir), f"{root}/out", f"{root}/checkpoint")
     query.awaitTermination()
     return listing_stream.missing_coins_history(spark, f"{root}/out")
+
+
+def asset_segment_significance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    facts = facts_from(spark, tables_dir, columns=["date1", "ticker_id", "amount"], keep=True)
+    return significance.asset_segment_significance(facts, read_tickers(spark, tables_dir))
+
+
+def analytics_batch_run(spark: SparkSession, tables_dir: str, out_root: str | None = None
+                        ) -> DataFrame:
+    """Run every daily report and the missing-coin refresh; one summary row per output."""
+    out = out_root or scratch_path(spark, "analytics-run")
+    return batch.run_all(spark, read_swaps(spark, tables_dir), read_tickers(spark, tables_dir),
+                         read_market_volumes(spark, tables_dir),
+                         read_listing_snapshots(spark, tables_dir),
+                         read_supported_assets(spark, tables_dir), out)
