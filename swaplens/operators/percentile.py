@@ -75,7 +75,8 @@ def _running(df: DataFrame, part: Sequence[str], order: str, count: str) -> Data
 def exact_percentiles(df: DataFrame, keys: Sequence[str],
                       values: Mapping[str, Column | str], p: float = 0.5,
                       in_memory_limit: int = IN_MEMORY_GROUP_LIMIT,
-                      broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                      broadcast_limit: int = BROADCAST_ROW_LIMIT,
+                      largest_group: int | None = None) -> DataFrame:
     """Exact ``p``-th percentile of each value column per group of ``keys``.
 
     Returns ``keys`` and one double column per entry of ``values`` (null where
@@ -85,16 +86,21 @@ def exact_percentiles(df: DataFrame, keys: Sequence[str],
     form their own group.
 
     ``df`` is scanned more than once; pass a materialised frame when it is
-    expensive to compute.
+    expensive to compute.  Callers that already counted the non-null values
+    per group pass the largest count as ``largest_group`` to skip the
+    measuring pass.
     """
     if not 0.0 <= p <= 1.0:
         raise ValueError("p must lie in [0, 1]")
     keys = list(keys)
     cols = {name: (F.col(c) if isinstance(c, str) else c).cast("double")
             for name, c in values.items()}
-    sizes = df.groupBy(*keys).agg(*[F.count(c).alias(f"_n{i}") for i, c in enumerate(cols.values())])
-    largest = sizes.agg(F.max(F.greatest(*[F.col(f"_n{i}") for i in range(len(cols))], F.lit(0))
-                              ).alias("m")).first()["m"]
+    largest = largest_group
+    if largest is None:
+        sizes = df.groupBy(*keys).agg(*[F.count(c).alias(f"_n{i}")
+                                        for i, c in enumerate(cols.values())])
+        largest = sizes.agg(F.max(F.greatest(*[F.col(f"_n{i}") for i in range(len(cols))],
+                                             F.lit(0))).alias("m")).first()["m"]
     if largest is None or largest <= in_memory_limit:
         aggs = [F.percentile(c, p).alias(name) for name, c in cols.items()]
         return df.groupBy(*keys).agg(*aggs) if keys else df.agg(*aggs)

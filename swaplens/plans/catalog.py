@@ -40,14 +40,17 @@ def coins_with_support(coins: DataFrame, supported_assets: DataFrame) -> DataFra
             .drop("_hit"))
 
 
-def snapshot_validation(snapshots: DataFrame, supported_assets: DataFrame) -> DataFrame:
-    """One row per response: snapshot_id, fetched_at, is_valid, reason, coins.
+def prepare(snapshots: DataFrame, supported_assets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Parse every response once: the envelopes, and the coins of usable
+    responses with their support flags.  Both are checkpointed, so the JSON
+    text is parsed a single time however many views read it."""
+    env = parse_envelopes(snapshots).checkpoint(eager=True)
+    coins = coins_with_support(listing_coins(env), supported_assets).checkpoint(eager=True)
+    return env, coins
 
-    ``reason`` is the first failing check in ``CHECK_ORDER``; ``coins`` is the
-    length of the coin array, null when the response is not usable.
-    """
-    env = parse_envelopes(snapshots)
-    coins = coins_with_support(listing_coins(env), supported_assets)
+
+def validation_of(env: DataFrame, coins: DataFrame) -> DataFrame:
+    """``snapshot_validation`` over frames from ``prepare``."""
     flags = coins.groupBy("snapshot_id").agg(
         F.max(F.col("symbol").isNull()).alias("_null_symbol"),
         F.max((~F.col("supported")) & F.col("usd_volume24h").isNull()).alias("_short"))
@@ -61,6 +64,28 @@ def snapshot_validation(snapshots: DataFrame, supported_assets: DataFrame) -> Da
         F.when(F.col("envelope_reason").isNull(), F.size("coins")).cast("int").alias("coins"))
 
 
+def valid_coins_of(env: DataFrame, coins: DataFrame) -> DataFrame:
+    """Coins of valid responses, over frames from ``prepare``."""
+    valid_ids = validation_of(env, coins).where("is_valid").select("snapshot_id")
+    return coins.join(valid_ids, "snapshot_id", "left_semi")
+
+
+def latest_of(env: DataFrame, coins: DataFrame) -> DataFrame:
+    """The latest valid response id, over frames from ``prepare``."""
+    return (validation_of(env, coins).where("is_valid")
+            .orderBy(F.desc("fetched_at"), F.desc("snapshot_id")).limit(1)
+            .select("snapshot_id"))
+
+
+def snapshot_validation(snapshots: DataFrame, supported_assets: DataFrame) -> DataFrame:
+    """One row per response: snapshot_id, fetched_at, is_valid, reason, coins.
+
+    ``reason`` is the first failing check in ``CHECK_ORDER``; ``coins`` is the
+    length of the coin array, null when the response is not usable.
+    """
+    return validation_of(*prepare(snapshots, supported_assets))
+
+
 def quarantine(validation: DataFrame) -> DataFrame:
     """Responses that cannot be loaded, with the reason."""
     return validation.where(~F.col("is_valid")).select("snapshot_id", "fetched_at", "reason")
@@ -68,19 +93,13 @@ def quarantine(validation: DataFrame) -> DataFrame:
 
 def valid_coins(snapshots: DataFrame, supported_assets: DataFrame) -> DataFrame:
     """Coins of valid responses, with support flags."""
-    validation = snapshot_validation(snapshots, supported_assets)
-    valid_ids = validation.where("is_valid").select("snapshot_id")
-    coins = coins_with_support(listing_coins(parse_envelopes(snapshots)), supported_assets)
-    return coins.join(valid_ids, "snapshot_id", "left_semi")
+    return valid_coins_of(*prepare(snapshots, supported_assets))
 
 
 def latest_valid_snapshot(snapshots: DataFrame, supported_assets: DataFrame) -> DataFrame:
     """The valid response with the latest fetch time (ties: highest id), as one
     row of snapshot_id, or no row when none is valid."""
-    validation = snapshot_validation(snapshots, supported_assets)
-    return (validation.where("is_valid")
-            .orderBy(F.desc("fetched_at"), F.desc("snapshot_id")).limit(1)
-            .select("snapshot_id"))
+    return latest_of(*prepare(snapshots, supported_assets))
 
 
 def missing_coins_by_snapshot(coins: DataFrame) -> DataFrame:
@@ -103,8 +122,8 @@ def missing_coins_history(snapshots: DataFrame, supported_assets: DataFrame) ->
 
 def missing_coins(snapshots: DataFrame, supported_assets: DataFrame) -> DataFrame:
     """Unsupported coins of the latest valid response, largest USD volume first."""
-    latest = latest_valid_snapshot(snapshots, supported_assets)
-    coins = valid_coins(snapshots, supported_assets).join(latest, "snapshot_id", "left_semi")
+    env, flagged = prepare(snapshots, supported_assets)
+    coins = valid_coins_of(env, flagged).join(latest_of(env, flagged), "snapshot_id", "left_semi")
     return (missing_coins_by_snapshot(coins)
             .select("position", "name", "symbol", "volume24h"))
 
@@ -115,7 +134,8 @@ def missing_coins_top(snapshots: DataFrame, supported_assets: DataFrame, n: int
 
 def supported_coverage(snapshots: DataFrame, supported_assets: DataFrame) -> DataFrame:
     """Per valid response: coin counts and USD volume, supported vs missing."""
-    coins = valid_coins(snapshots, supported_assets)
+    env, flagged = prepare(snapshots, supported_assets)
+    coins = valid_coins_of(env, flagged)
     vol, sup = F.col("usd_volume24h"), F.col("supported")
     out = coins.groupBy("snapshot_id", "fetched_at").agg(
         F.count(F.lit(1)).alias("coins"),
@@ -124,7 +144,7 @@ def supported_coverage(snapshots: DataFrame, supported_assets: DataFrame) -> Dat
         F.sum(F.when(sup, vol)).alias("supported_volume"),
         F.sum(F.when(~sup, vol)).alias("missing_volume"))
     # Valid responses with an empty listing still get a row.
-    validation = snapshot_validation(snapshots, supported_assets).where("is_valid")
+    validation = validation_of(env, flagged).where("is_valid")
     out = validation.select("snapshot_id", "fetched_at").join(
         out.drop("fetched_at"), "snapshot_id", "left")
     share = F.try_divide(F.col("supported_volume"),

@@ -37,13 +37,17 @@ def daily_metrics(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     keys = list(keys)
     grp = ["date1", *keys]
+    # One row per group, kept: it also tells the percentile operator how large
+    # the largest group is, so no separate measuring pass is needed.
     base = facts.groupBy(*grp).agg(
         F.round(F.avg("duration_seconds"), 2).alias("avg_duration_seconds"),
         F.count(F.lit(1)).alias("amount_of_exchange"),
         F.sum("amount").alias("our_volume_sum"),
-    )
+    ).checkpoint(eager=True)
+    largest = base.agg(F.max("amount_of_exchange")).first()[0]
     medians = exact_percentiles(
-        facts, grp, {"median_duration_seconds": "duration_seconds", "median_volume": "amount"})
+        facts, grp, {"median_duration_seconds": "duration_seconds", "median_volume": "amount"},
+        largest_group=largest)
     out = join_on_keys(base, medians, grp, "left")
     out = out.withColumn("avg_volume_per_exchange",
                          safe_ratio("our_volume_sum", "amount_of_exchange"))
@@ -77,8 +81,10 @@ def stability_index(facts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Per ``date1`` (and ``keys``): ``1 - (mean - median) / mean`` of the swap
     durations, rounded to 2 places; null without durations or with a zero mean."""
     grp = ["date1", *keys]
-    means = facts.groupBy(*grp).agg(F.avg("duration_seconds").alias("_mean"))
-    medians = exact_percentiles(facts, grp, {"_median": "duration_seconds"})
+    means = facts.groupBy(*grp).agg(F.avg("duration_seconds").alias("_mean"),
+                                    F.count("duration_seconds").alias("_n")).checkpoint(eager=True)
+    medians = exact_percentiles(facts, grp, {"_median": "duration_seconds"},
+                                largest_group=means.agg(F.max("_n")).first()[0])
     out = join_on_keys(means, medians, grp, "left")
     return out.select(*grp, stability("_mean", "_median").alias("stability_index"))
 

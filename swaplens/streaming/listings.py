@@ -23,9 +23,10 @@ def start_listing_stream(stream: DataFrame, supported_assets: DataFrame, out_roo
     def process(batch: DataFrame, batch_id: int) -> None:
         snaps = batch.persist()
         try:
-            validation = catalog.snapshot_validation(snaps, supported_assets)
-            bad = catalog.quarantine(validation).withColumn("batch_id", F.lit(batch_id))
-            history = catalog.missing_coins_history(snaps, supported_assets).withColumn(
+            env, coins = catalog.prepare(snaps, supported_assets)
+            bad = catalog.quarantine(catalog.validation_of(env, coins)).withColumn(
+                "batch_id", F.lit(batch_id))
+            history = catalog.missing_coins_by_snapshot(catalog.valid_coins_of(env, coins)).withColumn(
                 "batch_id", F.lit(batch_id))
             for name, rows in ((QUARANTINE, bad), (HISTORY, history)):
                 (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
