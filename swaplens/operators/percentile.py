@@ -65,6 +65,29 @@ def order_code(v: Column, bits: int) -> Column:
             .otherwise(F.lit(0))).cast("long")
 
 
+def fits_in_memory(largest_group: int | None, in_memory_limit: int | None = None) -> bool:
+    """Whether a measured bound on group size allows Spark's in-memory percentile."""
+    limit = IN_MEMORY_GROUP_LIMIT if in_memory_limit is None else in_memory_limit
+    return largest_group is not None and largest_group <= limit
+
+
+def percentile_aggs(values: Mapping[str, Column | str], p: float = 0.5) -> list[Column]:
+    """Aggregate columns for the in-memory exact percentile; use them only for
+    groups whose size was checked with ``fits_in_memory``."""
+    return [F.percentile((F.col(c) if isinstance(c, str) else c).cast("double"), p).alias(name)
+            for name, c in values.items()]
+
+
+def largest_group_bound(df: DataFrame, keys: Sequence[Column | str]) -> int:
+    """Rows in the largest group of ``keys`` (one map-side combined aggregation).
+
+    Run on raw rows it bounds the deduplicated group sizes from above, since
+    repeated deliveries only add rows; only the key columns are read.
+    """
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    return sizes.agg(F.coalesce(F.max("_n"), F.lit(0))).first()[0]
+
+
 def _running(df: DataFrame, part: Sequence[str], order: str, count: str) -> DataFrame:
     """Add ``_end``: rows up to and including this one, in ``order`` within ``part``."""
     w = (Window.partitionBy(*part).orderBy(order)
@@ -74,7 +97,7 @@ def _running(df: DataFrame, part: Sequence[str], order: str, count: str) -> Data
 
 def exact_percentiles(df: DataFrame, keys: Sequence[str],
                       values: Mapping[str, Column | str], p: float = 0.5,
-                      in_memory_limit: int = IN_MEMORY_GROUP_LIMIT,
+                      in_memory_limit: int | None = None,
                       broadcast_limit: int = BROADCAST_ROW_LIMIT,
                       largest_group: int | None = None) -> DataFrame:
     """Exact ``p``-th percentile of each value column per group of ``keys``.
@@ -101,7 +124,7 @@ def exact_percentiles(df: DataFrame, keys: Sequence[str],
                                         for i, c in enumerate(cols.values())])
         largest = sizes.agg(F.max(F.greatest(*[F.col(f"_n{i}") for i in range(len(cols))],
                                              F.lit(0))).alias("m")).first()["m"]
-    if largest is None or largest <= in_memory_limit:
+    if largest is None or fits_in_memory(largest, in_memory_limit):
         aggs = [F.percentile(c, p).alias(name) for name, c in cols.items()]
         return df.groupBy(*keys).agg(*aggs) if keys else df.agg(*aggs)
     return _radix_percentiles(df, keys, cols, p, broadcast_limit)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.growth import growth_pct, safe_ratio
 from ..operators.frames import join_on_keys, with_previous
-from ..operators.percentile import exact_percentiles
+from ..operators.percentile import exact_percentiles, fits_in_memory, percentile_aggs
 from .common import with_tickers
 
 
@@ -88,21 +88,26 @@ def ticker_daily_growth_all(facts: DataFrame) -> DataFrame:
         "date1", "ticker_id", "our_volume_sum", "volume_growth_pct")
 
 
-def mean_median_gap(facts: DataFrame, key: str) -> DataFrame:
+def mean_median_gap(facts: DataFrame, key: str, largest_group: int | None = None) -> DataFrame:
     """Per key: swap count, volume sum, volume per swap (over all swaps, nulls
     included in the count), exact median of the non-null amounts, and
     ``diff = volume_per_exchange - median_volume``."""
-    sums = volume_by(facts, [key]).withColumnRenamed("amount_of_exchange", "exchange_count")
-    medians = exact_percentiles(facts, [key], {"median_volume": "amount"})
-    out = join_on_keys(sums, medians, [key], "left")
+    if fits_in_memory(largest_group):
+        out = facts.groupBy(key).agg(F.count(F.lit(1)).alias("exchange_count"),
+                                     F.sum("amount").alias("our_volume_sum"),
+                                     *percentile_aggs({"median_volume": "amount"}))
+    else:
+        sums = volume_by(facts, [key]).withColumnRenamed("amount_of_exchange", "exchange_count")
+        medians = exact_percentiles(facts, [key], {"median_volume": "amount"})
+        out = join_on_keys(sums, medians, [key], "left")
     per = safe_ratio("our_volume_sum", "exchange_count")
     return out.select(key, "exchange_count", "our_volume_sum",
                       per.alias("volume_per_exchange"), "median_volume",
                       (per - F.col("median_volume")).alias("diff"))
 
 
-def ticker_mean_median_gap(facts: DataFrame) -> DataFrame:
-    return mean_median_gap(facts, "ticker_id")
+def ticker_mean_median_gap(facts: DataFrame, largest_group: int | None = None) -> DataFrame:
+    return mean_median_gap(facts, "ticker_id", largest_group)
 
 
 def gap_threshold(gaps: DataFrame, p: float = 0.95) -> DataFrame:
@@ -113,12 +118,14 @@ def gap_threshold(gaps: DataFrame, p: float = 0.95) -> DataFrame:
     return out.agg(F.max("diff_threshold").alias("diff_threshold"))
 
 
-def skew_threshold(facts: DataFrame, p: float = 0.95, key: str = "ticker_id") -> DataFrame:
-    return gap_threshold(mean_median_gap(facts, key).checkpoint(eager=True), p)
+def skew_threshold(facts: DataFrame, p: float = 0.95, key: str = "ticker_id",
+                   largest_group: int | None = None) -> DataFrame:
+    return gap_threshold(mean_median_gap(facts, key, largest_group).checkpoint(eager=True), p)
 
 
-def partner_skew_threshold(facts: DataFrame, p: float = 0.95) -> DataFrame:
-    return skew_threshold(facts, p, "partner_id")
+def partner_skew_threshold(facts: DataFrame, p: float = 0.95,
+                           largest_group: int | None = None) -> DataFrame:
+    return skew_threshold(facts, p, "partner_id", largest_group)
 
 
 def approx_skew_threshold(facts: DataFrame, p: float = 0.95, accuracy: int = 10000) -> DataFrame:
@@ -132,12 +139,12 @@ def approx_skew_threshold(facts: DataFrame, p: float = 0.95, accuracy: int = 100
 
 
 def stable_top(facts: DataFrame, key: str, max_diff: float | None = 9.0,
-               n: int = 20, p: float = 0.95) -> DataFrame:
+               n: int = 20, p: float = 0.95, largest_group: int | None = None) -> DataFrame:
     """Largest keys by volume whose mean-minus-median gap is strictly below
     ``max_diff``; with ``max_diff=None`` the bound is the data's own ``p``-th
     percentile of the gaps."""
     # One row per key, computed once and reused by the threshold and the filter.
-    gaps = mean_median_gap(facts, key).checkpoint(eager=True)
+    gaps = mean_median_gap(facts, key, largest_group).checkpoint(eager=True)
     if max_diff is None:
         bound = gap_threshold(gaps, p).scalar()
     else:
@@ -147,16 +154,19 @@ def stable_top(facts: DataFrame, key: str, max_diff: float | None = 9.0,
             .select(key, "our_volume_sum", "diff"))
 
 
-def stable_top_tickers(facts: DataFrame, max_diff: float | None = 9.0, n: int = 20) -> DataFrame:
-    return stable_top(facts, "ticker_id", max_diff, n)
+def stable_top_tickers(facts: DataFrame, max_diff: float | None = 9.0, n: int = 20,
+                       largest_group: int | None = None) -> DataFrame:
+    return stable_top(facts, "ticker_id", max_diff, n, largest_group=largest_group)
 
 
-def stable_top_tickers_auto(facts: DataFrame, n: int = 20, p: float = 0.95) -> DataFrame:
-    return stable_top(facts, "ticker_id", None, n, p)
+def stable_top_tickers_auto(facts: DataFrame, n: int = 20, p: float = 0.95,
+                            largest_group: int | None = None) -> DataFrame:
+    return stable_top(facts, "ticker_id", None, n, p, largest_group)
 
 
-def stable_top_partners(facts: DataFrame, n: int = 20, p: float = 0.95) -> DataFrame:
-    return stable_top(facts, "partner_id", None, n, p)
+def stable_top_partners(facts: DataFrame, n: int = 20, p: float = 0.95,
+                        largest_group: int | None = None) -> DataFrame:
+    return stable_top(facts, "partner_id", None, n, p, largest_group)
 
 
 def lagging(facts: DataFrame, key: str, p: float = 0.05) -> DataFrame:
