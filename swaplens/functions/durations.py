@@ -25,12 +25,13 @@ def _seconds_of_match(text: Column) -> Column:
     cheap string functions instead of one regex extraction per part.
     """
     clock = F.split(F.substring_index(text, " ", -1), ":")
-    days = F.when(text.contains(" "), F.substring_index(text, " ", 1).cast("double")) \
-        .otherwise(F.lit(0.0))
-    hours = clock.getItem(0).cast("double")
-    minutes = clock.getItem(1).cast("double")
-    seconds = clock.getItem(2).cast("double")
-    return days * 86400.0 + hours * 3600.0 + minutes * 60.0 + seconds
+    days = F.when(text.contains(" "), F.substring_index(text, " ", 1).cast("long")) \
+        .otherwise(F.lit(0))
+    whole = (days * 86400 + clock.getItem(0).cast("long") * 3600
+             + clock.getItem(1).cast("long") * 60)
+    # Whole seconds add exactly in integers; only the seconds field can carry
+    # a fraction, so there is a single rounding, as in plain double arithmetic.
+    return whole.cast("double") + clock.getItem(2).cast("double")
 
 
 def duration_seconds(text: Column | str, strict: bool = True) -> Column:
