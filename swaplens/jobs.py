@@ -330,6 +330,19 @@ def missing_coins_refresh(spark: SparkSession, tables_dir: str, target: str | No
     return result.table
 
 
+def missing_coin_load_audit(spark: SparkSession, tables_dir: str, target: str | None = None
+                            ) -> DataFrame:
+    """Refresh the ``missing_coin`` table, then report its row count (one row)."""
+    table = missing_coins_refresh(spark, tables_dir, target)
+    return table.agg(F.count(F.lit(1)).alias("rows"))
+
+
+def missing_coin_load_preview(spark: SparkSession, tables_dir: str, target: str | None = None,
+                              rows: int = 10) -> DataFrame:
+    """Refresh the ``missing_coin`` table, then show its first rows by id."""
+    return missing_coins_refresh(spark, tables_dir, target).orderBy("id").limit(rows)
+
+
 def missing_coins_csv_export(spark: SparkSession, tables_dir: str, path: str | None = None
                              ) -> DataFrame:
     """Write the missing-coin rows as a CSV report and return them read back."""

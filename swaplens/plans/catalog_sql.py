@@ -126,3 +126,13 @@ SELECT symbol, count(DISTINCT snapshot_id) AS snapshots, min(fetched_at) AS firs
        max(fetched_at) AS last_seen, max(volume24h) AS max_volume24h
 FROM missing GROUP BY symbol
 """
+
+MISSING_COIN_LOAD_AUDIT = LISTING_CTE + """
+SELECT count(*) AS rows FROM missing WHERE snapshot_id IN (SELECT snapshot_id FROM latest)
+"""
+
+MISSING_COIN_LOAD_PREVIEW = LISTING_CTE + """
+SELECT CAST(position AS BIGINT) AS id, name, symbol, volume24h
+FROM missing WHERE snapshot_id IN (SELECT snapshot_id FROM latest)
+ORDER BY id LIMIT 10
+"""

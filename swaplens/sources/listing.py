@@ -72,3 +72,28 @@ def listing_coins(envelopes: DataFrame, quote_index: int = USD_QUOTE_INDEX) -> D
         F.col("c.symbol").alias("symbol"), F.col("c.rank").alias("rank"),
         F.coalesce(F.size(quotes), F.lit(0)).cast("int").alias("quote_count"),
         F.get(quotes, quote_index).getField("volume24h").alias("usd_volume24h"))
+
+
+def read_listing_files(spark, path: str) -> DataFrame:
+    """Saved listing responses stored one JSON document per file, as snapshot rows.
+
+    Each file becomes one row with ``payload`` holding the whole text; the
+    file's modification time stands in for ``fetched_at`` and a stable hash of
+    its path for ``snapshot_id``.  Files are assumed to be successful (200)
+    responses, since a file holds no HTTP status.
+    """
+    files = spark.read.option("wholetext", "true").text(path)
+    return files.select(
+        F.xxhash64(F.col("_metadata.file_path")).alias("snapshot_id"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("fetched_at"),
+        F.lit(200).alias("http_status"),
+        F.col("value").alias("payload"))
+
+
+def read_supported_files(spark, path: str) -> DataFrame:
+    """The service catalogue saved as JSON files holding a top-level array of
+    ``{"symbol", "name", "network"}`` objects; one row per element."""
+    schema = T.StructType([T.StructField("symbol", T.StringType()),
+                           T.StructField("name", T.StringType()),
+                           T.StructField("network", T.StringType())])
+    return spark.read.schema(schema).option("multiLine", "true").option("mode", "FAILFAST").json(path)

@@ -130,3 +130,29 @@ def test_csv_round_trip_keeps_values(spark, supported, tmp_dir):
     publish.export_csv(rows, path)
     back = publish.read_csv(spark, path, publish.MISSING_COIN_SCHEMA)
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in rows.collect())
+
+
+def test_listing_and_catalogue_files(spark, supported, tmp_dir):
+    listing_dir = os.path.join(tmp_dir, "listing")
+    os.makedirs(listing_dir)
+    with open(os.path.join(listing_dir, "resp-1.json"), "w", encoding="utf-8") as fh:
+        fh.write(payload(GOOD))
+    catalogue = os.path.join(tmp_dir, "supported.json")
+    with open(catalogue, "w", encoding="utf-8") as fh:
+        json.dump([{"symbol": "btc", "name": "Bitcoin", "network": "bitcoin"},
+                   {"symbol": "eth", "name": "Ether", "network": "ethereum"},
+                   {"symbol": "STRASSE", "name": "Street", "network": "x"}], fh)
+    from swaplens.sources.listing import read_listing_files, read_supported_files
+    snaps = read_listing_files(spark, listing_dir)
+    cat = read_supported_files(spark, catalogue)
+    assert cat.count() == 3
+    got = sorted(r.symbol for r in catalog.missing_coins(snaps, cat).collect())
+    assert got == sorted(["DUP", "DUP", "测试", "ZZZ", "4"])
+
+
+def test_sequence_ids_can_continue_a_series(spark):
+    from pyspark.sql import functions as F
+    df = spark.createDataFrame([(5.0, 1), (7.0, 0), (5.0, 0)], "v double, pos int")
+    got = publish.with_sequence_ids(df, [F.desc("v"), F.asc("pos")], start=1582).collect()
+    assert [(r.id, r.v, r.pos) for r in sorted(got, key=lambda r: r.id)] == [
+        (1582, 7.0, 0), (1583, 5.0, 0), (1584, 5.0, 1)]

@@ -23,6 +23,8 @@ CASES = {
     "missing_coin_persistence": (jobs.missing_coin_persistence, q.MISSING_COIN_PERSISTENCE),
     "missing_coins_refresh": (jobs.missing_coins_refresh, q.MISSING_COIN_TABLE),
     "missing_coins_csv_export": (jobs.missing_coins_csv_export, q.MISSING_COIN_TABLE),
+    "missing_coin_load_audit": (jobs.missing_coin_load_audit, q.MISSING_COIN_LOAD_AUDIT),
+    "missing_coin_load_preview": (jobs.missing_coin_load_preview, q.MISSING_COIN_LOAD_PREVIEW),
 }
 
 
