@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from ..operators.dedup import swap_facts
 from ..operators.frames import materialize
+from ..sources import storage
 from . import catalog, kpis, market, publish
 
 SUMMARY_SCHEMA = T.StructType([
@@ -45,7 +46,9 @@ def run_all(spark: SparkSession, swaps: DataFrame, tickers: DataFrame,
     summary = []
     for name, build in daily_reports(facts, tickers, market_volumes).items():
         path = f"{out_root}/{name}"
+        storage.claim(spark, path)
         build().write.mode("overwrite").parquet(path)
+        storage.mark(spark, path)
         summary.append((name, spark.read.parquet(path).count(), path))
     if catalog.latest_valid_snapshot(snapshots, supported_assets).count() > 0:
         rows = catalog.missing_coins(snapshots, supported_assets).withColumnRenamed("position", "id")

@@ -10,6 +10,10 @@ contiguous slice of days - one shuffle, few files per day partition.
 Incremental loads merge on exchange_id: a batch's rows are anti-joined with
 the day partitions they touch, so re-running a batch, a repeated delivery or
 a late record never adds a second row.
+
+A single swap delivered very many times cannot overload one task: the
+deduplication combines copies map-side before any shuffle, and only then are
+the rows range-partitioned for writing.
 """
 
 from __future__ import annotations
@@ -22,6 +26,7 @@ from pyspark.sql import functions as F
 
 from ..functions.calendar import calendar_date
 from ..functions.durations import duration_seconds
+from ..sources import storage
 
 log = logging.getLogger(__name__)
 
@@ -41,11 +46,11 @@ def curate(swaps: DataFrame, tickers: DataFrame, range_partitions: int | None =
         "partner_id", "ticker_id", "amount_in_base_currency",
         duration_seconds("exchange_duration", strict=True).alias("duration_seconds"),
         "loaded_at")
-    ranged = (parsed.repartitionByRange(range_partitions, "date1", "exchange_id")
-              if range_partitions else parsed.repartitionByRange("date1", "exchange_id"))
-    one = ranged.dropDuplicates(["date1", "exchange_id"])
+    one = parsed.dropDuplicates(["date1", "exchange_id"])
+    ranged = (one.repartitionByRange(range_partitions, "date1", "exchange_id")
+              if range_partitions else one.repartitionByRange("date1", "exchange_id"))
     known = tickers.select("ticker_id", F.lit(True).alias("_known")).dropDuplicates(["ticker_id"])
-    return (one.join(known, "ticker_id", "left")
+    return (ranged.join(known, "ticker_id", "left")
             .withColumn("ticker_known", F.coalesce(F.col("_known"), F.lit(False)))
             .select(*CURATED_COLUMNS))
 
@@ -55,14 +60,14 @@ def read_curated(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_curated(curated: DataFrame, path: str) -> None:
-    """Replace the whole curated table at ``path`` (partitioned by date1)."""
-    curated.write.mode("overwrite").partitionBy("date1").parquet(path)
+    """Replace the whole curated table at ``path`` (partitioned by date1).
 
+    Only a table this library created may be replaced."""
+    spark = curated.sparkSession
+    storage.claim(spark, path)
+    curated.write.mode("overwrite").partitionBy("date1").parquet(path)
+    storage.mark(spark, path)
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
 def merge_into_curated(batch: DataFrame, tickers: DataFrame, path: str) -> list[dt.date]:
@@ -79,11 +84,13 @@ def merge_into_curated(batch: DataFrame, tickers: DataFrame, path: str) -> list[
         if not days:
             return []
         new = rows
-        if _exists(spark, path):
+        if storage.exists(spark, path):
             held = (spark.read.parquet(path).where(F.col("date1").isin(days))
                     .select("date1", "exchange_id"))
             new = rows.join(held, ["date1", "exchange_id"], "left_anti")
+        storage.claim(spark, path)
         new.write.mode("append").partitionBy("date1").parquet(path)
+        storage.mark(spark, path)
         return days
     finally:
         rows.unpersist()
@@ -97,7 +104,7 @@ def _ntz(t: dt.datetime):
 def last_committed(spark: SparkSession, path: str) -> dt.datetime | None:
     """Upper loaded_at bound of the last committed batch, or None."""
     commits = f"{path}/{COMMITS_DIR}"
-    if not _exists(spark, commits):
+    if not storage.exists(spark, commits):
         return None
     row = spark.read.json(commits).agg(F.max("loaded_until").alias("t")).first()
     return None if row.t is None else dt.datetime.fromisoformat(row.t)

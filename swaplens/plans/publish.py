@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..session import scratch_path
+from ..sources import storage
 
 MISSING_COIN_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()),
@@ -29,17 +30,15 @@ CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "",
                "ignoreTrailingWhiteSpace": "false"}
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def ensure_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
-    """Create an empty Parquet table at ``path`` if there is none yet."""
-    if not _exists(spark, path):
+    """Create an empty Parquet table at ``path`` if there is none yet.
+
+    A folder that exists but was not created by this library is refused, so
+    a refresh can never wipe unrelated data."""
+    storage.claim(spark, path)
+    if not storage.exists(spark, path):
         spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
+        storage.mark(spark, path)
 
 
 def with_sequence_ids(df: DataFrame, order: list, start: int = 1, name: str = "id") -> DataFrame:
@@ -75,6 +74,7 @@ def refresh_table(new_content: DataFrame, path: str, schema: T.StructType,
     new_content.select([f.name for f in schema.fields]).write.parquet(staged_path)
     staged = spark.read.schema(schema).parquet(staged_path)
     staged.write.mode("overwrite").parquet(path)
+    storage.mark(spark, path)
     table = spark.read.schema(schema).parquet(path)
     count = table.count()
     return RefreshResult(table=table, row_count=count,
@@ -87,8 +87,11 @@ def export_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
     ``single_file`` coalesces to one part file, which suits report-sized
     results such as a missing-coin list or a daily KPI table.
     """
+    spark = df.sparkSession
+    storage.claim(spark, path)
     out = df.coalesce(1) if single_file else df
     out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    storage.mark(spark, path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -55,3 +55,13 @@ def assert_same(spark_df, sql: str, tables_dir: str, ordered: bool = False, rel:
     bad = [(g, w) for g, w in zip(got, want)
            if not all(_close(a, b, rel) for a, b in zip(g, w))]
     assert not bad, bad[:5]
+
+
+def assert_frames_close(left, right, rel: float = 1e-9):
+    """Two Spark results hold the same rows up to floating-point summation order."""
+    assert left.columns == right.columns
+    a = sorted((tuple(_norm(v) for v in r) for r in left.collect()), key=_key)
+    b = sorted((tuple(_norm(v) for v in r) for r in right.collect()), key=_key)
+    assert len(a) == len(b)
+    bad = [(x, y) for x, y in zip(a, b) if not all(_close(p, q, rel) for p, q in zip(x, y))]
+    assert not bad, bad[:5]

@@ -156,3 +156,14 @@ def test_sequence_ids_can_continue_a_series(spark):
     got = publish.with_sequence_ids(df, [F.desc("v"), F.asc("pos")], start=1582).collect()
     assert [(r.id, r.v, r.pos) for r in sorted(got, key=lambda r: r.id)] == [
         (1582, 7.0, 0), (1583, 5.0, 0), (1584, 5.0, 1)]
+
+
+def test_refresh_refuses_a_folder_it_did_not_create(spark, tmp_dir):
+    foreign = os.path.join(tmp_dir, "someone-elses-data")
+    os.makedirs(foreign)
+    with open(os.path.join(foreign, "keep.txt"), "w", encoding="utf-8") as fh:
+        fh.write("not a swaplens table")
+    rows = spark.createDataFrame([(1, "A", "A", 1.0)], publish.MISSING_COIN_SCHEMA)
+    with pytest.raises(ValueError, match="not created by swaplens"):
+        publish.refresh_table(rows, foreign, publish.MISSING_COIN_SCHEMA)
+    assert os.listdir(foreign) == ["keep.txt"]

@@ -6,6 +6,8 @@ import os
 
 from swaplens import jobs
 
+from .oracle import assert_frames_close
+
 
 def test_batch_run_writes_every_output(spark, data_root, tmp_dir):
     src = os.path.join(data_root, "sf0.001")
@@ -16,7 +18,7 @@ def test_batch_run_writes_every_output(spark, data_root, tmp_dir):
     pdm = jobs.partner_daily_metrics(spark, src)
     assert summary["partner_daily_metrics"].rows == pdm.count()
     written = spark.read.parquet(summary["partner_daily_metrics"].path)
-    assert written.exceptAll(pdm).count() == 0
+    assert_frames_close(written, pdm)
 
 
 def test_segment_significance_shape(spark, data_root):
