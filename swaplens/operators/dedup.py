@@ -46,3 +46,16 @@ def swap_facts(swaps: DataFrame, strict_durations: bool = True) -> DataFrame:
         "loaded_at",
     )
     return derived.dropDuplicates(["exchange_id"])
+
+
+def facts_from_curated(curated: DataFrame) -> DataFrame:
+    """Report facts from the curated swap table (``plans.curate``).
+
+    The curated table already holds one row per swap with parsed durations,
+    so reports built on it skip the deduplication shuffle entirely, and a
+    filter on ``date1`` prunes whole day partitions.
+    """
+    return curated.select(
+        "exchange_id", "created_at", "date1", "partner_id", "ticker_id",
+        F.col("amount_in_base_currency").alias("amount"), "duration_seconds",
+        F.col("duration_seconds").isNull().alias("duration_missing"), "loaded_at")

@@ -97,3 +97,13 @@ def test_listing_stream_matches_batch(spark, data_root):
     streamed = jobs.stream_missing_coins_history(spark, src)
     batch = jobs.missing_coins_history(spark, src)
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_reports_over_the_curated_table(spark, data_root, tmp_dir):
+    from swaplens.operators.dedup import facts_from_curated
+    from swaplens.plans import kpis
+    src = os.path.join(data_root, "sf0.001")
+    path = os.path.join(tmp_dir, "curated")
+    curate.write_curated(curate.curate(read_swaps(spark, src), read_tickers(spark, src)), path)
+    facts = facts_from_curated(curate.read_curated(spark, path))
+    assert_same(kpis.partner_daily_metrics(facts), rq.PARTNER_DAILY_METRICS, src)
