@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ..session import scratch_path
 
 # Rows a side may hold before a join stops broadcasting it and shuffles instead.
-BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str],
