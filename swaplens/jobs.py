@@ -442,3 +442,13 @@ def analytics_batch_run(spark: SparkSession, tables_dir: str, out_root: str | No
                          read_market_volumes(spark, tables_dir),
                          read_listing_snapshots(spark, tables_dir),
                          read_supported_assets(spark, tables_dir), out)
+
+
+def top_partner_decile(spark: SparkSession, tables_dir: str, p: float = 0.9) -> DataFrame:
+    facts = facts_from(spark, tables_dir, columns=["date1", "partner_id", "amount"], keep=True)
+    return rankings.top_partner_decile(facts, p)
+
+
+def ticker_volume_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rankings.ticker_volume_volatility(
+        facts_from(spark, tables_dir, columns=["date1", "ticker_id", "amount"]))

@@ -196,3 +196,28 @@ def lagging_partners(facts: DataFrame, p: float = 0.05) -> DataFrame:
 
 def lagging_tickers(facts: DataFrame, p: float = 0.05) -> DataFrame:
     return lagging(facts, "ticker_id", p)
+
+
+def top_partner_decile(facts: DataFrame, p: float = 0.9) -> DataFrame:
+    """Partners whose total volume is at or above the ``p``-th percentile of
+    partner volumes, with their swap count and mean unrounded daily growth -
+    the candidates for a personal manager: large and still growing or not."""
+    totals = (volume_by(facts, ["partner_id"]).where(F.col("our_volume_sum").isNotNull())
+              ).checkpoint(eager=True)
+    cutoff = exact_percentiles(totals, [], {"_cut": "our_volume_sum"}, p).scalar()
+    growth = (daily_growth(facts, ["partner_id"], rounded=False)
+              .groupBy("partner_id").agg(F.avg("volume_growth_pct").alias("avg_growth")))
+    top = totals.where(F.col("our_volume_sum") >= cutoff)
+    return (top.join(growth, "partner_id", "left")
+            .orderBy(F.desc("our_volume_sum"), F.asc("partner_id"))
+            .select("partner_id", "amount_of_exchange", "our_volume_sum", "avg_growth"))
+
+
+def ticker_volume_volatility(facts: DataFrame) -> DataFrame:
+    """Per ticker (no join; null is a ticker): observed days, mean and sample
+    standard deviation of the unrounded day-over-day volume growth."""
+    growth = daily_growth(facts, ["ticker_id"], rounded=False)
+    return growth.groupBy("ticker_id").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.avg("volume_growth_pct").alias("avg_growth"),
+        F.stddev_samp("volume_growth_pct").alias("growth_stddev"))

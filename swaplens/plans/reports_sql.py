@@ -286,3 +286,30 @@ FROM facts
 STREAM_PARTNER_DAILY_VOLUME = FACTS_CTE + """
 SELECT date1, partner_id, count(*) AS swaps, sum(amount) AS volume FROM facts GROUP BY ALL
 """
+
+TOP_PARTNER_DECILE = FACTS_CTE + """, t AS (
+    SELECT partner_id, count(*) AS amount_of_exchange, sum(amount) AS our_volume_sum
+    FROM facts GROUP BY partner_id HAVING sum(amount) IS NOT NULL
+), d AS (
+    SELECT partner_id, date1, sum(amount) AS s FROM facts GROUP BY ALL
+), gr AS (
+    SELECT partner_id, (s - lag(s) OVER w) / nullif(lag(s) OVER w, 0) * 100 AS g
+    FROM d WINDOW w AS (PARTITION BY partner_id ORDER BY date1)
+), g AS (
+    SELECT partner_id, avg(g) AS avg_growth FROM gr GROUP BY partner_id
+)
+SELECT t.partner_id, t.amount_of_exchange, t.our_volume_sum, g.avg_growth
+FROM t LEFT JOIN g USING (partner_id)
+WHERE t.our_volume_sum >= (SELECT quantile_cont(our_volume_sum, 0.9) FROM t)
+ORDER BY t.our_volume_sum DESC, t.partner_id
+"""
+
+TICKER_VOLUME_VOLATILITY = FACTS_CTE + """, d AS (
+    SELECT ticker_id, date1, sum(amount) AS s FROM facts GROUP BY ALL
+), gr AS (
+    SELECT ticker_id, (s - lag(s) OVER w) / nullif(lag(s) OVER w, 0) * 100 AS g
+    FROM d WINDOW w AS (PARTITION BY ticker_id ORDER BY date1)
+)
+SELECT ticker_id, count(*) AS days, avg(g) AS avg_growth, stddev_samp(g) AS growth_stddev
+FROM gr GROUP BY ticker_id
+"""
