@@ -452,3 +452,8 @@ def top_partner_decile(spark: SparkSession, tables_dir: str, p: float = 0.9) ->
 def ticker_volume_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rankings.ticker_volume_volatility(
         facts_from(spark, tables_dir, columns=["date1", "ticker_id", "amount"]))
+
+
+def network_volume_dips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    facts = facts_from(spark, tables_dir, columns=["date1", "ticker_id", "amount"])
+    return rankings.network_volume_dips(facts, read_tickers(spark, tables_dir))

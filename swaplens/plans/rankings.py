@@ -221,3 +221,21 @@ def ticker_volume_volatility(facts: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("days"),
         F.avg("volume_growth_pct").alias("avg_growth"),
         F.stddev_samp("volume_growth_pct").alias("growth_stddev"))
+
+
+def network_volume_dips(facts: DataFrame, tickers: DataFrame, window_days: int = 7,
+                        dip_ratio: float = 0.5) -> DataFrame:
+    """Per network and observed day: volume, the median volume of the network's
+    previous ``window_days`` observed days, their ratio, and whether the day is
+    a dip (ratio below ``dip_ratio``) - days to check for a network outage.
+
+    The trailing window runs over one row per network and day, so a window
+    partition holds at most the network's observed days.
+    """
+    daily = (with_tickers(facts, tickers).groupBy("network_id", "date1")
+             .agg(F.sum("amount").alias("our_volume_sum")))
+    w = Window.partitionBy("network_id").orderBy("date1").rowsBetween(-window_days, -1)
+    out = daily.withColumn("trailing_median", F.percentile("our_volume_sum", 0.5).over(w))
+    ratio = safe_ratio("our_volume_sum", "trailing_median")
+    return out.select("date1", "network_id", "our_volume_sum", "trailing_median",
+                      ratio.alias("volume_ratio"), (ratio < dip_ratio).alias("is_dip"))

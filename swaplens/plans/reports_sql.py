@@ -313,3 +313,18 @@ TICKER_VOLUME_VOLATILITY = FACTS_CTE + """, d AS (
 SELECT ticker_id, count(*) AS days, avg(g) AS avg_growth, stddev_samp(g) AS growth_stddev
 FROM gr GROUP BY ticker_id
 """
+
+NETWORK_VOLUME_DIPS = FACTS_CTE + """, d AS (
+    SELECT network_id, date1, sum(amount) AS our_volume_sum
+    FROM facts JOIN tickers USING (ticker_id) GROUP BY ALL
+), m AS (
+    SELECT *, quantile_cont(our_volume_sum, 0.5) OVER (
+                  PARTITION BY network_id ORDER BY date1
+                  ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS trailing_median
+    FROM d
+)
+SELECT date1, network_id, our_volume_sum, trailing_median,
+       our_volume_sum / nullif(trailing_median, 0) AS volume_ratio,
+       our_volume_sum / nullif(trailing_median, 0) < 0.5 AS is_dip
+FROM m
+"""

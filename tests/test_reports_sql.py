@@ -50,6 +50,7 @@ CASES = {
     "duration_format_audit": (jobs.duration_format_audit, q.DURATION_FORMAT_AUDIT, False),
     "top_partner_decile": (jobs.top_partner_decile, q.TOP_PARTNER_DECILE, True),
     "ticker_volume_volatility": (jobs.ticker_volume_volatility, q.TICKER_VOLUME_VOLATILITY, False),
+    "network_volume_dips": (jobs.network_volume_dips, q.NETWORK_VOLUME_DIPS, False),
     "swaps_curate": (jobs.swaps_curate, q.SWAPS_CURATED, False),
     "swaps_incremental_upsert": (jobs.swaps_incremental_upsert, q.SWAPS_CURATED, False),
     "stream_swaps_curate": (jobs.stream_swaps_curate, q.SWAPS_CURATED, False),
