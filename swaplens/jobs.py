@@ -380,7 +380,7 @@ def swaps_incremental_upsert(spark: SparkSession, tables_dir: str, target: str |
 
 
 def _run_swap_stream(spark: SparkSession, tables_dir: str, root: str | None,
-                     views: Sequence[swap_stream.DailyView]) -> str:
+                     views: Sequence[swap_stream.DailyView | swap_stream.AdditiveView]) -> str:
     root = root or scratch_path(spark, "swap-stream")
     query = swap_stream.start_swap_stream(
         stream_table(spark, tables_dir, "swaps"), read_tickers(spark, tables_dir),
@@ -397,7 +397,7 @@ def stream_swaps_curate(spark: SparkSession, tables_dir: str, root: str | None =
 
 def stream_partner_daily_volume(spark: SparkSession, tables_dir: str, root: str | None = None
                                 ) -> DataFrame:
-    root = _run_swap_stream(spark, tables_dir, root, [swap_stream.PARTNER_DAILY_VOLUME])
+    root = _run_swap_stream(spark, tables_dir, root, [swap_stream.PARTNER_VOLUME_SUMS])
     return swap_stream.partner_daily_volume(spark, f"{root}/views")
 
 
@@ -415,7 +415,7 @@ def stream_stability_index(spark: SparkSession, tables_dir: str, root: str | Non
 
 def stream_market_share(spark: SparkSession, tables_dir: str, root: str | None = None
                         ) -> DataFrame:
-    root = _run_swap_stream(spark, tables_dir, root, [swap_stream.DAILY_CURRENCY_VOLUME])
+    root = _run_swap_stream(spark, tables_dir, root, [swap_stream.CURRENCY_VOLUME_SUMS])
     return swap_stream.market_share(spark, f"{root}/views", read_market_volumes(spark, tables_dir))
 
 

@@ -19,17 +19,26 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str],
     """Join on ``keys`` treating null as an ordinary key value (``<=>``).
 
     Grouped reports keep a null ticker or currency as its own group, so their
-    partial results must meet again on null keys too.
+    partial results must meet again on null keys too.  For full outer joins
+    each output row takes its keys from whichever side it came from.
     """
     if not keys:
         raise ValueError("join_on_keys needs at least one key")
+    full = how in ("full", "outer", "fullouter", "full_outer")
     renamed = right
     for k in keys:
         renamed = renamed.withColumnRenamed(k, f"__r_{k}")
+    if full:
+        left = left.withColumn("__l_present", F.lit(True))
     if broadcast_right:
         renamed = F.broadcast(renamed)
     cond = [left[k].eqNullSafe(renamed[f"__r_{k}"]) for k in keys]
     joined = left.join(renamed, cond, how)
+    if full:
+        present = F.coalesce(F.col("__l_present"), F.lit(False))
+        for k in keys:
+            joined = joined.withColumn(k, F.when(present, F.col(k)).otherwise(F.col(f"__r_{k}")))
+        joined = joined.drop("__l_present")
     return joined.drop(*[f"__r_{k}" for k in keys])
 
 

@@ -33,6 +33,11 @@ log = logging.getLogger(__name__)
 CURATED_COLUMNS = ["exchange_id", "created_at", "date1", "partner_id", "ticker_id",
                    "ticker_known", "amount_in_base_currency", "duration_seconds", "loaded_at"]
 
+# Stored with every row: the id of the incremental or streaming batch that
+# inserted it (null for a one-shot load), so derived tables can apply exactly
+# that batch's rows.
+STORED_COLUMNS = [*CURATED_COLUMNS, "load_batch"]
+
 COMMITS_DIR = "_swaplens_commits"
 
 
@@ -52,7 +57,8 @@ def curate(swaps: DataFrame, tickers: DataFrame, range_partitions: int | None =
     known = tickers.select("ticker_id", F.lit(True).alias("_known")).dropDuplicates(["ticker_id"])
     return (ranged.join(known, "ticker_id", "left")
             .withColumn("ticker_known", F.coalesce(F.col("_known"), F.lit(False)))
-            .select(*CURATED_COLUMNS))
+            .withColumn("load_batch", F.lit(None).cast("long"))
+            .select(*STORED_COLUMNS))
 
 
 def read_curated(spark: SparkSession, path: str) -> DataFrame:
@@ -70,15 +76,17 @@ def write_curated(curated: DataFrame, path: str) -> None:
 
 
 
-def merge_into_curated(batch: DataFrame, tickers: DataFrame, path: str) -> list[dt.date]:
-    """Insert the batch's swaps that the curated table does not hold yet.
+def merge_into_curated(batch: DataFrame, tickers: DataFrame, path: str,
+                       load_batch: int | None = None) -> list[dt.date]:
+    """Insert the batch's swaps that the curated table does not hold yet,
+    tagged with ``load_batch``.
 
     Returns the calendar days the batch touches (new rows or not), so callers
     can refresh anything derived from those days.  The anti-join reads only
     those day partitions of the table.
     """
     spark = batch.sparkSession
-    rows = curate(batch, tickers).persist()
+    rows = curate(batch, tickers).withColumn("load_batch", F.lit(load_batch).cast("long")).persist()
     try:
         days = sorted(r.date1 for r in rows.select("date1").distinct().collect())
         if not days:
@@ -143,7 +151,7 @@ def incremental_load(swaps: DataFrame, tickers: DataFrame, path: str,
         window = F.col("loaded_at") <= _ntz(upper)
         if lower is not None:
             window = window & (F.col("loaded_at") > _ntz(lower))
-        merge_into_curated(swaps.where(window), tickers, path)
+        merge_into_curated(swaps.where(window), tickers, path, batch_no)
         _commit(spark, path, batch_no, upper)
         log.info("curated batch %d committed up to %s", batch_no, upper)
         lower, batch_no, runs = upper, batch_no + 1, runs + 1

@@ -1,11 +1,18 @@
 """Swap records as a stream: exactly-once curated load plus daily views.
 
 Each micro-batch (``foreachBatch``) is merged into the curated table on
-exchange_id, then every daily view recomputes the calendar days that batch
-touched from the curated table and overwrites just those day partitions.
-Both steps are idempotent, so a batch replayed after a failure - Structured
-Streaming re-runs the last uncommitted batch with the same id - neither loses
-nor double counts swaps, and late records simply refresh their own day.
+exchange_id; the rows it inserts carry the batch id.  Then:
+
+* additive views (counts, sums) read only that batch's inserted rows,
+  aggregate them and add them to the touched day partitions of the view.
+  Every view row remembers the last batch applied to it, so a replayed
+  batch adds nothing twice.  Work per batch is proportional to the batch.
+* views that need all of a day's values (exact medians) recompute the days
+  the batch touched from the curated table.
+
+Structured Streaming re-runs the last uncommitted batch with the same id
+after a failure; both kinds of update are idempotent for it, and late records
+land in their own day.
 
 Deduplication lives in the curated table rather than in streaming state, so
 there is no watermark: a copy or a late record is handled however late it
@@ -25,6 +32,7 @@ from ..functions.growth import growth_pct, safe_ratio, stability
 from ..operators.frames import join_on_keys, with_previous
 from ..operators.percentile import exact_percentiles
 from ..plans.curate import merge_into_curated, read_curated
+from ..sources import storage
 
 
 @dataclass(frozen=True)
@@ -62,10 +70,65 @@ def _currency_volume(curated: DataFrame, tickers: DataFrame) -> DataFrame:
             .agg(F.sum("amount_in_base_currency").alias("our_24h_volume")))
 
 
-PARTNER_DAILY_VOLUME = DailyView("partner_daily_volume", _partner_volume)
 PARTNER_DAILY_METRICS = DailyView("partner_daily_metrics", _partner_metrics)
 DAILY_DURATION_STATS = DailyView("daily_duration_stats", _duration_stats)
-DAILY_CURRENCY_VOLUME = DailyView("daily_currency_volume", _currency_volume)
+
+
+@dataclass(frozen=True)
+class AdditiveView:
+    """Per-day counts and sums maintained by adding each batch's new rows."""
+    name: str
+    keys: tuple[str, ...]
+    delta: Callable[[DataFrame, DataFrame], DataFrame]  # (new rows, tickers) -> date1, keys, measures
+    counts: tuple[str, ...]  # measures that are counts (never null)
+    sums: tuple[str, ...]    # measures that are sums of nullable values (null if none)
+
+
+PARTNER_VOLUME_SUMS = AdditiveView("partner_daily_volume", ("partner_id",),
+                                   _partner_volume, ("swaps",), ("volume",))
+CURRENCY_VOLUME_SUMS = AdditiveView("daily_currency_volume", ("currency_id",),
+                                    _currency_volume, (), ("our_24h_volume",))
+
+
+def apply_batch(spark: SparkSession, curated_path: str, out_root: str, tickers: DataFrame,
+                view: AdditiveView, batch_id: int, days: Sequence[dt.date]) -> None:
+    """Add the rows batch ``batch_id`` inserted to ``view`` (idempotent).
+
+    Reads the batch's rows (day partitions it touched, filtered on the batch
+    id) and the view's rows of those days; writes back those day partitions.
+    """
+    if not days:
+        return
+    stored = (spark.read.parquet(curated_path)
+              .where(F.col("date1").isin(list(days)) & (F.col("load_batch") == batch_id)))
+    grp = ["date1", *view.keys]
+    measures = [*view.counts, *view.sums]
+    delta = view.delta(stored, tickers).withColumn("_in_delta", F.lit(True))
+    path = f"{out_root}/{view.name}"
+    if storage.exists(spark, path):
+        old = spark.read.parquet(path).where(F.col("date1").isin(list(days)))
+    else:
+        old = (view.delta(stored, tickers).limit(0)
+               .withColumn("last_batch", F.lit(None).cast("long")))
+    old = old.select(*grp, *[F.col(m).alias(f"_old_{m}") for m in measures], "last_batch")
+    merged = join_on_keys(old, delta, grp, "full")
+    # A row this batch already reached keeps its values: replays add nothing.
+    applied = F.coalesce(F.col("last_batch"), F.lit(-1)) >= batch_id
+    touched = F.coalesce(F.col("_in_delta"), F.lit(False)) & ~applied
+    cols = []
+    for m in view.counts:
+        total = F.coalesce(F.col(f"_old_{m}"), F.lit(0)) + F.coalesce(F.col(m), F.lit(0))
+        cols.append(F.when(touched, total).otherwise(F.col(f"_old_{m}")).alias(m))
+    for m in view.sums:
+        total = F.when(F.col(f"_old_{m}").isNull() & F.col(m).isNull(), F.lit(None)).otherwise(
+            F.coalesce(F.col(f"_old_{m}"), F.lit(0.0)) + F.coalesce(F.col(m), F.lit(0.0)))
+        cols.append(F.when(touched, total).otherwise(F.col(f"_old_{m}")).alias(m))
+    last = F.when(touched, F.lit(batch_id)).otherwise(F.col("last_batch")).cast("long")
+    out = merged.select(*grp, *cols, last.alias("last_batch"))
+    storage.claim(spark, path)
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("date1").parquet(path))
+    storage.mark(spark, path)
 
 
 def refresh_days(spark: SparkSession, curated_path: str, out_root: str, tickers: DataFrame,
@@ -82,7 +145,7 @@ def refresh_days(spark: SparkSession, curated_path: str, out_root: str, tickers:
 
 
 def start_swap_stream(stream: DataFrame, tickers: DataFrame, curated_path: str, out_root: str,
-                      checkpoint: str, views: Sequence[DailyView] = (),
+                      checkpoint: str, views: Sequence[DailyView | AdditiveView] = (),
                       available_now: bool = True):
     """Start the streaming load; returns the ``StreamingQuery``.
 
@@ -91,9 +154,14 @@ def start_swap_stream(stream: DataFrame, tickers: DataFrame, curated_path: str,
     """
     spark = stream.sparkSession
 
+    additive = [v for v in views if isinstance(v, AdditiveView)]
+    recomputed = [v for v in views if isinstance(v, DailyView)]
+
     def process(batch: DataFrame, batch_id: int) -> None:
-        days = merge_into_curated(batch, tickers, curated_path)
-        refresh_days(spark, curated_path, out_root, tickers, views, days)
+        days = merge_into_curated(batch, tickers, curated_path, load_batch=batch_id)
+        for view in additive:
+            apply_batch(spark, curated_path, out_root, tickers, view, batch_id, days)
+        refresh_days(spark, curated_path, out_root, tickers, recomputed, days)
 
     writer = (stream.writeStream.foreachBatch(process)
               .option("checkpointLocation", checkpoint)
@@ -103,12 +171,12 @@ def start_swap_stream(stream: DataFrame, tickers: DataFrame, curated_path: str,
     return writer.start()
 
 
-def read_view(spark: SparkSession, out_root: str, view: DailyView) -> DataFrame:
+def read_view(spark: SparkSession, out_root: str, view: DailyView | AdditiveView) -> DataFrame:
     return spark.read.parquet(f"{out_root}/{view.name}")
 
 
 def partner_daily_volume(spark: SparkSession, out_root: str) -> DataFrame:
-    return read_view(spark, out_root, PARTNER_DAILY_VOLUME).select(
+    return read_view(spark, out_root, PARTNER_VOLUME_SUMS).select(
         "date1", "partner_id", "swaps", "volume")
 
 
@@ -133,7 +201,7 @@ def stability_index(spark: SparkSession, out_root: str) -> DataFrame:
 
 
 def market_share(spark: SparkSession, out_root: str, market_volumes: DataFrame) -> DataFrame:
-    daily = (read_view(spark, out_root, DAILY_CURRENCY_VOLUME)
+    daily = (read_view(spark, out_root, CURRENCY_VOLUME_SUMS)
              .where(F.col("our_24h_volume").isNotNull()))
     market = market_volumes.select(F.col("date").alias("date1"), "currency_id", "volume24h")
     joined = daily.join(market, ["date1", "currency_id"], "inner")

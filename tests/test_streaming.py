@@ -107,3 +107,23 @@ def test_reports_over_the_curated_table(spark, data_root, tmp_dir):
     curate.write_curated(curate.curate(read_swaps(spark, src), read_tickers(spark, src)), path)
     facts = facts_from_curated(curate.read_curated(spark, path))
     assert_same(kpis.partner_daily_metrics(facts), rq.PARTNER_DAILY_METRICS, src)
+
+
+def test_replayed_batch_adds_nothing_twice(spark, data_root, tmp_dir):
+    from swaplens.streaming import swaps as swap_stream
+    src = os.path.join(data_root, "sf0.001")
+    swaps, tickers = read_swaps(spark, src), read_tickers(spark, src)
+    curated, views = os.path.join(tmp_dir, "curated"), os.path.join(tmp_dir, "views")
+    first, second = swaps.where("exchange_id % 2 = 0"), swaps.where("exchange_id % 2 = 1")
+    for batch_id, part in ((0, first), (1, second)):
+        days = curate.merge_into_curated(part, tickers, curated, load_batch=batch_id)
+        swap_stream.apply_batch(spark, curated, views, tickers, swap_stream.PARTNER_VOLUME_SUMS,
+                                batch_id, days)
+    # Batch 1 is replayed after a failure: the merge and the view update run again.
+    days = curate.merge_into_curated(second, tickers, curated, load_batch=1)
+    swap_stream.apply_batch(spark, curated, views, tickers, swap_stream.PARTNER_VOLUME_SUMS, 1, days)
+    got = swap_stream.partner_daily_volume(spark, views)
+    want = """WITH d AS (SELECT * FROM swaps QUALIFY row_number() OVER (PARTITION BY exchange_id) = 1)
+              SELECT CAST(created_at AS DATE) AS date1, partner_id, count(*) AS swaps,
+                     sum(amount_in_base_currency) AS volume FROM d GROUP BY ALL"""
+    assert_same(got, want, src)
