@@ -327,6 +327,8 @@ def missing_coins_refresh(spark: SparkSession, tables_dir: str, target: str | No
     result = publish.refresh_table(missing_coin_rows(spark, tables_dir), path,
                                    publish.MISSING_COIN_SCHEMA)
     log.info("missing_coin refreshed at %s: %d rows", path, result.row_count)
+    for row in result.preview.collect():
+        log.info("missing_coin %s", tuple(row))
     return result.table
 
 
