@@ -22,16 +22,22 @@ def _seconds_of_match(text: Column) -> Column:
     """Seconds of text already known to match the accepted form.
 
     One regular-expression test guards the row; the parts are then cut out with
-    cheap string functions instead of one regex extraction per part.
+    cheap string functions instead of one regex extraction per part.  The
+    match fixes the layout of the clock ``H+:MM:SS[.f]``: once the first colon
+    is found, minutes and seconds sit at fixed offsets from it, so no array is
+    built per row.
     """
-    clock = F.split(F.substring_index(text, " ", -1), ":")
+    clock = F.substring_index(text, " ", -1)
+    colon = F.instr(clock, ":")
     days = F.when(text.contains(" "), F.substring_index(text, " ", 1).cast("long")) \
         .otherwise(F.lit(0))
-    whole = (days * 86400 + clock.getItem(0).cast("long") * 3600
-             + clock.getItem(1).cast("long") * 60)
+    hours = clock.substr(F.lit(1), colon - 1)
+    minutes = clock.substr(colon + 1, F.lit(2))
+    seconds = clock.substr(colon + 4, F.length(clock))
+    whole = days * 86400 + hours.cast("long") * 3600 + minutes.cast("long") * 60
     # Whole seconds add exactly in integers; only the seconds field can carry
     # a fraction, so there is a single rounding, as in plain double arithmetic.
-    return whole.cast("double") + clock.getItem(2).cast("double")
+    return whole.cast("double") + seconds.cast("double")
 
 
 def duration_seconds(text: Column | str, strict: bool = True) -> Column:
