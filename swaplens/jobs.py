@@ -349,7 +349,8 @@ def missing_coins_csv_export(spark: SparkSession, tables_dir: str, path: str | N
                              ) -> DataFrame:
     """Write the missing-coin rows as a CSV report and return them read back."""
     out = path or scratch_path(spark, "missing-coins-csv")
-    publish.export_csv(missing_coin_rows(spark, tables_dir), out)
+    # One listing response holds at most one page of coins, so one file.
+    publish.export_csv(missing_coin_rows(spark, tables_dir), out, single_file=True)
     return publish.read_csv(spark, out, publish.MISSING_COIN_SCHEMA)
 
 

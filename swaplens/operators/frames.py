@@ -72,7 +72,11 @@ def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> tuple[
 def with_previous(df: DataFrame, keys: Sequence[str], order: str, value: str,
                   alias: str) -> DataFrame:
     """Add ``value`` of the same key's previous ``order`` row (previous observed
-    day: absent days are skipped, not filled)."""
+    day: absent days are skipped, not filled).
+
+    Without ``keys`` the window is one partition; callers use that only on
+    already aggregated daily series (one row per day), never on raw rows.
+    """
     w = Window.partitionBy(*keys).orderBy(order) if keys else Window.orderBy(order)
     return df.withColumn(alias, F.lag(value).over(w))
 

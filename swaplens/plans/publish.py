@@ -81,15 +81,18 @@ def refresh_table(new_content: DataFrame, path: str, schema: T.StructType,
                          preview=table.orderBy(order_by).limit(preview_rows))
 
 
-def export_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
+def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write ``df`` as a CSV folder with a header line; nulls become empty fields.
 
-    ``single_file`` coalesces to one part file, which suits report-sized
-    results such as a missing-coin list or a daily KPI table.
+    By default every partition writes its own part file.  ``single_file``
+    gathers the rows into one part file; use it only for results with a known
+    small bound, such as one listing's missing coins.  It shuffles into one
+    partition rather than coalescing, so the stages that compute ``df`` keep
+    their parallelism and only the final write is a single task.
     """
     spark = df.sparkSession
     storage.claim(spark, path)
-    out = df.coalesce(1) if single_file else df
+    out = df.repartition(1) if single_file else df
     out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
     storage.mark(spark, path)
 

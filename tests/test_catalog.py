@@ -7,6 +7,7 @@ deliberately broken responses.
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import json
 import os
 
@@ -132,6 +133,19 @@ def test_csv_round_trip_keeps_values(spark, supported, tmp_dir):
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in rows.collect())
 
 
+def test_csv_single_file_and_parts_hold_the_same_rows(spark, supported, tmp_dir):
+    snaps = snapshots(spark, [(1, ts(1), 200, payload(GOOD + [coin(8, "Blank", "pad ", 3.0)]))])
+    rows = catalog.missing_coins(snaps, supported).withColumnRenamed("position", "id")
+    expected = sorted(tuple(r) for r in rows.collect())
+    one, parts = os.path.join(tmp_dir, "one"), os.path.join(tmp_dir, "parts")
+    publish.export_csv(rows, one, single_file=True)
+    publish.export_csv(rows.repartition(3), parts)
+    assert len(glob.glob(os.path.join(one, "part-*.csv"))) == 1
+    for path in (one, parts):
+        back = publish.read_csv(spark, path, publish.MISSING_COIN_SCHEMA)
+        assert sorted(tuple(r) for r in back.collect()) == expected
+
+
 def test_listing_and_catalogue_files(spark, supported, tmp_dir):
     listing_dir = os.path.join(tmp_dir, "listing")
     os.makedirs(listing_dir)
