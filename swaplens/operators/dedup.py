@@ -19,11 +19,28 @@ from ..functions.calendar import calendar_date
 from ..functions.durations import duration_seconds
 
 
+def collapse_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per ``keys``, for rows whose equal keys mark exact copies.
+
+    Copies agree on every column, so the ``max`` of each column is the copy
+    itself.  ``max`` is used instead of ``dropDuplicates`` (which keeps
+    ``first``): its map-side partial result is one slot per column, whereas
+    ``first`` adds a "value seen" flag per column, so the combined rows that
+    cross the deduplication shuffle are close to half as wide.  Unused columns
+    are still pruned away before the shuffle.
+    """
+    keys = list(keys)
+    others = [c for c in rows.columns if c not in keys]
+    if not others:
+        return rows.select(*keys).distinct()
+    return rows.groupBy(*keys).agg(*[F.max(c).alias(c) for c in others]).select(*rows.columns)
+
+
 def one_row_per_swap(swaps: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     cols = list(columns or swaps.columns)
     if "exchange_id" not in cols:
         cols = ["exchange_id", *cols]
-    return swaps.select(*cols).dropDuplicates(["exchange_id"])
+    return collapse_copies(swaps.select(*cols), ["exchange_id"])
 
 
 def swap_facts(swaps: DataFrame, strict_durations: bool = True) -> DataFrame:
@@ -45,7 +62,7 @@ def swap_facts(swaps: DataFrame, strict_durations: bool = True) -> DataFrame:
         F.col("exchange_duration").isNull().alias("duration_missing"),
         "loaded_at",
     )
-    return derived.dropDuplicates(["exchange_id"])
+    return collapse_copies(derived, ["exchange_id"])
 
 
 def facts_from_curated(curated: DataFrame) -> DataFrame:

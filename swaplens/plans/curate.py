@@ -2,10 +2,11 @@
 
 Reports can read it instead of the raw records: repeated deliveries are gone,
 durations are seconds, and ``ticker_known`` says whether network and currency
-reports will see the swap.  Writes are range-partitioned on (date1,
-exchange_id), which both deduplicates (copies share their creation time, so
-(date1, exchange_id) identifies a swap) and gives each write task a
-contiguous slice of days - one shuffle, few files per day partition.
+reports will see the swap.  A load deduplicates on (date1, exchange_id)
+(copies share their creation time, so the pair identifies a swap), then
+range-partitions the deduplicated rows on the same pair, so each write task
+gets a contiguous slice of days and a day partition gets few files.  That is
+two shuffles; the second moves only deduplicated rows.
 
 Incremental loads merge on exchange_id: a batch's rows are anti-joined with
 the day partitions they touch, so re-running a batch, a repeated delivery or
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 
 from ..functions.calendar import calendar_date
 from ..functions.durations import duration_seconds
+from ..operators.dedup import collapse_copies
 from ..sources import storage
 
 log = logging.getLogger(__name__)
@@ -51,7 +53,7 @@ def curate(swaps: DataFrame, tickers: DataFrame, range_partitions: int | None =
         "partner_id", "ticker_id", "amount_in_base_currency",
         duration_seconds("exchange_duration", strict=True).alias("duration_seconds"),
         "loaded_at")
-    one = parsed.dropDuplicates(["date1", "exchange_id"])
+    one = collapse_copies(parsed, ["date1", "exchange_id"])
     ranged = (one.repartitionByRange(range_partitions, "date1", "exchange_id")
               if range_partitions else one.repartitionByRange("date1", "exchange_id"))
     known = tickers.select("ticker_id", F.lit(True).alias("_known")).dropDuplicates(["ticker_id"])
