@@ -98,7 +98,10 @@ def mean_median_gap(facts: DataFrame, key: str, largest_group: int | None = None
                                      *percentile_aggs({"median_volume": "amount"}))
     else:
         sums = volume_by(facts, [key]).withColumnRenamed("amount_of_exchange", "exchange_count")
-        medians = exact_percentiles(facts, [key], {"median_volume": "amount"})
+        # The measured bound (if any) already chose this path; passing it on
+        # spares the operator a second measuring pass over the facts.
+        medians = exact_percentiles(facts, [key], {"median_volume": "amount"},
+                                    largest_group=largest_group)
         out = join_on_keys(sums, medians, [key], "left")
     per = safe_ratio("our_volume_sum", "exchange_count")
     return out.select(key, "exchange_count", "our_volume_sum",
