@@ -40,3 +40,33 @@ def test_unused_durations_are_not_parsed(spark):
     df = spark.createDataFrame([("soon", 1)], "t string, x int")
     assert df.select(duration_seconds("t").alias("s"), "x").select("x").collect()[0].x == 1
     assert df.where(F.col("x") == 1).count() == 1
+
+
+def _python_seconds(text):
+    """Plain-Python reading of the accepted form, for comparison."""
+    days = 0
+    if " " in text:
+        day_part, _, clock = text.rpartition(" ")
+        days = int(day_part.split(" ")[0])
+    else:
+        clock = text
+    hours, minutes, seconds = clock.split(":")
+    return float(days * 86400 + int(hours) * 3600 + int(minutes) * 60) + float(seconds)
+
+
+def test_seconds_match_plain_python_on_generated_texts(spark):
+    import random
+    rng = random.Random(20220101)
+    texts = []
+    for _ in range(3000):
+        hours = str(rng.randrange(0, 10 ** rng.randint(1, 6))).zfill(rng.randint(1, 3))
+        clock = f"{hours}:{rng.randrange(100):02d}:{rng.randrange(100):02d}"
+        if rng.random() < 0.4:
+            clock += "." + "".join(rng.choice("0123456789") for _ in range(rng.randint(1, 9)))
+        if rng.random() < 0.3:
+            n = rng.randrange(0, 5000)
+            clock = f"{n} {rng.choice(['day', 'days'])} {clock}"
+        texts.append(clock)
+    df = spark.createDataFrame([(t,) for t in texts], "t string").repartition(4)
+    got = {r.t: r.s for r in df.select("t", duration_seconds("t").alias("s")).collect()}
+    assert got == {t: _python_seconds(t) for t in texts}
