@@ -24,6 +24,7 @@ WINDOW = 10
 GRAM = 5
 # Letters, digits and everything outside ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_TABLE_WORD_BITS = 18
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -44,7 +45,7 @@ def _fingerprints(texts: DataFrame, short: list[int]) -> DataFrame:
     hashed = texts.withColumn("grams", _each_run(F.col("words"), GRAM, F.xxhash64))
     marks = [_each_run(F.col("grams"), WINDOW - GRAM + 1, F.array_min)]
     marks += [_each_run(F.col("words"), n, F.xxhash64) for n in short]
-    return hashed.withColumn("marks", F.array_distinct(F.concat(*marks))).drop("grams")
+    return hashed.withColumn("marks", F.concat(*marks)).drop("grams")
 
 
 def _windows(texts: DataFrame, lengths: list[int], key: str) -> DataFrame:
@@ -56,6 +57,25 @@ def _windows(texts: DataFrame, lengths: list[int], key: str) -> DataFrame:
     return texts.select(key, F.explode(F.concat(*map(of_length, lengths))).alias("w")).select(key, "w.*")
 
 
+def _word(mark: Column) -> Column:
+    """The word of a bit table that holds a hash's bit. Its last six bits say which one."""
+    return F.shiftrightunsigned(mark, 64 - _TABLE_WORD_BITS).cast("int")
+
+
+def _bit_table(marks: DataFrame) -> DataFrame:
+    """One row with the array ``bits``, of fixed size: the bits of all ``marks`` are set."""
+    words = (marks.groupBy(_word(F.col("mark")).cast("long").alias("id"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, cast(mark & 63 as int))")).alias("bits")))
+    every = marks.sparkSession.range(1 << _TABLE_WORD_BITS).join(words, "id", "left")
+    rows = F.sort_array(F.collect_list(F.struct("id", F.coalesce("bits", F.lit(0)).alias("bits"))))
+    return every.agg(F.transform(rows, lambda r: r.bits).alias("bits"))
+
+
+def _may_be_known(mark: Column) -> Column:
+    """Test of a hash against the column ``bits``, a bit table; every hash of the table passes."""
+    return F.getbit(F.get(F.col("bits"), _word(mark)), mark.bitwiseAND(63).cast("int")) == 1
+
+
 def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per ``doc_id``: its words, how many lie in benchmark windows, and the items.
 
@@ -64,8 +84,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     words never occur. Repeated rows count once.
     """
     items = benchmark.select("item_id", words_of(F.col("text")).alias("words")).where(F.size("words") > 0)
-    sizes = F.least(F.size("words"), F.lit(WINDOW))
-    items = materialize(items.withColumn("length", sizes), "benchmark-words")
+    items = materialize(items.withColumn("length", F.least(F.size("words"), F.lit(WINDOW))), "benchmark-words")
     short = sorted(r[0] for r in items.where(F.col("length") < WINDOW).select("length").distinct().collect())
     # Written first, so that Spark knows their size when it chooses how to join.
     known = materialize(_fingerprints(items, short).select(F.explode("marks").alias("mark")).distinct(), "benchmark-marks")
@@ -73,14 +92,15 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     item_windows = materialize(_windows(items, lengths, "item_id").join(items.select("item_id", "length"), ["item_id", "length"], "left_semi")
                                .select("item_id", "window").distinct(), "benchmark-windows")
 
-    read = docs.select("doc_id", "text", words_of(F.col("text")).alias("words"))
-    marked = _fingerprints(read, short).select("doc_id", F.size("words").alias("n_words"), F.explode_outer("marks").alias("mark"))
-    found = marked.join(known.withColumn("known", F.lit(1)), "mark", "left")
-    counted = materialize(found.groupBy("doc_id").agg(F.max("n_words").cast("long").alias("n_words"),
-                                                      F.max("known").alias("candidate")), "marked-documents")
-
-    candidates = read.join(counted.where("candidate = 1").select("doc_id"), "doc_id", "left_semi")
-    hits = materialize(_windows(candidates, lengths, "doc_id")
+    # One pass over the texts. Words are kept only where a kept hash may be an item's.
+    marked = _fingerprints(docs.select("doc_id", words_of(F.col("text")).alias("words")), short)
+    shared = F.filter("marks", _may_be_known)
+    marked = marked.withColumn("bits", _bit_table(known).scalar())
+    marked = materialize(marked.select("doc_id", "words", F.size("words").cast("long").alias("n_words"), shared.alias("marks"))
+                         .select("doc_id", "n_words", "marks", F.when(F.size("marks") > 0, F.col("words")).alias("words")), "marked-documents")
+    candidates = marked.select("doc_id", F.explode("marks").alias("mark")).join(known, "mark", "left_semi").select("doc_id").distinct()
+    texts = marked.where("words is not null").select("doc_id", "words").join(candidates, "doc_id", "left_semi")
+    hits = materialize(_windows(texts, lengths, "doc_id")
                        .join(item_windows.select("window").distinct(), "window", "left_semi").distinct(), "benchmark-hits")
     earlier = Window.partitionBy("doc_id").orderBy("at", "length").rowsBetween(Window.unboundedPreceding, -1)
     end = F.col("at") + F.col("length")
@@ -89,7 +109,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     by_item = (hits.select("doc_id", "window").distinct().join(item_windows, "window")
                .select("doc_id", F.col("item_id").cast("string").alias("item_id")).distinct()
                .groupBy("doc_id").agg(F.sort_array(F.collect_list("item_id")).alias("items")))
-    return (counted.join(covered, "doc_id", "left").join(by_item, "doc_id", "left")
+    return (marked.select("doc_id", "n_words").distinct().join(covered, "doc_id", "left").join(by_item, "doc_id", "left")
             .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
                     F.coalesce("items", F.array().cast("array<string>")).alias("items")))
 
