@@ -38,6 +38,7 @@ from .repeated import repeated_hashes
 LENGTH = 50
 _GRAM = 16
 _BUCKETS = 256
+_LONGEST_RUN = 128
 _M1, _M2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -64,9 +65,16 @@ def window_hashes(data: bytes) -> np.ndarray:
 
 
 def fragments(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, first byte and end of each run of windows with the same hash."""
+    """Hash, first byte and end of each run of windows with the same hash.
+
+    Periodic text has very long runs. They are cut every ``_LONGEST_RUN`` windows, which
+    keeps every window in one fragment and the suffixes short.
+    """
     h = window_hashes(data)
     starts = np.flatnonzero(np.concatenate([[True], h[1:] != h[:-1]])) if len(h) else np.zeros(0, np.intp)
+    lengths = np.diff(np.append(starts, len(h)))
+    if (lengths > _LONGEST_RUN).any():
+        starts = np.concatenate([np.arange(a, a + n, _LONGEST_RUN) for a, n in zip(starts, lengths)])
     return h[starts], starts, np.append(starts[1:], len(h))[:len(starts)] + LENGTH - 1
 
 
@@ -217,7 +225,7 @@ def _fragment_rows(docs: DataFrame, repeated: Broadcast) -> DataFrame:
                     else:
                         held.append((int(keys[i]), doc_id, start, part))
                         size += len(part) + 150
-                if size > 100_000_000:
+                if size > 50_000_000:
                     yield from packed()
                     first, held, settled, size = {}, [], [], 0
         yield from packed()

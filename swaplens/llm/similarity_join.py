@@ -33,9 +33,9 @@ from .repeated import repeated_hashes
 
 SHINGLE = 5
 # Two sets link when 9 x shared >= 4 x (size + size), which is a similarity of 0.8.
-COMMON_FROM = 50          # documents from which a run counts as common
+COMMON_FROM = 8           # documents from which a run counts as common
 MAX_COMMON = 1 << 20      # the most frequent runs that the global order moves to the end
-_LOCAL_COMMON = 4
+_LOCAL_COMMON = 2
 _HELD = 4_000_000
 _SKETCH_WORDS = 16
 
