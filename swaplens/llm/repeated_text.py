@@ -121,8 +121,8 @@ def maximal_repeats(texts_: list[bytes], least: int = LENGTH, only: np.ndarray |
             stack[-1][2] = mixed
 
 
-def _repeated_windows(parts: list[bytes]) -> np.ndarray:
-    """(fragment, place) of the windows that occur in two fragments, by a hash of the whole window."""
+def _shared_windows(parts: list[bytes], docs_: np.ndarray) -> np.ndarray:
+    """(fragment, place) of the windows that occur in two documents, by a hash of the whole window."""
     hashes, owners, places = [], [], []
     for k, data in enumerate(parts):
         w, n = _words(data), len(data) - LENGTH + 1
@@ -133,9 +133,12 @@ def _repeated_windows(parts: list[bytes]) -> np.ndarray:
         owners.append(np.full(n, k))
         places.append(np.arange(n))
     h, owner, place = map(np.concatenate, (hashes, owners, places))
-    _, inverse, counts = np.unique(h, return_inverse=True, return_counts=True)
-    again = counts[inverse] > 1
-    return np.stack([owner[again], place[again]], axis=1)
+    order = np.lexsort((docs_[owner], h))
+    h, doc = h[order], docs_[owner[order]]
+    starts = np.flatnonzero(np.concatenate([[True], h[1:] != h[:-1]]))
+    ends = np.append(starts[1:], len(h))
+    kept = order[np.repeat(doc[starts] != doc[ends - 1], ends - starts)]
+    return np.stack([owner[kept], place[kept]], axis=1)
 
 
 def _covered(docs_: np.ndarray, places: np.ndarray, keys: np.ndarray, parts: list[bytes]) -> Iterator[tuple[int, int, int]]:
@@ -151,11 +154,11 @@ def _covered(docs_: np.ndarray, places: np.ndarray, keys: np.ndarray, parts: lis
             yield docs_[k], places[k], places[k] + len(parts[k])
         else:
             again.setdefault(same, []).append(k)
-    open_ = [k for group in members.values() if len(group) > 1 for k in group]
+    open_ = [k for group in members.values() if docs_[group[0]] != docs_[group[-1]] for k in group]
     if not open_:
         return
     left = [parts[k] for k in open_]
-    for size, found in maximal_repeats(left, only=_repeated_windows(left)):
+    for size, found in maximal_repeats(left, only=_shared_windows(left, docs_[open_])):
         source = min(docs_[open_[t]] for t, _ in found)
         for t, i in found:
             if docs_[open_[t]] > source:
