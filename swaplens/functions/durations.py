@@ -12,10 +12,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The accepted duration text: optional day part, hours, minutes, seconds, fraction.
-DURATION_PATTERN = r"^(?:([0-9]+) days? )?([0-9]+):([0-9]{2}):([0-9]{2}(?:\.[0-9]+)?)$"
-_PLAIN = r"^[0-9]+:[0-9]{2}:[0-9]{2}$"
-_FRACTION = r"^[0-9]+:[0-9]{2}:[0-9]{2}\.[0-9]+$"
-_DAY = r"^[0-9]+ days? [0-9]+:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?$"
+# \z is the very end; $ would also match before a final line break.
+DURATION_PATTERN = r"^(?:([0-9]+) days? )?([0-9]+):([0-9]{2}):([0-9]{2}(?:\.[0-9]+)?)\z"
+_PLAIN = r"^[0-9]+:[0-9]{2}:[0-9]{2}\z"
+_FRACTION = r"^[0-9]+:[0-9]{2}:[0-9]{2}\.[0-9]+\z"
+_DAY = r"^[0-9]+ days? [0-9]+:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?\z"
 
 
 def _seconds_of_match(text: Column) -> Column:

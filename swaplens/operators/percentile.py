@@ -146,13 +146,13 @@ def _radix_percentiles(df: DataFrame, keys: list[str], values: Mapping[str, Colu
     total_w = Window.partitionBy(*g) if g else Window.partitionBy()
     coarse = coarse.withColumn("_total", F.sum("_n").over(total_w))
     pos = F.lit(p) * (F.col("_total") - 1)
-    coarse = (coarse.withColumn("_frac", pos - F.floor(pos))
+    coarse = (coarse.withColumn("_frac", pos - F.floor(pos)).withColumn("_upper", F.ceil(pos) - pos)
               .withColumn("_targets", F.array(
                   F.struct(F.lit(0).alias("_t"), F.floor(pos).alias("_r")),
                   F.struct(F.lit(1).alias("_t"), F.ceil(pos).alias("_r")))))
-    chosen1 = (coarse.select(*g, "_c1", "_n", "_end", "_frac", F.inline("_targets"))
+    chosen1 = (coarse.select(*g, "_c1", "_n", "_end", "_frac", "_upper", F.inline("_targets"))
                .where((F.col("_r") >= F.col("_end") - F.col("_n")) & (F.col("_r") < F.col("_end")))
-               .select(*g, "_c1", "_t", "_frac",
+               .select(*g, "_c1", "_t", "_frac", "_upper",
                        (F.col("_r") - (F.col("_end") - F.col("_n"))).alias("_r1")))
     chosen1, small = bounded_broadcast(chosen1, broadcast_limit)
 
@@ -160,7 +160,7 @@ def _radix_percentiles(df: DataFrame, keys: list[str], values: Mapping[str, Colu
     cand = join_on_keys(long.withColumn("_c1", order_code(F.col("_v"), COARSE_BITS)),
                         chosen1, [*g, "_c1"], "inner", broadcast_right=small)
     fine = (cand.withColumn("_c2", order_code(F.col("_v"), FINE_BITS))
-            .groupBy(*g, "_t", "_frac", "_r1", "_c2", "_v")
+            .groupBy(*g, "_t", "_frac", "_upper", "_r1", "_c2", "_v")
             .agg(F.count(F.lit(1)).alias("_n")))
     fine_buckets = (fine.groupBy(*g, "_t", "_frac", "_r1", "_c2")
                     .agg(F.sum("_n").alias("_n")))
@@ -174,13 +174,15 @@ def _radix_percentiles(df: DataFrame, keys: list[str], values: Mapping[str, Colu
     exact = join_on_keys(fine, chosen2, [*g, "_t", "_c2"], "inner")
     exact = _running(exact, [*g, "_t"], "_v", "_n")
     picked = (exact.where((F.col("_r2") >= F.col("_end") - F.col("_n")) & (F.col("_r2") < F.col("_end")))
-              .select(*g, "_t", "_frac", "_v"))
+              .select(*g, "_t", "_frac", "_upper", "_v"))
 
     per_metric = (picked.groupBy(*g).agg(
         F.max(F.when(F.col("_t") == 0, F.col("_v"))).alias("_lo"),
         F.max(F.when(F.col("_t") == 1, F.col("_v"))).alias("_hi"),
-        F.max("_frac").alias("_frac"))
-        .select(*g, (F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.col("_frac")).alias("_p")))
+        F.max("_frac").alias("_frac"), F.max("_upper").alias("_upper"))
+        # The same arithmetic as Spark's ``percentile``; equal ranks need none, which keeps infinities.
+        .select(*g, F.when(F.col("_lo") == F.col("_hi"), F.col("_lo"))
+                .otherwise(F.col("_upper") * F.col("_lo") + F.col("_frac") * F.col("_hi")).alias("_p")))
 
     out_cols = [F.max(F.when(F.col("_m") == i, F.col("_p"))).alias(name)
                 for i, name in enumerate(names)]

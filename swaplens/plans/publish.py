@@ -28,6 +28,8 @@ MISSING_COIN_SCHEMA = T.StructType([
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "",
                "encoding": "UTF-8", "ignoreLeadingWhiteSpace": "false",
                "ignoreTrailingWhiteSpace": "false"}
+# Unquoted empty fields are nulls, quoted ones are empty text, and text may hold line breaks.
+CSV_READ_OPTIONS = {"nullValue": "\u0001", "emptyValue": "", "multiLine": "true", "mode": "FAILFAST"}
 
 
 def ensure_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
@@ -99,4 +101,4 @@ def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV report back with an explicit schema (digit-only text stays text)."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("mode", "FAILFAST").csv(path)
+    return spark.read.schema(schema).options(**{**CSV_OPTIONS, **CSV_READ_OPTIONS}).csv(path)

@@ -33,12 +33,24 @@ LIST_PATH = "$.data.cryptoCurrencyList"
 USD_QUOTE_INDEX = 2
 
 
+def _is_one_value(text: Column) -> Column:
+    """Whether a text is one JSON value with nothing after it."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))), F.lit(0)) == 1
+
+
+def _coins(list_text: Column) -> Column:
+    """The coins of a list. If one element is no object, the list is read one by one, so that
+    only this element becomes a coin without values."""
+    one_by_one = F.transform(F.from_json(list_text, "array<string>"), lambda c: F.from_json(c, COIN))
+    return F.coalesce(F.from_json(list_text, COIN_LIST), one_by_one)
+
+
 def envelope_reason(status: Column, payload: Column) -> Column:
     """Why a response cannot be read at all, in check order; null if usable."""
     list_text = F.get_json_object(payload, LIST_PATH)
     return (F.when(status != 200, "http_status")
             .when(payload.isNull(), "no_payload")
-            .when(F.get_json_object(payload, "$").isNull(), "bad_json")
+            .when(F.get_json_object(payload, "$").isNull() | ~_is_one_value(payload), "bad_json")
             .when(F.json_array_length(list_text).isNull(), "no_listing"))
 
 
@@ -52,7 +64,7 @@ def parse_envelopes(snapshots: DataFrame) -> DataFrame:
                     reason.alias("envelope_reason"))
             .select("snapshot_id", "fetched_at", "http_status", "envelope_reason",
                     F.when(F.col("envelope_reason").isNull(),
-                           F.from_json(F.get_json_object(payload, LIST_PATH), COIN_LIST))
+                           _coins(F.get_json_object(payload, LIST_PATH)))
                     .alias("coins")))
 
 
