@@ -92,13 +92,8 @@ def maximal_repeats(texts_: list[bytes], least: int = LENGTH, only: np.ndarray |
 
     def shared(x: bytes, y: bytes) -> int:
         n = min(len(x), len(y))
-        if x[:n] == y[:n]:
-            return n
-        low, high = 0, n  # x[:low] is shared, x[:high] is not
-        while high - low > 1:
-            mid = (low + high) // 2
-            low, high = (mid, high) if x[low:mid] == y[low:mid] else (low, mid)
-        return low
+        difference = int.from_bytes(x[:n]) ^ int.from_bytes(y[:n])
+        return n - (difference.bit_length() + 7) // 8
 
     def before(k: int) -> int | tuple[int, int]:
         _, t, i = suffixes[k]
