@@ -16,7 +16,7 @@ import sys
 from . import jobs
 from .session import build_session
 
-NOT_JOBS = {"facts_from", "bounded_facts", "default_table_path", "missing_coin_rows"}
+NOT_JOBS = {"facts_from", "default_table_path", "missing_coin_rows"}
 
 
 def available_jobs() -> dict:

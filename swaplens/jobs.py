@@ -18,10 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .functions.calendar import calendar_date
 from .operators.dedup import swap_facts
 from .operators.frames import materialize
-from .operators.percentile import fits_in_memory, largest_group_bound
 from .plans import (batch, catalog, curate, kpis, market, publish, quality, rankings,
                     significance)
 from .session import checkpoint_root, scratch_path
@@ -47,65 +45,46 @@ def facts_from(spark: SparkSession, tables_dir: str, ticker_ids: Sequence[int] |
     return materialize(facts, "swap-facts") if keep else facts
 
 
-def bounded_facts(spark: SparkSession, tables_dir: str, keys: Sequence[str],
-                  columns: Sequence[str] = FACT_COLUMNS, join_tickers: bool = False
-                  ) -> tuple[DataFrame, int]:
-    """Facts for a report grouped by ``keys``, and an upper bound on swaps per group.
-
-    The bound comes from the raw rows (key columns only, no deduplication:
-    copies can only add rows).  When every group fits Spark's in-memory exact
-    percentile the report is a single pass and the facts stay lazy; otherwise
-    they are materialised for the multi-pass distributed percentile.
-    """
-    raw = read_swaps(spark, tables_dir).withColumn("date1", calendar_date("created_at"))
-    if join_tickers:
-        raw = raw.join(read_tickers(spark, tables_dir), "ticker_id", "inner")
-    bound = largest_group_bound(raw, list(keys))
-    return facts_from(spark, tables_dir, columns=columns, keep=not fits_in_memory(bound)), bound
-
-
 # Daily KPI reports -----------------------------------------------------------
 
 def partner_daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    facts, bound = bounded_facts(spark, tables_dir, ["date1", "partner_id"])
-    return kpis.partner_daily_metrics(facts, bound)
+    facts = facts_from(spark, tables_dir, keep=True)
+    return kpis.partner_daily_metrics(facts)
 
 
 def network_daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    facts, bound = bounded_facts(spark, tables_dir, ["date1", "network_id"], join_tickers=True)
-    return kpis.network_daily_metrics(facts, read_tickers(spark, tables_dir), bound)
+    facts = facts_from(spark, tables_dir, keep=True)
+    return kpis.network_daily_metrics(facts, read_tickers(spark, tables_dir))
 
 
 def currency_daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    facts, bound = bounded_facts(spark, tables_dir, ["date1", "currency_id"], join_tickers=True)
-    return kpis.currency_daily_metrics(facts, read_tickers(spark, tables_dir), bound)
+    facts = facts_from(spark, tables_dir, keep=True)
+    return kpis.currency_daily_metrics(facts, read_tickers(spark, tables_dir))
 
 
 def ticker_daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    facts, bound = bounded_facts(spark, tables_dir, ["date1", "ticker_id"])
-    return kpis.ticker_daily_metrics(facts, bound)
+    facts = facts_from(spark, tables_dir, keep=True)
+    return kpis.ticker_daily_metrics(facts)
 
 
 def service_daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    facts, bound = bounded_facts(spark, tables_dir, ["date1"])
-    return kpis.service_daily_metrics(facts, bound)
+    facts = facts_from(spark, tables_dir, keep=True)
+    return kpis.service_daily_metrics(facts)
 
 
 def stability_index(spark: SparkSession, tables_dir: str) -> DataFrame:
-    facts, bound = bounded_facts(spark, tables_dir, ["date1"], ["date1", "duration_seconds"])
-    return kpis.stability_index(facts, largest_group=bound)
+    facts = facts_from(spark, tables_dir, columns=["date1", "duration_seconds"], keep=True)
+    return kpis.stability_index(facts)
 
 
 def network_stability_index(spark: SparkSession, tables_dir: str) -> DataFrame:
-    facts, bound = bounded_facts(spark, tables_dir, ["date1", "network_id"],
-                                 ["date1", "ticker_id", "duration_seconds"], join_tickers=True)
-    return kpis.network_stability_index(facts, read_tickers(spark, tables_dir), bound)
+    facts = facts_from(spark, tables_dir, columns=["date1", "ticker_id", "duration_seconds"], keep=True)
+    return kpis.network_stability_index(facts, read_tickers(spark, tables_dir))
 
 
 def partner_stability_index(spark: SparkSession, tables_dir: str) -> DataFrame:
-    facts, bound = bounded_facts(spark, tables_dir, ["date1", "partner_id"],
-                                 ["date1", "partner_id", "duration_seconds"])
-    return kpis.partner_stability_index(facts, bound)
+    facts = facts_from(spark, tables_dir, columns=["date1", "partner_id", "duration_seconds"], keep=True)
+    return kpis.partner_stability_index(facts)
 
 
 def approx_stability_index(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -160,18 +139,18 @@ def ticker_daily_growth_all(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ticker_mean_median_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
-    facts, bound = bounded_facts(spark, tables_dir, ["ticker_id"], ["ticker_id", "amount"])
-    return rankings.ticker_mean_median_gap(facts, bound)
+    facts = facts_from(spark, tables_dir, columns=["ticker_id", "amount"], keep=True)
+    return rankings.ticker_mean_median_gap(facts)
 
 
 def skew_threshold(spark: SparkSession, tables_dir: str, p: float = 0.95) -> DataFrame:
-    facts, bound = bounded_facts(spark, tables_dir, ["ticker_id"], ["ticker_id", "amount"])
-    return rankings.skew_threshold(facts, p, largest_group=bound)
+    facts = facts_from(spark, tables_dir, columns=["ticker_id", "amount"], keep=True)
+    return rankings.skew_threshold(facts, p)
 
 
 def partner_skew_threshold(spark: SparkSession, tables_dir: str, p: float = 0.95) -> DataFrame:
-    facts, bound = bounded_facts(spark, tables_dir, ["partner_id"], ["partner_id", "amount"])
-    return rankings.partner_skew_threshold(facts, p, bound)
+    facts = facts_from(spark, tables_dir, columns=["partner_id", "amount"], keep=True)
+    return rankings.partner_skew_threshold(facts, p)
 
 
 def approx_skew_threshold(spark: SparkSession, tables_dir: str, p: float = 0.95) -> DataFrame:
@@ -181,18 +160,18 @@ def approx_skew_threshold(spark: SparkSession, tables_dir: str, p: float = 0.95)
 
 def stable_top_tickers(spark: SparkSession, tables_dir: str, max_diff: float = 9.0,
                        n: int = 20) -> DataFrame:
-    facts, bound = bounded_facts(spark, tables_dir, ["ticker_id"], ["ticker_id", "amount"])
-    return rankings.stable_top_tickers(facts, max_diff, n, bound)
+    facts = facts_from(spark, tables_dir, columns=["ticker_id", "amount"], keep=True)
+    return rankings.stable_top_tickers(facts, max_diff, n)
 
 
 def stable_top_tickers_auto(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
-    facts, bound = bounded_facts(spark, tables_dir, ["ticker_id"], ["ticker_id", "amount"])
-    return rankings.stable_top_tickers_auto(facts, n, largest_group=bound)
+    facts = facts_from(spark, tables_dir, columns=["ticker_id", "amount"], keep=True)
+    return rankings.stable_top_tickers_auto(facts, n)
 
 
 def stable_top_partners(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
-    facts, bound = bounded_facts(spark, tables_dir, ["partner_id"], ["partner_id", "amount"])
-    return rankings.stable_top_partners(facts, n, largest_group=bound)
+    facts = facts_from(spark, tables_dir, columns=["partner_id", "amount"], keep=True)
+    return rankings.stable_top_partners(facts, n)
 
 
 def lagging_networks(spark: SparkSession, tables_dir: str, p: float = 0.05) -> DataFrame:

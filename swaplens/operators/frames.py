@@ -1,5 +1,5 @@
-"""Small DataFrame utilities: null-safe key joins, materialisation, bounded
-broadcasts and previous-value windows."""
+"""Small DataFrame utilities: null-safe key joins, materialisation and
+previous-value windows."""
 
 from __future__ import annotations
 
@@ -10,12 +10,9 @@ from pyspark.sql import functions as F
 
 from ..session import scratch_path
 
-# Rows a side may hold before a join stops broadcasting it and shuffles instead.
-BROADCAST_ROW_LIMIT = 1_000_000
-
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str],
-                 how: str = "inner", broadcast_right: bool = False) -> DataFrame:
+                 how: str = "inner") -> DataFrame:
     """Join on ``keys`` treating null as an ordinary key value (``<=>``).
 
     Grouped reports keep a null ticker or currency as its own group, so their
@@ -30,8 +27,6 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str],
         renamed = renamed.withColumnRenamed(k, f"__r_{k}")
     if full:
         left = left.withColumn("__l_present", F.lit(True))
-    if broadcast_right:
-        renamed = F.broadcast(renamed)
     cond = [left[k].eqNullSafe(renamed[f"__r_{k}"]) for k in keys]
     joined = left.join(renamed, cond, how)
     if full:
@@ -58,17 +53,6 @@ def materialize(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> D
     return spark.read.parquet(path)
 
 
-def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, bool]:
-    """Checkpoint an intermediate and say whether it is small enough to broadcast.
-
-    The row count is read from the checkpointed data, so the size check costs
-    no recomputation.  Returns the checkpointed frame and ``count <= limit``;
-    callers broadcast it when true and let the join shuffle otherwise.
-    """
-    saved = df.checkpoint(eager=True)
-    return saved, saved.count() <= limit
-
-
 def with_previous(df: DataFrame, keys: Sequence[str], order: str, value: str,
                   alias: str) -> DataFrame:
     """Add ``value`` of the same key's previous ``order`` row (previous observed

@@ -5,18 +5,17 @@ around ``p * (n - 1)`` of each group's sorted non-null values.
 
 Spark's built-in exact ``percentile``/``median`` keeps every distinct value of
 a group in one aggregation buffer, so one hot partner or ticker holding a third
-of the rows would land in one task.  ``exact_percentiles`` first measures the
-largest group (one cheap aggregation).  Groups no larger than
-``in_memory_limit`` values use the built-in aggregate; beyond that the
-selection runs as a radix select expressed as ordinary aggregations:
+of the rows would land in one task.  ``exact_percentiles`` is a radix select
+expressed as ordinary aggregations, whatever the size of the groups:
 
 1. Every value gets a coarse order-preserving bucket code (sign, binary
    exponent and the top 16 mantissa bits).  Counting rows per (group, code)
    is a map-side-combined aggregation, so the shuffle is tiny and a hot group
    spreads over many buckets.
 2. A running count over each group's buckets finds the buckets that hold the
-   two target ranks.  Only those buckets (two per group) are kept; they are
-   checkpointed and broadcast if their row count is small, else shuffled.
+   two target ranks.  Only those buckets (two per group) are kept.  They are
+   written out, so the join that follows knows their real size and Spark
+   decides whether to broadcast them.
 3. The rows of the chosen buckets are counted by a finer code (34 mantissa
    bits) and by exact value in one aggregation; a second running count picks
    the fine bucket, then the exact value, of each target rank.
@@ -24,6 +23,9 @@ selection runs as a radix select expressed as ordinary aggregations:
 Every window runs over bucket counts or distinct values of one fine bucket,
 never over a whole group, so memory per task is bounded by the code widths
 (at most 2**18 distinct doubles share a fine bucket).
+
+For tables that already hold one row per partner, ticker or network, Spark's
+``percentile`` is the simpler choice.
 """
 
 from __future__ import annotations
@@ -33,10 +35,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .frames import BROADCAST_ROW_LIMIT, bounded_broadcast, join_on_keys
+from .frames import join_on_keys, materialize
 
-# Largest group (non-null values) handed to Spark's in-memory exact percentile.
-IN_MEMORY_GROUP_LIMIT = 1_000_000
 COARSE_BITS = 16
 FINE_BITS = 34
 _EXPONENT_OFFSET = 1100  # binary exponents of finite doubles lie in [-1074, 1023]
@@ -65,29 +65,6 @@ def order_code(v: Column, bits: int) -> Column:
             .otherwise(F.lit(0))).cast("long")
 
 
-def fits_in_memory(largest_group: int | None, in_memory_limit: int | None = None) -> bool:
-    """Whether a measured bound on group size allows Spark's in-memory percentile."""
-    limit = IN_MEMORY_GROUP_LIMIT if in_memory_limit is None else in_memory_limit
-    return largest_group is not None and largest_group <= limit
-
-
-def percentile_aggs(values: Mapping[str, Column | str], p: float = 0.5) -> list[Column]:
-    """Aggregate columns for the in-memory exact percentile; use them only for
-    groups whose size was checked with ``fits_in_memory``."""
-    return [F.percentile((F.col(c) if isinstance(c, str) else c).cast("double"), p).alias(name)
-            for name, c in values.items()]
-
-
-def largest_group_bound(df: DataFrame, keys: Sequence[Column | str]) -> int:
-    """Rows in the largest group of ``keys`` (one map-side combined aggregation).
-
-    Run on raw rows it bounds the deduplicated group sizes from above, since
-    repeated deliveries only add rows; only the key columns are read.
-    """
-    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    return sizes.agg(F.coalesce(F.max("_n"), F.lit(0))).first()[0]
-
-
 def _running(df: DataFrame, part: Sequence[str], order: str, count: str) -> DataFrame:
     """Add ``_end``: rows up to and including this one, in ``order`` within ``part``."""
     w = (Window.partitionBy(*part).orderBy(order)
@@ -96,42 +73,23 @@ def _running(df: DataFrame, part: Sequence[str], order: str, count: str) -> Data
 
 
 def exact_percentiles(df: DataFrame, keys: Sequence[str],
-                      values: Mapping[str, Column | str], p: float = 0.5,
-                      in_memory_limit: int | None = None,
-                      broadcast_limit: int = BROADCAST_ROW_LIMIT,
-                      largest_group: int | None = None) -> DataFrame:
+                      values: Mapping[str, Column | str], p: float = 0.5) -> DataFrame:
     """Exact ``p``-th percentile of each value column per group of ``keys``.
 
     Returns ``keys`` and one double column per entry of ``values`` (null where
     a group has no non-null value of that column).  Every group with a non-null
-    value appears; groups without any may or may not.  ``keys`` may be empty
-    for one overall percentile (then exactly one row).  Nulls in key columns
-    form their own group.
-
-    ``df`` is scanned more than once; pass a materialised frame when it is
-    expensive to compute.  Callers that already counted the non-null values
-    per group pass the largest count as ``largest_group`` to skip the
-    measuring pass.
+    value appears; groups without any do not.  ``keys`` may be empty for one
+    overall percentile (then exactly one row).  Nulls in key columns form their
+    own group.
+
+    ``df`` is scanned twice; pass a materialised frame when it is expensive to
+    compute.
     """
     if not 0.0 <= p <= 1.0:
         raise ValueError("p must lie in [0, 1]")
     keys = list(keys)
-    cols = {name: (F.col(c) if isinstance(c, str) else c).cast("double")
-            for name, c in values.items()}
-    largest = largest_group
-    if largest is None:
-        sizes = df.groupBy(*keys).agg(*[F.count(c).alias(f"_n{i}")
-                                        for i, c in enumerate(cols.values())])
-        largest = sizes.agg(F.max(F.greatest(*[F.col(f"_n{i}") for i in range(len(cols))],
-                                             F.lit(0))).alias("m")).first()["m"]
-    if largest is None or fits_in_memory(largest, in_memory_limit):
-        aggs = [F.percentile(c, p).alias(name) for name, c in cols.items()]
-        return df.groupBy(*keys).agg(*aggs) if keys else df.agg(*aggs)
-    return _radix_percentiles(df, keys, cols, p, broadcast_limit)
-
-
-def _radix_percentiles(df: DataFrame, keys: list[str], values: Mapping[str, Column],
-                       p: float, broadcast_limit: int) -> DataFrame:
+    values = {name: (F.col(c) if isinstance(c, str) else c).cast("double")
+              for name, c in values.items()}
     names = list(values)
     metric_structs = [F.struct(F.lit(i).alias("_m"), c.alias("_v"))
                       for i, c in enumerate(values.values())]
@@ -154,14 +112,15 @@ def _radix_percentiles(df: DataFrame, keys: list[str], values: Mapping[str, Colu
                .where((F.col("_r") >= F.col("_end") - F.col("_n")) & (F.col("_r") < F.col("_end")))
                .select(*g, "_c1", "_t", "_frac", "_upper",
                        (F.col("_r") - (F.col("_end") - F.col("_n"))).alias("_r1")))
-    chosen1, small = bounded_broadcast(chosen1, broadcast_limit)
+    chosen1 = materialize(chosen1, "percentile-buckets")
 
     # Level 2: rows of the chosen coarse buckets, counted by fine code and value.
     cand = join_on_keys(long.withColumn("_c1", order_code(F.col("_v"), COARSE_BITS)),
-                        chosen1, [*g, "_c1"], "inner", broadcast_right=small)
+                        chosen1, [*g, "_c1"])
     fine = (cand.withColumn("_c2", order_code(F.col("_v"), FINE_BITS))
             .groupBy(*g, "_t", "_frac", "_upper", "_r1", "_c2", "_v")
             .agg(F.count(F.lit(1)).alias("_n")))
+    fine = materialize(fine, "percentile-values")
     fine_buckets = (fine.groupBy(*g, "_t", "_frac", "_r1", "_c2")
                     .agg(F.sum("_n").alias("_n")))
     fine_buckets = _running(fine_buckets, [*g, "_t"], "_c2", "_n")
@@ -171,7 +130,7 @@ def _radix_percentiles(df: DataFrame, keys: list[str], values: Mapping[str, Colu
                        (F.col("_r1") - (F.col("_end") - F.col("_n"))).alias("_r2")))
 
     # Level 3: exact values inside each chosen fine bucket.
-    exact = join_on_keys(fine, chosen2, [*g, "_t", "_c2"], "inner")
+    exact = join_on_keys(fine, chosen2, [*g, "_t", "_c2"])
     exact = _running(exact, [*g, "_t"], "_v", "_n")
     picked = (exact.where((F.col("_r2") >= F.col("_end") - F.col("_n")) & (F.col("_r2") < F.col("_end")))
               .select(*g, "_t", "_frac", "_upper", "_v"))
@@ -189,4 +148,3 @@ def _radix_percentiles(df: DataFrame, keys: list[str], values: Mapping[str, Colu
     if keys:
         return per_metric.groupBy(*keys).agg(*out_cols)
     return per_metric.agg(*out_cols)
-

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.calendar import day_of_week, weekday_name
 from ..functions.growth import growth_pct, safe_ratio, stability
 from ..operators.frames import join_on_keys, with_previous
-from ..operators.percentile import exact_percentiles, fits_in_memory, percentile_aggs
+from ..operators.percentile import exact_percentiles
 from .common import with_tickers
 
 METRIC_COLUMNS = [
@@ -26,39 +26,24 @@ METRIC_COLUMNS = [
 ]
 
 
-def daily_metrics(facts: DataFrame, keys: Sequence[str],
-                  largest_group: int | None = None) -> DataFrame:
+def daily_metrics(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per ``date1`` and ``keys``: mean and median duration, swap count, volume
     sum, median volume, volume per swap, previous observed day's volume and the
     growth against it.
 
     The additive measures are one partial/final aggregation; the medians come
     from the distributed exact percentile; the previous-day lag runs over the
-    small per-day result, partitioned by key.  When ``largest_group`` (a
-    measured upper bound on swaps per group) allows it, everything is one
-    aggregation with in-memory exact medians.
+    small per-day result, partitioned by key.
     """
     keys = list(keys)
     grp = ["date1", *keys]
-    medians = {"median_duration_seconds": "duration_seconds", "median_volume": "amount"}
-    if fits_in_memory(largest_group):
-        out = facts.groupBy(*grp).agg(
-            F.round(F.avg("duration_seconds"), 2).alias("avg_duration_seconds"),
-            F.count(F.lit(1)).alias("amount_of_exchange"),
-            F.sum("amount").alias("our_volume_sum"),
-            *percentile_aggs(medians))
-        return _finish_daily(out, keys)
-    # One row per group, kept: it also tells the percentile operator how large
-    # the largest group is, so no separate measuring pass is needed.
     base = facts.groupBy(*grp).agg(
         F.round(F.avg("duration_seconds"), 2).alias("avg_duration_seconds"),
         F.count(F.lit(1)).alias("amount_of_exchange"),
-        F.sum("amount").alias("our_volume_sum"),
-    ).checkpoint(eager=True)
-    largest = base.agg(F.max("amount_of_exchange")).first()[0]
-    out = join_on_keys(base, exact_percentiles(facts, grp, medians, largest_group=largest),
-                       grp, "left")
-    return _finish_daily(out, keys)
+        F.sum("amount").alias("our_volume_sum"))
+    medians = exact_percentiles(facts, grp, {"median_duration_seconds": "duration_seconds",
+                                             "median_volume": "amount"})
+    return _finish_daily(join_on_keys(base, medians, grp, "left"), keys)
 
 
 def _finish_daily(out: DataFrame, keys: list[str]) -> DataFrame:
@@ -71,52 +56,42 @@ def _finish_daily(out: DataFrame, keys: list[str]) -> DataFrame:
     return out.select(*grp, *METRIC_COLUMNS)
 
 
-def partner_daily_metrics(facts: DataFrame, largest_group: int | None = None) -> DataFrame:
-    return daily_metrics(facts, ["partner_id"], largest_group)
+def partner_daily_metrics(facts: DataFrame) -> DataFrame:
+    return daily_metrics(facts, ["partner_id"])
 
 
-def network_daily_metrics(facts: DataFrame, tickers: DataFrame,
-                          largest_group: int | None = None) -> DataFrame:
-    return daily_metrics(with_tickers(facts, tickers), ["network_id"], largest_group)
+def network_daily_metrics(facts: DataFrame, tickers: DataFrame) -> DataFrame:
+    return daily_metrics(with_tickers(facts, tickers), ["network_id"])
 
 
-def currency_daily_metrics(facts: DataFrame, tickers: DataFrame,
-                           largest_group: int | None = None) -> DataFrame:
-    return daily_metrics(with_tickers(facts, tickers), ["currency_id"], largest_group)
+def currency_daily_metrics(facts: DataFrame, tickers: DataFrame) -> DataFrame:
+    return daily_metrics(with_tickers(facts, tickers), ["currency_id"])
 
 
-def ticker_daily_metrics(facts: DataFrame, largest_group: int | None = None) -> DataFrame:
-    return daily_metrics(facts, ["ticker_id"], largest_group)
+def ticker_daily_metrics(facts: DataFrame) -> DataFrame:
+    return daily_metrics(facts, ["ticker_id"])
 
 
-def service_daily_metrics(facts: DataFrame, largest_group: int | None = None) -> DataFrame:
-    return daily_metrics(facts, [], largest_group)
+def service_daily_metrics(facts: DataFrame) -> DataFrame:
+    return daily_metrics(facts, [])
 
 
-def stability_index(facts: DataFrame, keys: Sequence[str] = (),
-                    largest_group: int | None = None) -> DataFrame:
+def stability_index(facts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Per ``date1`` (and ``keys``): ``1 - (mean - median) / mean`` of the swap
     durations, rounded to 2 places; null without durations or with a zero mean."""
     grp = ["date1", *keys]
-    if fits_in_memory(largest_group):
-        out = facts.groupBy(*grp).agg(F.avg("duration_seconds").alias("_mean"),
-                                      *percentile_aggs({"_median": "duration_seconds"}))
-        return out.select(*grp, stability("_mean", "_median").alias("stability_index"))
-    means = facts.groupBy(*grp).agg(F.avg("duration_seconds").alias("_mean"),
-                                    F.count("duration_seconds").alias("_n")).checkpoint(eager=True)
-    medians = exact_percentiles(facts, grp, {"_median": "duration_seconds"},
-                                largest_group=means.agg(F.max("_n")).first()[0])
+    means = facts.groupBy(*grp).agg(F.avg("duration_seconds").alias("_mean"))
+    medians = exact_percentiles(facts, grp, {"_median": "duration_seconds"})
     out = join_on_keys(means, medians, grp, "left")
     return out.select(*grp, stability("_mean", "_median").alias("stability_index"))
 
 
-def network_stability_index(facts: DataFrame, tickers: DataFrame,
-                            largest_group: int | None = None) -> DataFrame:
-    return stability_index(with_tickers(facts, tickers), ["network_id"], largest_group)
+def network_stability_index(facts: DataFrame, tickers: DataFrame) -> DataFrame:
+    return stability_index(with_tickers(facts, tickers), ["network_id"])
 
 
-def partner_stability_index(facts: DataFrame, largest_group: int | None = None) -> DataFrame:
-    return stability_index(facts, ["partner_id"], largest_group)
+def partner_stability_index(facts: DataFrame) -> DataFrame:
+    return stability_index(facts, ["partner_id"])
 
 
 def approx_stability_index(facts: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.growth import growth_pct, safe_ratio
 from ..operators.frames import join_on_keys, with_previous
-from ..operators.percentile import exact_percentiles, fits_in_memory, percentile_aggs
+from ..operators.percentile import exact_percentiles
 from .common import with_tickers
 
 
@@ -88,47 +88,34 @@ def ticker_daily_growth_all(facts: DataFrame) -> DataFrame:
         "date1", "ticker_id", "our_volume_sum", "volume_growth_pct")
 
 
-def mean_median_gap(facts: DataFrame, key: str, largest_group: int | None = None) -> DataFrame:
+def mean_median_gap(facts: DataFrame, key: str) -> DataFrame:
     """Per key: swap count, volume sum, volume per swap (over all swaps, nulls
     included in the count), exact median of the non-null amounts, and
     ``diff = volume_per_exchange - median_volume``."""
-    if fits_in_memory(largest_group):
-        out = facts.groupBy(key).agg(F.count(F.lit(1)).alias("exchange_count"),
-                                     F.sum("amount").alias("our_volume_sum"),
-                                     *percentile_aggs({"median_volume": "amount"}))
-    else:
-        sums = volume_by(facts, [key]).withColumnRenamed("amount_of_exchange", "exchange_count")
-        # The measured bound (if any) already chose this path; passing it on
-        # spares the operator a second measuring pass over the facts.
-        medians = exact_percentiles(facts, [key], {"median_volume": "amount"},
-                                    largest_group=largest_group)
-        out = join_on_keys(sums, medians, [key], "left")
+    sums = volume_by(facts, [key]).withColumnRenamed("amount_of_exchange", "exchange_count")
+    medians = exact_percentiles(facts, [key], {"median_volume": "amount"})
+    out = join_on_keys(sums, medians, [key], "left")
     per = safe_ratio("our_volume_sum", "exchange_count")
     return out.select(key, "exchange_count", "our_volume_sum",
                       per.alias("volume_per_exchange"), "median_volume",
                       (per - F.col("median_volume")).alias("diff"))
 
 
-def ticker_mean_median_gap(facts: DataFrame, largest_group: int | None = None) -> DataFrame:
-    return mean_median_gap(facts, "ticker_id", largest_group)
+def ticker_mean_median_gap(facts: DataFrame) -> DataFrame:
+    return mean_median_gap(facts, "ticker_id")
 
 
 def gap_threshold(gaps: DataFrame, p: float = 0.95) -> DataFrame:
     """One row: the exact ``p``-th percentile of the non-null ``diff`` values."""
-    out = exact_percentiles(gaps, [], {"diff_threshold": "diff"}, p)
-    # The operator yields no row when there is no gap at all; a global
-    # aggregate turns that into the single null row a scalar query returns.
-    return out.agg(F.max("diff_threshold").alias("diff_threshold"))
+    return gaps.agg(F.percentile("diff", p).alias("diff_threshold"))
 
 
-def skew_threshold(facts: DataFrame, p: float = 0.95, key: str = "ticker_id",
-                   largest_group: int | None = None) -> DataFrame:
-    return gap_threshold(mean_median_gap(facts, key, largest_group).checkpoint(eager=True), p)
+def skew_threshold(facts: DataFrame, p: float = 0.95, key: str = "ticker_id") -> DataFrame:
+    return gap_threshold(mean_median_gap(facts, key), p)
 
 
-def partner_skew_threshold(facts: DataFrame, p: float = 0.95,
-                           largest_group: int | None = None) -> DataFrame:
-    return skew_threshold(facts, p, "partner_id", largest_group)
+def partner_skew_threshold(facts: DataFrame, p: float = 0.95) -> DataFrame:
+    return skew_threshold(facts, p, "partner_id")
 
 
 def approx_skew_threshold(facts: DataFrame, p: float = 0.95, accuracy: int = 10000) -> DataFrame:
@@ -142,12 +129,12 @@ def approx_skew_threshold(facts: DataFrame, p: float = 0.95, accuracy: int = 100
 
 
 def stable_top(facts: DataFrame, key: str, max_diff: float | None = 9.0,
-               n: int = 20, p: float = 0.95, largest_group: int | None = None) -> DataFrame:
+               n: int = 20, p: float = 0.95) -> DataFrame:
     """Largest keys by volume whose mean-minus-median gap is strictly below
     ``max_diff``; with ``max_diff=None`` the bound is the data's own ``p``-th
     percentile of the gaps."""
     # One row per key, computed once and reused by the threshold and the filter.
-    gaps = mean_median_gap(facts, key, largest_group).checkpoint(eager=True)
+    gaps = mean_median_gap(facts, key).checkpoint(eager=True)
     if max_diff is None:
         bound = gap_threshold(gaps, p).scalar()
     else:
@@ -157,19 +144,16 @@ def stable_top(facts: DataFrame, key: str, max_diff: float | None = 9.0,
             .select(key, "our_volume_sum", "diff"))
 
 
-def stable_top_tickers(facts: DataFrame, max_diff: float | None = 9.0, n: int = 20,
-                       largest_group: int | None = None) -> DataFrame:
-    return stable_top(facts, "ticker_id", max_diff, n, largest_group=largest_group)
+def stable_top_tickers(facts: DataFrame, max_diff: float | None = 9.0, n: int = 20) -> DataFrame:
+    return stable_top(facts, "ticker_id", max_diff, n)
 
 
-def stable_top_tickers_auto(facts: DataFrame, n: int = 20, p: float = 0.95,
-                            largest_group: int | None = None) -> DataFrame:
-    return stable_top(facts, "ticker_id", None, n, p, largest_group)
+def stable_top_tickers_auto(facts: DataFrame, n: int = 20, p: float = 0.95) -> DataFrame:
+    return stable_top(facts, "ticker_id", None, n, p)
 
 
-def stable_top_partners(facts: DataFrame, n: int = 20, p: float = 0.95,
-                        largest_group: int | None = None) -> DataFrame:
-    return stable_top(facts, "partner_id", None, n, p, largest_group)
+def stable_top_partners(facts: DataFrame, n: int = 20, p: float = 0.95) -> DataFrame:
+    return stable_top(facts, "partner_id", None, n, p)
 
 
 def lagging(facts: DataFrame, key: str, p: float = 0.05) -> DataFrame:
@@ -179,7 +163,7 @@ def lagging(facts: DataFrame, key: str, p: float = 0.05) -> DataFrame:
     # One row per key, computed once and reused by the cutoff and the filter.
     means = (growth.groupBy(key).agg(F.avg("volume_growth_pct").alias("avg_growth"))
              .where(F.col("avg_growth").isNotNull())).checkpoint(eager=True)
-    cutoff = exact_percentiles(means, [], {"_cut": "avg_growth"}, p).scalar()
+    cutoff = means.agg(F.percentile("avg_growth", p)).scalar()
     return (means.where(F.col("avg_growth") <= cutoff)
             .orderBy(F.desc("avg_growth"), F.asc_nulls_last(key))
             .select(key, "avg_growth"))
@@ -207,7 +191,7 @@ def top_partner_decile(facts: DataFrame, p: float = 0.9) -> DataFrame:
     the candidates for a personal manager: large and still growing or not."""
     totals = (volume_by(facts, ["partner_id"]).where(F.col("our_volume_sum").isNotNull())
               ).checkpoint(eager=True)
-    cutoff = exact_percentiles(totals, [], {"_cut": "our_volume_sum"}, p).scalar()
+    cutoff = totals.agg(F.percentile("our_volume_sum", p)).scalar()
     growth = (daily_growth(facts, ["partner_id"], rounded=False)
               .groupBy("partner_id").agg(F.avg("volume_growth_pct").alias("avg_growth")))
     top = totals.where(F.col("our_volume_sum") >= cutoff)

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.stats import welch_anova
-from ..operators.percentile import exact_percentiles
 from .common import with_tickers
 from .rankings import daily_growth
 
@@ -41,8 +40,8 @@ def ticker_segments(facts: DataFrame, tickers: DataFrame) -> DataFrame:
     totals = (with_tickers(facts, tickers).groupBy("ticker_id")
               .agg(F.sum("amount").alias("total")).where(F.col("total").isNotNull())
               ).checkpoint(eager=True)
-    lo = exact_percentiles(totals, [], {"c": "total"}, 1 / 3).scalar()
-    hi = exact_percentiles(totals, [], {"c": "total"}, 2 / 3).scalar()
+    lo = totals.agg(F.percentile("total", 1 / 3)).scalar()
+    hi = totals.agg(F.percentile("total", 2 / 3)).scalar()
     seg = (F.when(F.col("total") <= lo, "small").when(F.col("total") <= hi, "mid")
            .otherwise("large"))
     return totals.select("ticker_id", seg.alias("segment"))

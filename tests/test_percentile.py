@@ -39,18 +39,11 @@ def _rows(seed=7):
     return rows
 
 
-# in_memory_limit=0 forces the distributed radix select; broadcast_limit=0 its
-# shuffle-join fallback; the default takes Spark's in-memory aggregate.
-PATHS = [dict(), dict(in_memory_limit=0), dict(in_memory_limit=0, broadcast_limit=0)]
-
-
 @pytest.mark.parametrize("p", [0.5, 0.05, 0.95, 0.0, 1.0])
-@pytest.mark.parametrize("path", range(len(PATHS)))
-def test_matches_brute_force(spark, p, path):
+def test_matches_brute_force(spark, p):
     rows = _rows()
     df = spark.createDataFrame(rows, "k string, j int, a double, b double").repartition(5)
-    got = exact_percentiles(df, ["k", "j"], {"pa": "a", "pb": F.col("b")}, p,
-                            **PATHS[path]).collect()
+    got = exact_percentiles(df, ["k", "j"], {"pa": "a", "pb": F.col("b")}, p).collect()
     got = {(r.k, r.j): (r.pa, r.pb) for r in got}
     groups = {}
     for k, j, a, b in rows:
@@ -70,26 +63,24 @@ def test_matches_brute_force(spark, p, path):
                 assert have == pytest.approx(want, rel=1e-12, abs=1e-300)
 
 
-@pytest.mark.parametrize("path", range(len(PATHS)))
-def test_overall_percentile_without_keys(spark, path):
+def test_overall_percentile_without_keys(spark):
     vals = list(np.random.default_rng(3).normal(size=2001))
     df = spark.createDataFrame([(float(v),) for v in vals], "v double")
-    rows = exact_percentiles(df, [], {"q": "v"}, 0.95, **PATHS[path]).collect()
+    rows = exact_percentiles(df, [], {"q": "v"}, 0.95).collect()
     assert len(rows) == 1
     assert rows[0].q == pytest.approx(float(np.quantile(vals, 0.95)), rel=1e-12)
 
 
-@pytest.mark.parametrize("path", range(len(PATHS)))
-def test_overall_percentile_of_nothing_is_one_null_row(spark, path):
+def test_overall_percentile_of_nothing_is_one_null_row(spark):
     df = spark.createDataFrame([(None,), (None,)], "v double")
-    rows = exact_percentiles(df, [], {"q": "v"}, 0.5, **PATHS[path]).collect()
+    rows = exact_percentiles(df, [], {"q": "v"}, 0.5).collect()
     assert [r.q for r in rows] == [None]
 
 
 def test_agrees_with_spark_median(spark):
     rows = _rows(11)
     df = spark.createDataFrame(rows, "k string, j int, a double, b double")
-    ours = exact_percentiles(df, ["k"], {"m": "a"}, in_memory_limit=0).withColumnRenamed("m", "ours")
+    ours = exact_percentiles(df, ["k"], {"m": "a"}).withColumnRenamed("m", "ours")
     theirs = df.groupBy("k").agg(F.median("a").alias("theirs"))
     for r in ours.join(theirs, ours.k.eqNullSafe(theirs.k)).collect():
         assert r.ours == pytest.approx(r.theirs, rel=1e-12)

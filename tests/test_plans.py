@@ -21,12 +21,15 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_daily_report_is_one_scan_without_python(spark, data_root):
-    plan = _plan(jobs.partner_daily_metrics(spark, os.path.join(data_root, "sf0.001")))
-    assert plan.count("swaps.parquet") == 1
-    assert not any(node in plan for node in PYTHON_NODES)
-    scan = next(line for line in plan.splitlines() if "swaps.parquet" in line)
+def test_swaps_are_scanned_once_and_no_python_runs(spark, data_root):
+    src = os.path.join(data_root, "sf0.001")
+    facts = _plan(jobs.facts_from(spark, src))
+    assert facts.count("swaps.parquet") == 1
+    scan = next(line for line in facts.splitlines() if "swaps.parquet" in line)
     assert "loaded_at" not in scan  # column pruning reaches the scan
+    report = _plan(jobs.partner_daily_metrics(spark, src))
+    assert "swaps.parquet" not in report  # all passes read the stored facts
+    assert not any(node in facts + report for node in PYTHON_NODES)
 
 
 def test_ticker_filter_reaches_the_scan(spark, data_root):
@@ -36,7 +39,7 @@ def test_ticker_filter_reaches_the_scan(spark, data_root):
 
 
 def test_dimension_join_is_broadcast(spark, data_root):
-    plan = _plan(jobs.network_daily_metrics(spark, os.path.join(data_root, "sf0.001")))
+    plan = _plan(jobs.network_weekday_profile(spark, os.path.join(data_root, "sf0.001")))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 

@@ -71,19 +71,3 @@ def test_report_matches_reference_sql(spark, data_root, name, folder):
         pytest.skip(f"{folder} not present")
     job, sql, ordered = CASES[name]
     assert_same(job(spark, tables_dir), sql, tables_dir, ordered=ordered)
-
-
-DISTRIBUTED = ["partner_daily_metrics", "network_daily_metrics", "service_daily_metrics",
-               "stability_index", "partner_stability_index", "skew_threshold",
-               "stable_top_tickers_auto", "stable_top_partners", "lagging_networks",
-               "ticker_mean_median_gap"]
-
-
-@pytest.mark.parametrize("name", DISTRIBUTED)
-def test_distributed_percentile_path_matches_sql(spark, data_root, name, monkeypatch):
-    """The same reports with every group sent through the distributed radix select."""
-    from swaplens.operators import percentile
-    monkeypatch.setattr(percentile, "IN_MEMORY_GROUP_LIMIT", 0)
-    tables_dir = os.path.join(data_root, "sf0.001")
-    job, sql, ordered = CASES[name]
-    assert_same(job(spark, tables_dir), sql, tables_dir, ordered=ordered)
