@@ -95,12 +95,12 @@ def merge_into_curated(batch: DataFrame, tickers: DataFrame, path: str,
             return []
         new = rows
         if storage.exists(spark, path):
-            held = (spark.read.parquet(path).where(F.col("date1").isin(days))
+            held = (spark.read.schema(rows.schema).parquet(path).where(F.col("date1").isin(days))
                     .select("date1", "exchange_id"))
             new = rows.join(held, ["date1", "exchange_id"], "left_anti")
         storage.claim(spark, path)
+        storage.mark(spark, path)  # before the data, so that a stopped first write can be repeated
         new.write.mode("append").partitionBy("date1").parquet(path)
-        storage.mark(spark, path)
         return days
     finally:
         rows.unpersist()

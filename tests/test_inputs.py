@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from swaplens.functions.durations import DURATION_PATTERN
 from swaplens.operators.percentile import exact_percentiles
+from swaplens.plans.curate import merge_into_curated, read_curated
 from swaplens.plans.publish import export_csv, read_csv
+from swaplens.sources import storage
 from swaplens.sources.listing import listing_coins, parse_envelopes
-from swaplens.sources.tables import read_swaps, stream_table
+from swaplens.sources.tables import read_swaps, read_tickers, stream_table
 
 
 def test_listing_elements_and_trailing_text(spark):
@@ -50,3 +52,12 @@ def test_stream_reads_a_folder_of_parts(spark, data_root, tmp_dir):
              .trigger(availableNow=True).option("checkpointLocation", os.path.join(tmp_dir, "state")).start())
     query.awaitTermination()
     assert spark.table("parts").count() == swaps.count()
+
+
+def test_merge_repeats_a_first_write_that_stopped_before_its_data(spark, data_root, tmp_dir):
+    src, path = os.path.join(data_root, "odd"), os.path.join(tmp_dir, "curated")
+    storage.mark(spark, path)
+    swaps = read_swaps(spark, src)
+    for _ in range(2):
+        merge_into_curated(swaps, read_tickers(spark, src), path)
+        assert read_curated(spark, path).count() == swaps.select("exchange_id").distinct().count()
