@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from .operators.dedup import swap_facts
 from .operators.frames import materialize
-from .plans import (batch, catalog, curate, kpis, market, publish, quality, rankings,
+from .plans import (batch, catalog, curate, drivers, kpis, market, publish, quality, rankings,
                     significance)
 from .session import checkpoint_root, scratch_path
 from .sources.tables import (read_listing_snapshots, read_market_volumes, read_supported_assets,
@@ -211,6 +211,27 @@ def market_volume_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return market.market_volume_conflicts(read_market_volumes(spark, tables_dir))
 
 
+# Drivers of change ----------------------------------------------------------
+
+def slow_swap_sources(spark: SparkSession, tables_dir: str, p: float = 0.95) -> DataFrame:
+    facts = facts_from(spark, tables_dir, columns=["partner_id", "ticker_id", "duration_seconds"], keep=True)
+    return drivers.slow_swap_sources(facts, read_tickers(spark, tables_dir), p)
+
+
+def turnover_change_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    facts = facts_from(spark, tables_dir, columns=["date1", "partner_id", "ticker_id", "amount"], keep=True)
+    return drivers.turnover_change_drivers(facts, read_tickers(spark, tables_dir))
+
+
+def market_turnover_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return drivers.market_turnover_correlation(facts_from(spark, tables_dir), read_tickers(spark, tables_dir),
+                                               read_market_volumes(spark, tables_dir))
+
+
+def weekday_effect_test(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return drivers.weekday_effect_test(facts_from(spark, tables_dir), read_tickers(spark, tables_dir))
+
+
 # Data quality ---------------------------------------------------------------
 
 def swaps_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -281,17 +302,12 @@ def missing_coin_persistence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.missing_coin_persistence(*_listing_inputs(spark, tables_dir))
 
 
-def missing_coin_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The missing-coin table content: id, name, symbol, volume24h.
+def listing_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.listing_changes(*_listing_inputs(spark, tables_dir))
 
-    Stops with an error when no listing response is valid, so a refresh never
-    replaces the table with an empty result by accident.
-    """
-    snapshots, supported = _listing_inputs(spark, tables_dir)
-    if catalog.latest_valid_snapshot(snapshots, supported).count() == 0:
-        raise ValueError("no valid listing response to load")
-    return catalog.missing_coins(snapshots, supported).select(
-        F.col("position").alias("id"), "name", "symbol", "volume24h")
+
+def missing_coin_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.loadable_missing_coins(*_listing_inputs(spark, tables_dir))
 
 
 def default_table_path(spark: SparkSession, tables_dir: str, name: str) -> str:
@@ -401,6 +417,13 @@ def stream_market_share(spark: SparkSession, tables_dir: str, root: str | None =
     return swap_stream.market_share(spark, f"{root}/views", read_market_volumes(spark, tables_dir))
 
 
+def stream_daily_reports(spark: SparkSession, tables_dir: str, root: str | None = None
+                         ) -> DataFrame:
+    """Service, partner, network and currency reports, all fed by one stream of swaps."""
+    root = _run_swap_stream(spark, tables_dir, root, [swap_stream.DAILY_REPORTS])
+    return swap_stream.daily_reports(spark, f"{root}/views")
+
+
 def stream_missing_coins_history(spark: SparkSession, tables_dir: str, root: str | None = None
                                  ) -> DataFrame:
     root = root or scratch_path(spark, "listing-stream")

@@ -2,8 +2,10 @@
 
 The raw swaps are deduplicated once into materialised facts; every report
 reads those, so the single full shuffle of the fact table is shared by all
-reports instead of repeated per report.  Each result is written as Parquet
-under ``out_root/<report>``; the job returns one summary row per output.
+reports instead of repeated per report.  Each result becomes a new version of
+the table ``out_root/<report>``; the job returns one summary row per output with
+the folder of that version.  Without a valid listing the job stops before it
+writes anything.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from pyspark.sql import types as T
 from ..operators.dedup import swap_facts
 from ..operators.frames import materialize
 from ..sources import storage
-from . import catalog, kpis, market, publish
+from . import catalog, kpis, market, quality, rankings
 
 SUMMARY_SCHEMA = T.StructType([
     T.StructField("output", T.StringType()),
@@ -33,26 +35,29 @@ def daily_reports(facts: DataFrame, tickers: DataFrame, market_volumes: DataFram
         "partner_daily_metrics": lambda: kpis.partner_daily_metrics(facts),
         "network_daily_metrics": lambda: kpis.network_daily_metrics(facts, tickers),
         "currency_daily_metrics": lambda: kpis.currency_daily_metrics(facts, tickers),
+        "ticker_daily_metrics": lambda: kpis.ticker_daily_metrics(facts),
         "service_daily_metrics": lambda: kpis.service_daily_metrics(facts),
         "stability_index": lambda: kpis.stability_index(facts),
+        "network_stability_index": lambda: kpis.network_stability_index(facts, tickers),
+        "partner_stability_index": lambda: kpis.partner_stability_index(facts),
+        "ticker_daily_growth_all": lambda: rankings.ticker_daily_growth_all(facts),
         "market_share": lambda: market.market_share(facts, tickers, market_volumes),
+        "market_share_unmatched": lambda: market.market_share_unmatched(facts, tickers, market_volumes),
     }
 
 
 def run_all(spark: SparkSession, swaps: DataFrame, tickers: DataFrame,
             market_volumes: DataFrame, snapshots: DataFrame, supported_assets: DataFrame,
             out_root: str) -> DataFrame:
+    coins = materialize(catalog.loadable_missing_coins(snapshots, supported_assets), "batch-coins")
     facts = materialize(swap_facts(swaps).select(*FACT_COLUMNS), "batch-facts")
+    reports = daily_reports(facts, tickers, market_volumes) | {
+        "late_arrival_report": lambda: quality.late_arrival_report(swaps),
+        "daily_null_amounts": lambda: quality.daily_null_amounts(swaps),
+        "missing_coin": lambda: coins,
+    }
     summary = []
-    for name, build in daily_reports(facts, tickers, market_volumes).items():
-        path = f"{out_root}/{name}"
-        storage.claim(spark, path)
-        build().write.mode("overwrite").parquet(path)
-        storage.mark(spark, path)
-        summary.append((name, spark.read.parquet(path).count(), path))
-    if catalog.latest_valid_snapshot(snapshots, supported_assets).count() > 0:
-        rows = catalog.missing_coins(snapshots, supported_assets).withColumnRenamed("position", "id")
-        path = f"{out_root}/missing_coin"
-        result = publish.refresh_table(rows, path, publish.MISSING_COIN_SCHEMA)
-        summary.append(("missing_coin", result.row_count, path))
+    for name, build in reports.items():
+        folder = storage.publish(spark, f"{out_root}/{name}", build().write.parquet)
+        summary.append((name, spark.read.parquet(folder).count(), folder))
     return spark.createDataFrame(summary, SUMMARY_SCHEMA)

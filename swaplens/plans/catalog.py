@@ -120,14 +120,54 @@ def missing_coins_history(snapshots: DataFrame, supported_assets: DataFrame) ->
     return missing_coins_by_snapshot(valid_coins(snapshots, supported_assets))
 
 
-def missing_coins(snapshots: DataFrame, supported_assets: DataFrame) -> DataFrame:
-    """Unsupported coins of the latest valid response, largest USD volume first."""
-    env, flagged = prepare(snapshots, supported_assets)
+def missing_coins_of(env: DataFrame, flagged: DataFrame) -> DataFrame:
+    """Unsupported coins of the latest valid response, over frames from ``prepare``."""
     coins = valid_coins_of(env, flagged).join(latest_of(env, flagged), "snapshot_id", "left_semi")
     return (missing_coins_by_snapshot(coins)
             .select("position", "name", "symbol", "volume24h"))
 
 
+def missing_coins(snapshots: DataFrame, supported_assets: DataFrame) -> DataFrame:
+    """Unsupported coins of the latest valid response, largest USD volume first."""
+    return missing_coins_of(*prepare(snapshots, supported_assets))
+
+
+def loadable_missing_coins(snapshots: DataFrame, supported_assets: DataFrame) -> DataFrame:
+    """The missing-coin table content: id, name, symbol, volume24h.
+
+    Stops with an error when no listing response is valid, so a refresh never
+    replaces the table with an empty result by accident.
+    """
+    env, flagged = prepare(snapshots, supported_assets)
+    if latest_of(env, flagged).isEmpty():
+        raise ValueError("no valid listing response to load")
+    return missing_coins_of(env, flagged).withColumnRenamed("position", "id")
+
+
+def listing_changes(snapshots: DataFrame, supported_assets: DataFrame) -> DataFrame:
+    """Coins that entered or left the listing between one usable response and the next.
+
+    Coins are compared by id; coins without one are ignored, and of a repeated id the first
+    coin counts. Only the response ids and times are ordered in one task, never the coins.
+    """
+    env, flagged = prepare(snapshots, supported_assets)
+    order = Window.orderBy("fetched_at", "snapshot_id")
+    usable = env.where("envelope_reason is null").select(
+        "snapshot_id", "fetched_at", F.lag("snapshot_id").over(order).alias("prev_snapshot_id"))
+    steps = usable.where("prev_snapshot_id is not null")
+    coins = (flagged.where("coin_id is not null").groupBy("snapshot_id", "coin_id")
+             .agg(F.min_by(F.struct("name", "symbol", F.when(F.col("symbol").isNotNull(), F.col("supported"))
+                                    .alias("supported")), "pos").alias("coin")))
+    now = coins.withColumn("change", F.lit("entered"))
+    before = (coins.withColumnRenamed("snapshot_id", "prev_snapshot_id").join(steps, "prev_snapshot_id")
+              .select("snapshot_id", "coin_id", "coin", F.lit("left").alias("change")))
+    one_sided = (now.union(before).groupBy("snapshot_id", "coin_id")
+                 .agg(F.count(F.lit(1)).alias("n"), F.first("coin").alias("coin"), F.first("change").alias("change"))
+                 .where("n = 1"))
+    return one_sided.join(steps, "snapshot_id").select(
+        "snapshot_id", "coin_id", "prev_snapshot_id", "fetched_at", "change", "coin.*")
+
+
 def missing_coins_top(snapshots: DataFrame, supported_assets: DataFrame, n: int = 3) -> DataFrame:
     return missing_coins(snapshots, supported_assets).where(F.col("position") <= n)
 
@@ -147,8 +187,8 @@ def supported_coverage(snapshots: DataFrame, supported_assets: DataFrame) -> Dat
     validation = validation_of(env, flagged).where("is_valid")
     out = validation.select("snapshot_id", "fetched_at").join(
         out.drop("fetched_at"), "snapshot_id", "left")
-    share = F.try_divide(F.col("supported_volume"),
-                         F.col("supported_volume") + F.col("missing_volume"))
+    have, lack = (F.coalesce(c, F.lit(0.0)) for c in ("supported_volume", "missing_volume"))
+    share = F.try_divide(have, have + lack)
     return out.select(
         "snapshot_id", "fetched_at",
         F.coalesce("coins", F.lit(0)).cast("long").alias("coins"),

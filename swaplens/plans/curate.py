@@ -4,7 +4,7 @@ Reports can read it instead of the raw records: repeated deliveries are gone,
 durations are seconds, and ``ticker_known`` says whether network and currency
 reports will see the swap.  A load deduplicates on (date1, exchange_id)
 (copies share their creation time, so the pair identifies a swap), then
-range-partitions the deduplicated rows on the same pair, so each write task
+range-partitions the rows to write on the same pair, so each write task
 gets a contiguous slice of days and a day partition gets few files.  That is
 two shuffles; the second moves only deduplicated rows.
 
@@ -39,11 +39,14 @@ CURATED_COLUMNS = ["exchange_id", "created_at", "date1", "partner_id", "ticker_i
 # inserted it (null for a one-shot load), so derived tables can apply exactly
 # that batch's rows.
 STORED_COLUMNS = [*CURATED_COLUMNS, "load_batch"]
+STORED_SCHEMA = ("exchange_id long, created_at timestamp_ntz, date1 date, partner_id long, ticker_id long, "
+                 "ticker_known boolean, amount_in_base_currency double, duration_seconds double, "
+                 "loaded_at timestamp_ntz, load_batch long")
 
 COMMITS_DIR = "_swaplens_commits"
 
 
-def curate(swaps: DataFrame, tickers: DataFrame, range_partitions: int | None = None) -> DataFrame:
+def curate(swaps: DataFrame, tickers: DataFrame) -> DataFrame:
     """Raw swap records -> one row per swap with the curated columns.
 
     A duration outside the accepted text forms stops the job.
@@ -54,28 +57,33 @@ def curate(swaps: DataFrame, tickers: DataFrame, range_partitions: int | None =
         duration_seconds("exchange_duration", strict=True).alias("duration_seconds"),
         "loaded_at")
     one = collapse_copies(parsed, ["date1", "exchange_id"])
-    ranged = (one.repartitionByRange(range_partitions, "date1", "exchange_id")
-              if range_partitions else one.repartitionByRange("date1", "exchange_id"))
     known = tickers.select("ticker_id", F.lit(True).alias("_known")).dropDuplicates(["ticker_id"])
-    return (ranged.join(known, "ticker_id", "left")
+    return (one.join(known, "ticker_id", "left")
             .withColumn("ticker_known", F.coalesce(F.col("_known"), F.lit(False)))
             .withColumn("load_batch", F.lit(None).cast("long"))
             .select(*STORED_COLUMNS))
 
 
+def _write_days(rows: DataFrame, folder: str) -> None:
+    """Append ``rows`` to the day folders. Each task writes a contiguous slice of days."""
+    (rows.repartitionByRange("date1", "exchange_id").write.mode("append")
+     .partitionBy("date1").parquet(folder))
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The curated table with the batch that inserted each row."""
+    return spark.read.schema(STORED_SCHEMA).parquet(storage.published(spark, path))
+
+
 def read_curated(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*CURATED_COLUMNS)
+    return read_stored(spark, path).select(*CURATED_COLUMNS)
 
 
 def write_curated(curated: DataFrame, path: str) -> None:
     """Replace the whole curated table at ``path`` (partitioned by date1).
 
     Only a table this library created may be replaced."""
-    spark = curated.sparkSession
-    storage.claim(spark, path)
-    curated.write.mode("overwrite").partitionBy("date1").parquet(path)
-    storage.mark(spark, path)
-
+    storage.publish(curated.sparkSession, path, lambda folder: _write_days(curated, folder))
 
 
 def merge_into_curated(batch: DataFrame, tickers: DataFrame, path: str,
@@ -88,19 +96,14 @@ def merge_into_curated(batch: DataFrame, tickers: DataFrame, path: str,
     those day partitions of the table.
     """
     spark = batch.sparkSession
+    folder = storage.open_table(spark, path)
     rows = curate(batch, tickers).withColumn("load_batch", F.lit(load_batch).cast("long")).persist()
     try:
         days = sorted(r.date1 for r in rows.select("date1").distinct().collect())
         if not days:
             return []
-        new = rows
-        if storage.exists(spark, path):
-            held = (spark.read.schema(rows.schema).parquet(path).where(F.col("date1").isin(days))
-                    .select("date1", "exchange_id"))
-            new = rows.join(held, ["date1", "exchange_id"], "left_anti")
-        storage.claim(spark, path)
-        storage.mark(spark, path)  # before the data, so that a stopped first write can be repeated
-        new.write.mode("append").partitionBy("date1").parquet(path)
+        held = read_stored(spark, path).where(F.col("date1").isin(days)).select("date1", "exchange_id")
+        _write_days(rows.join(held, ["date1", "exchange_id"], "left_anti").select(*STORED_COLUMNS), folder)
         return days
     finally:
         rows.unpersist()
@@ -113,7 +116,7 @@ def _ntz(t: dt.datetime):
 
 def last_committed(spark: SparkSession, path: str) -> dt.datetime | None:
     """Upper loaded_at bound of the last committed batch, or None."""
-    commits = f"{path}/{COMMITS_DIR}"
+    commits = f"{storage.current(spark, path)}/{COMMITS_DIR}"
     if not storage.exists(spark, commits):
         return None
     row = spark.read.json(commits).agg(F.max("loaded_until").alias("t")).first()
@@ -123,7 +126,8 @@ def last_committed(spark: SparkSession, path: str) -> dt.datetime | None:
 def _commit(spark: SparkSession, path: str, batch_no: int, loaded_until: dt.datetime) -> None:
     record = spark.createDataFrame([(batch_no, loaded_until.isoformat())],
                                    "batch long, loaded_until string")
-    record.coalesce(1).write.mode("overwrite").json(f"{path}/{COMMITS_DIR}/batch={batch_no:08d}")
+    record.coalesce(1).write.mode("overwrite").json(
+        f"{storage.published(spark, path)}/{COMMITS_DIR}/batch={batch_no:08d}")
 
 
 def incremental_load(swaps: DataFrame, tickers: DataFrame, path: str,
@@ -137,12 +141,12 @@ def incremental_load(swaps: DataFrame, tickers: DataFrame, path: str,
     Returns the number of batches run.
     """
     spark = swaps.sparkSession
+    commits = f"{storage.open_table(spark, path)}/{COMMITS_DIR}"
     done = last_committed(spark, path)
     pending = swaps if done is None else swaps.where(F.col("loaded_at") > _ntz(done))
     bounds = pending.agg(F.min("loaded_at").alias("lo"), F.max("loaded_at").alias("hi")).first()
     if bounds.lo is None:
         return 0
-    commits = f"{path}/{COMMITS_DIR}"
     batch_no = (spark.read.json(commits).agg(F.max("batch")).first()[0] + 1
                 if done is not None else 0)
     lower = done

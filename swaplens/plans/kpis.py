@@ -43,10 +43,11 @@ def daily_metrics(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.sum("amount").alias("our_volume_sum"))
     medians = exact_percentiles(facts, grp, {"median_duration_seconds": "duration_seconds",
                                              "median_volume": "amount"})
-    return _finish_daily(join_on_keys(base, medians, grp, "left"), keys)
+    return finish_daily(join_on_keys(base, medians, grp, "left"), keys)
 
 
-def _finish_daily(out: DataFrame, keys: list[str]) -> DataFrame:
+def finish_daily(out: DataFrame, keys: list[str]) -> DataFrame:
+    """Add volume per swap and growth to daily counts, sums and medians."""
     grp = ["date1", *keys]
     out = out.withColumn("avg_volume_per_exchange",
                          safe_ratio("our_volume_sum", "amount_of_exchange"))

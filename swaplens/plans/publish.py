@@ -1,19 +1,16 @@
 """Publishing results: a fully refreshed result table and CSV reports.
 
-The refresh validates and stages the new content completely before it touches
-the target, so a failing run (bad input, a raised data error) leaves the
-previous table content in place, and re-running replaces rather than appends.
+Every write is a new version that replaces the previous one only when it is complete, so a
+run that fails or stops leaves the previous content in place (see ``sources.storage``).
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from ..session import scratch_path
 from ..sources import storage
 
 MISSING_COIN_SCHEMA = T.StructType([
@@ -32,25 +29,9 @@ CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "",
 CSV_READ_OPTIONS = {"nullValue": "\u0001", "emptyValue": "", "multiLine": "true", "mode": "FAILFAST"}
 
 
-def ensure_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
-    """Create an empty Parquet table at ``path`` if there is none yet.
-
-    A folder that exists but was not created by this library is refused, so
-    a refresh can never wipe unrelated data."""
-    storage.claim(spark, path)
-    if not storage.exists(spark, path):
-        spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
-        storage.mark(spark, path)
-
-
-def with_sequence_ids(df: DataFrame, order: list, start: int = 1, name: str = "id") -> DataFrame:
-    """Number rows ``start, start+1, ...`` in ``order`` (a total order).
-
-    A global ``row_number`` runs in one task; it is used for one listing's
-    missing coins, which the endpoint caps at its page size.
-    """
-    return df.withColumn(name, (F.row_number().over(Window.orderBy(*order)) + (start - 1))
-                         .cast("long"))
+def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The current content of a published Parquet table."""
+    return spark.read.schema(schema).parquet(storage.published(spark, path))
 
 
 @dataclass
@@ -64,27 +45,21 @@ def refresh_table(new_content: DataFrame, path: str, schema: T.StructType,
                   order_by: str = "id", preview_rows: int = 10) -> RefreshResult:
     """Replace the whole content of the Parquet table at ``path``.
 
-    1. create the table if absent;
-    2. write ``new_content`` to a staging folder - this evaluates it fully, so
-       validation errors stop the run here with the target untouched;
-    3. overwrite the target from the staged files;
-    4. read back the row count and the first rows by ``order_by``.
+    The new content becomes a version of its own, which readers see only once it is complete.
+    A run that fails or stops leaves the table as it was.
     """
     spark = new_content.sparkSession
-    ensure_table(spark, path, schema)
-    staged_path = scratch_path(spark, "staging")
-    new_content.select([f.name for f in schema.fields]).write.parquet(staged_path)
-    staged = spark.read.schema(schema).parquet(staged_path)
-    staged.write.mode("overwrite").parquet(path)
-    storage.mark(spark, path)
-    table = spark.read.schema(schema).parquet(path)
-    count = table.count()
-    return RefreshResult(table=table, row_count=count,
+    rows = new_content.select([f.name for f in schema.fields])
+    storage.publish(spark, path, lambda folder: rows.write.parquet(folder))
+    table = read_table(spark, path, schema)
+    return RefreshResult(table=table, row_count=table.count(),
                          preview=table.orderBy(order_by).limit(preview_rows))
 
 
-def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write ``df`` as a CSV folder with a header line; nulls become empty fields.
+def export_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
+    """Write ``df`` as CSV with a header line and return the folder of the new files.
+
+    Nulls become empty fields. Each export is a new version under ``path``.
 
     By default every partition writes its own part file.  ``single_file``
     gathers the rows into one part file; use it only for results with a known
@@ -93,12 +68,11 @@ def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     their parallelism and only the final write is a single task.
     """
     spark = df.sparkSession
-    storage.claim(spark, path)
     out = df.repartition(1) if single_file else df
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
-    storage.mark(spark, path)
+    return storage.publish(spark, path, lambda folder: out.write.options(**CSV_OPTIONS).csv(folder))
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV report back with an explicit schema (digit-only text stays text)."""
-    return spark.read.schema(schema).options(**{**CSV_OPTIONS, **CSV_READ_OPTIONS}).csv(path)
+    return spark.read.schema(schema).options(**{**CSV_OPTIONS, **CSV_READ_OPTIONS}).csv(
+        storage.published(spark, path))

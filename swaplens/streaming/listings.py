@@ -13,13 +13,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..plans import catalog
+from ..sources import storage
 
 HISTORY = "missing_coins_history"
 QUARANTINE = "listing_quarantine"
 
 
+SCHEMAS = {
+    HISTORY: "snapshot_id long, fetched_at timestamp_ntz, position long, name string, symbol string, volume24h double",
+    QUARANTINE: "snapshot_id long, fetched_at timestamp_ntz, reason string",
+}
+
+
 def start_listing_stream(stream: DataFrame, supported_assets: DataFrame, out_root: str,
                          checkpoint: str, available_now: bool = True):
+    for name in SCHEMAS:  # readable before the first batch, and when nothing is valid
+        storage.make_folder(stream.sparkSession, f"{out_root}/{name}")
+
     def process(batch: DataFrame, batch_id: int) -> None:
         snaps = batch.persist()
         try:
@@ -42,10 +52,8 @@ def start_listing_stream(stream: DataFrame, supported_assets: DataFrame, out_roo
 
 
 def missing_coins_history(spark: SparkSession, out_root: str) -> DataFrame:
-    return spark.read.parquet(f"{out_root}/{HISTORY}").select(
-        "snapshot_id", "fetched_at", "position", "name", "symbol", "volume24h")
+    return spark.read.schema(SCHEMAS[HISTORY]).parquet(f"{out_root}/{HISTORY}").drop("batch_id")
 
 
 def quarantine(spark: SparkSession, out_root: str) -> DataFrame:
-    return spark.read.parquet(f"{out_root}/{QUARANTINE}").select(
-        "snapshot_id", "fetched_at", "reason")
+    return spark.read.schema(SCHEMAS[QUARANTINE]).parquet(f"{out_root}/{QUARANTINE}").drop("batch_id")

@@ -3,10 +3,9 @@
 Each micro-batch (``foreachBatch``) is merged into the curated table on
 exchange_id; the rows it inserts carry the batch id.  Then:
 
-* additive views (counts, sums) read only that batch's inserted rows,
-  aggregate them and add them to the touched day partitions of the view.
-  Every view row remembers the last batch applied to it, so a replayed
-  batch adds nothing twice.  Work per batch is proportional to the batch.
+* additive views (counts, sums) aggregate only that batch's inserted rows and
+  keep them in a folder of their own. Readers add the batches up. A replayed
+  batch replaces its own folder, so nothing is lost or added twice.
 * views that need all of a day's values (exact medians) recompute the days
   the batch touched from the curated table.
 
@@ -25,13 +24,14 @@ import datetime as dt
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.growth import growth_pct, safe_ratio, stability
-from ..operators.frames import join_on_keys, with_previous
+from ..functions.growth import safe_ratio, stability
+from ..operators.frames import join_on_keys
 from ..operators.percentile import exact_percentiles
-from ..plans.curate import merge_into_curated, read_curated
+from ..plans.curate import merge_into_curated, read_curated, read_stored
+from ..plans.kpis import finish_daily
 from ..sources import storage
 
 
@@ -40,6 +40,7 @@ class DailyView:
     """A table of per-day rows derived from the curated swaps of those days."""
     name: str
     compute: Callable[[DataFrame, DataFrame], DataFrame]  # (curated days, tickers) -> rows with date1
+    schema: str
 
 
 def _partner_volume(curated: DataFrame, tickers: DataFrame) -> DataFrame:
@@ -70,65 +71,59 @@ def _currency_volume(curated: DataFrame, tickers: DataFrame) -> DataFrame:
             .agg(F.sum("amount_in_base_currency").alias("our_24h_volume")))
 
 
-PARTNER_DAILY_METRICS = DailyView("partner_daily_metrics", _partner_metrics)
-DAILY_DURATION_STATS = DailyView("daily_duration_stats", _duration_stats)
+def _daily_reports(curated: DataFrame, tickers: DataFrame) -> DataFrame:
+    """Count, volume and duration figures per day for the service, partners, networks and currencies."""
+    def key(report: str, value: Column) -> Column:
+        return F.struct(F.lit(report).alias("report"), value.cast("long").alias("key_id"))
+
+    known = F.col("network_id").isNotNull()  # networks are never null, so null means an unknown ticker
+    keys = F.array(key("service", F.lit(None)), key("partner", F.col("partner_id")),
+                   F.when(known, key("network", F.col("network_id"))),
+                   F.when(known, key("currency", F.col("currency_id"))))
+    rows = (curated.join(tickers, "ticker_id", "left")
+            .select("date1", "amount_in_base_currency", "duration_seconds", F.explode(keys).alias("k"))
+            .where("k is not null").select("k.*", "date1", "amount_in_base_currency", "duration_seconds"))
+    grp = ["report", "date1", "key_id"]
+    sums = rows.groupBy(*grp).agg(F.count(F.lit(1)).alias("swaps"), F.sum("amount_in_base_currency").alias("volume"),
+                                  F.avg("duration_seconds").alias("mean_seconds"))
+    return join_on_keys(sums, exact_percentiles(rows, grp, {"median_seconds": "duration_seconds"}), grp, "left")
+
+
+PARTNER_DAILY_METRICS = DailyView(
+    "partner_daily_metrics", _partner_metrics,
+    "date1 date, partner_id long, avg_duration_seconds double, amount_of_exchange long, our_volume_sum double, "
+    "median_duration_seconds double, median_volume double")
+DAILY_DURATION_STATS = DailyView("daily_duration_stats", _duration_stats,
+                                 "date1 date, mean_seconds double, median_seconds double")
+DAILY_REPORTS = DailyView("daily_reports", _daily_reports,
+                          "report string, date1 date, key_id long, swaps long, volume double, "
+                          "mean_seconds double, median_seconds double")
 
 
 @dataclass(frozen=True)
 class AdditiveView:
-    """Per-day counts and sums maintained by adding each batch's new rows."""
+    """Per-day counts and sums, kept per batch and added up on reading."""
     name: str
     keys: tuple[str, ...]
     delta: Callable[[DataFrame, DataFrame], DataFrame]  # (new rows, tickers) -> date1, keys, measures
-    counts: tuple[str, ...]  # measures that are counts (never null)
-    sums: tuple[str, ...]    # measures that are sums of nullable values (null if none)
+    measures: tuple[str, ...]
+    schema: str
 
 
-PARTNER_VOLUME_SUMS = AdditiveView("partner_daily_volume", ("partner_id",),
-                                   _partner_volume, ("swaps",), ("volume",))
-CURRENCY_VOLUME_SUMS = AdditiveView("daily_currency_volume", ("currency_id",),
-                                    _currency_volume, (), ("our_24h_volume",))
+PARTNER_VOLUME_SUMS = AdditiveView("partner_daily_volume", ("partner_id",), _partner_volume, ("swaps", "volume"),
+                                   "date1 date, partner_id long, swaps long, volume double")
+CURRENCY_VOLUME_SUMS = AdditiveView("daily_currency_volume", ("currency_id",), _currency_volume, ("our_24h_volume",),
+                                    "date1 date, currency_id long, our_24h_volume double")
 
 
 def apply_batch(spark: SparkSession, curated_path: str, out_root: str, tickers: DataFrame,
                 view: AdditiveView, batch_id: int, days: Sequence[dt.date]) -> None:
-    """Add the rows batch ``batch_id`` inserted to ``view`` (idempotent).
-
-    Reads the batch's rows (day partitions it touched, filtered on the batch
-    id) and the view's rows of those days; writes back those day partitions.
-    """
+    """Store what the rows inserted by batch ``batch_id`` add to ``view``."""
     if not days:
         return
-    stored = (spark.read.parquet(curated_path)
-              .where(F.col("date1").isin(list(days)) & (F.col("load_batch") == batch_id)))
-    grp = ["date1", *view.keys]
-    measures = [*view.counts, *view.sums]
-    delta = view.delta(stored, tickers).withColumn("_in_delta", F.lit(True))
-    path = f"{out_root}/{view.name}"
-    if storage.exists(spark, path):
-        old = spark.read.parquet(path).where(F.col("date1").isin(list(days)))
-    else:
-        old = (view.delta(stored, tickers).limit(0)
-               .withColumn("last_batch", F.lit(None).cast("long")))
-    old = old.select(*grp, *[F.col(m).alias(f"_old_{m}") for m in measures], "last_batch")
-    merged = join_on_keys(old, delta, grp, "full")
-    # A row this batch already reached keeps its values: replays add nothing.
-    applied = F.coalesce(F.col("last_batch"), F.lit(-1)) >= batch_id
-    touched = F.coalesce(F.col("_in_delta"), F.lit(False)) & ~applied
-    cols = []
-    for m in view.counts:
-        total = F.coalesce(F.col(f"_old_{m}"), F.lit(0)) + F.coalesce(F.col(m), F.lit(0))
-        cols.append(F.when(touched, total).otherwise(F.col(f"_old_{m}")).alias(m))
-    for m in view.sums:
-        total = F.when(F.col(f"_old_{m}").isNull() & F.col(m).isNull(), F.lit(None)).otherwise(
-            F.coalesce(F.col(f"_old_{m}"), F.lit(0.0)) + F.coalesce(F.col(m), F.lit(0.0)))
-        cols.append(F.when(touched, total).otherwise(F.col(f"_old_{m}")).alias(m))
-    last = F.when(touched, F.lit(batch_id)).otherwise(F.col("last_batch")).cast("long")
-    out = merged.select(*grp, *cols, last.alias("last_batch"))
-    storage.claim(spark, path)
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("date1").parquet(path))
-    storage.mark(spark, path)
+    inserted = (read_stored(spark, curated_path)
+                .where(F.col("date1").isin(list(days)) & (F.col("load_batch") == batch_id)))
+    view.delta(inserted, tickers).write.mode("overwrite").parquet(f"{out_root}/{view.name}/batch={batch_id}")
 
 
 def refresh_days(spark: SparkSession, curated_path: str, out_root: str, tickers: DataFrame,
@@ -153,6 +148,9 @@ def start_swap_stream(stream: DataFrame, tickers: DataFrame, curated_path: str,
     incremental run); otherwise the query keeps running on a 1-minute trigger.
     """
     spark = stream.sparkSession
+    storage.open_table(spark, curated_path)
+    for view in views:  # readable before the first batch, and when there is none
+        storage.make_folder(spark, f"{out_root}/{view.name}")
 
     additive = [v for v in views if isinstance(v, AdditiveView)]
     recomputed = [v for v in views if isinstance(v, DailyView)]
@@ -172,7 +170,16 @@ def start_swap_stream(stream: DataFrame, tickers: DataFrame, curated_path: str,
 
 
 def read_view(spark: SparkSession, out_root: str, view: DailyView | AdditiveView) -> DataFrame:
-    return spark.read.parquet(f"{out_root}/{view.name}")
+    rows = spark.read.schema(view.schema).parquet(f"{out_root}/{view.name}")
+    if isinstance(view, DailyView):
+        return rows
+    return rows.groupBy("date1", *view.keys).agg(*[F.sum(m).alias(m) for m in view.measures])
+
+
+def daily_reports(spark: SparkSession, out_root: str) -> DataFrame:
+    """Daily swaps, volume and stability of the service and of each partner, network and currency."""
+    return read_view(spark, out_root, DAILY_REPORTS).select(
+        "report", "date1", "key_id", "swaps", "volume", stability("mean_seconds", "median_seconds").alias("stability_index"))
 
 
 def partner_daily_volume(spark: SparkSession, out_root: str) -> DataFrame:
@@ -183,15 +190,7 @@ def partner_daily_volume(spark: SparkSession, out_root: str) -> DataFrame:
 def partner_daily_metrics(spark: SparkSession, out_root: str) -> DataFrame:
     """The partner KPI report over the maintained daily rows; the previous-day
     growth is computed at read time over one row per partner and day."""
-    daily = read_view(spark, out_root, PARTNER_DAILY_METRICS)
-    daily = daily.withColumn("avg_volume_per_exchange",
-                             safe_ratio("our_volume_sum", "amount_of_exchange"))
-    daily = with_previous(daily, ["partner_id"], "date1", "our_volume_sum", "prev_volume")
-    daily = daily.withColumn("volume_growth_pct",
-                             F.round(growth_pct("our_volume_sum", "prev_volume"), 2))
-    return daily.select("date1", "partner_id", "avg_duration_seconds", "median_duration_seconds",
-                        "amount_of_exchange", "our_volume_sum", "median_volume",
-                        "avg_volume_per_exchange", "prev_volume", "volume_growth_pct")
+    return finish_daily(read_view(spark, out_root, PARTNER_DAILY_METRICS), ["partner_id"])
 
 
 def stability_index(spark: SparkSession, out_root: str) -> DataFrame:

@@ -14,6 +14,7 @@ import os
 import pytest
 
 from swaplens.plans import catalog, publish
+from swaplens.sources import storage
 from swaplens.sources.tables import LISTING_SNAPSHOTS_SCHEMA, SUPPORTED_ASSETS_SCHEMA
 
 
@@ -120,7 +121,7 @@ def test_refresh_replaces_and_survives_failures(spark, supported, tmp_dir):
 
     with pytest.raises(Exception, match="bad listing"):
         publish.refresh_table(failing(), target, publish.MISSING_COIN_SCHEMA)
-    after = sorted(tuple(r) for r in spark.read.parquet(target).collect())
+    after = sorted(tuple(r) for r in publish.read_table(spark, target, publish.MISSING_COIN_SCHEMA).collect())
     assert after == before
 
 
@@ -138,9 +139,9 @@ def test_csv_single_file_and_parts_hold_the_same_rows(spark, supported, tmp_dir)
     rows = catalog.missing_coins(snaps, supported).withColumnRenamed("position", "id")
     expected = sorted(tuple(r) for r in rows.collect())
     one, parts = os.path.join(tmp_dir, "one"), os.path.join(tmp_dir, "parts")
-    publish.export_csv(rows, one, single_file=True)
+    folder = publish.export_csv(rows, one, single_file=True)
     publish.export_csv(rows.repartition(3), parts)
-    assert len(glob.glob(os.path.join(one, "part-*.csv"))) == 1
+    assert len(glob.glob(os.path.join(folder, "part-*.csv"))) == 1
     for path in (one, parts):
         back = publish.read_csv(spark, path, publish.MISSING_COIN_SCHEMA)
         assert sorted(tuple(r) for r in back.collect()) == expected
@@ -164,12 +165,31 @@ def test_listing_and_catalogue_files(spark, supported, tmp_dir):
     assert got == sorted(["DUP", "DUP", "测试", "ZZZ", "4"])
 
 
-def test_sequence_ids_can_continue_a_series(spark):
-    from pyspark.sql import functions as F
-    df = spark.createDataFrame([(5.0, 1), (7.0, 0), (5.0, 0)], "v double, pos int")
-    got = publish.with_sequence_ids(df, [F.desc("v"), F.asc("pos")], start=1582).collect()
-    assert [(r.id, r.v, r.pos) for r in sorted(got, key=lambda r: r.id)] == [
-        (1582, 7.0, 0), (1583, 5.0, 0), (1584, 5.0, 1)]
+def test_stopped_refresh_keeps_the_table_and_can_be_repeated(spark, tmp_dir):
+    path = os.path.join(tmp_dir, "table")
+    schema = publish.MISSING_COIN_SCHEMA
+
+    def stopped(folder):  # some files are there, the version is not complete
+        spark.createDataFrame([(9, "half", "H", 0.0)], schema).write.parquet(folder)
+        raise RuntimeError("stopped")
+
+    for n in (1, 2):
+        with pytest.raises(RuntimeError, match="stopped"):
+            storage.publish(spark, path, stopped)
+        if n == 1:
+            assert storage.current(spark, path) is None
+        else:
+            assert publish.read_table(spark, path, schema).first().id == 1
+        publish.refresh_table(spark.createDataFrame([(n, "A", "A", 1.0)], schema), path, schema)
+        assert [r.id for r in publish.read_table(spark, path, schema).collect()] == [n]
+
+
+def test_listing_changes(spark, supported):
+    rows = [(7, ts(1), 200, payload([coin(1, "Bitcoin", "BTC", 1.0), coin(2, "Gone", "GONE", 1.0)])),
+            (8, ts(2), 500, None),
+            (3, ts(3), 200, payload([coin(1, "Bitcoin", "BTC", 2.0), coin(4, "New", None, 1.0)]))]
+    got = sorted(tuple(r) for r in catalog.listing_changes(snapshots(spark, rows), supported).collect())
+    assert got == [(3, 102, 7, ts(3), "left", "Gone", "GONE", False), (3, 104, 7, ts(3), "entered", "New", None, None)]
 
 
 def test_refresh_refuses_a_folder_it_did_not_create(spark, tmp_dir):

@@ -12,9 +12,11 @@ from .oracle import assert_frames_close
 def test_batch_run_writes_every_output(spark, data_root, tmp_dir):
     src = os.path.join(data_root, "sf0.001")
     summary = {r.output: r for r in jobs.analytics_batch_run(spark, src, tmp_dir).collect()}
-    assert set(summary) == {"partner_daily_metrics", "network_daily_metrics",
-                            "currency_daily_metrics", "service_daily_metrics",
-                            "stability_index", "market_share", "missing_coin"}
+    assert set(summary) == {
+        "partner_daily_metrics", "network_daily_metrics", "currency_daily_metrics", "ticker_daily_metrics",
+        "service_daily_metrics", "stability_index", "network_stability_index", "partner_stability_index",
+        "ticker_daily_growth_all", "market_share", "market_share_unmatched", "late_arrival_report",
+        "daily_null_amounts", "missing_coin"}
     pdm = jobs.partner_daily_metrics(spark, src)
     assert summary["partner_daily_metrics"].rows == pdm.count()
     written = spark.read.parquet(summary["partner_daily_metrics"].path)

@@ -127,3 +127,34 @@ def test_replayed_batch_adds_nothing_twice(spark, data_root, tmp_dir):
               SELECT CAST(created_at AS DATE) AS date1, partner_id, count(*) AS swaps,
                      sum(amount_in_base_currency) AS volume FROM d GROUP BY ALL"""
     assert_same(got, want, src)
+
+
+def test_one_stream_feeds_all_daily_reports(spark, staged, tmp_dir):
+    src, tables, deliver, parts = staged
+    root = os.path.join(tmp_dir, "stream")
+    for i in range(parts):  # restarted after every file
+        deliver(i)
+        got = jobs.stream_daily_reports(spark, tables, root)
+    reports = {"service": (rq.SERVICE_DAILY_METRICS, rq.STABILITY_INDEX, "NULL"),
+               "partner": (rq.PARTNER_DAILY_METRICS, rq.PARTNER_STABILITY_INDEX, "partner_id"),
+               "network": (rq.NETWORK_DAILY_METRICS, rq.NETWORK_STABILITY_INDEX, "network_id"),
+               "currency": (rq.CURRENCY_DAILY_METRICS, None, "currency_id")}
+    for name, (metrics, stability, key) in reports.items():
+        rows = got.where(F.col("report") == name)
+        assert_same(rows.select("date1", "key_id", "swaps", "volume"),
+                    f"SELECT date1, {key} AS key_id, amount_of_exchange AS swaps, our_volume_sum AS volume FROM ({metrics})", src)
+        if stability:
+            assert_same(rows.select("date1", "key_id", "stability_index"),
+                        f"SELECT date1, {key} AS key_id, stability_index FROM ({stability})", src)
+
+
+def test_no_swaps_give_no_rows(spark, data_root, tmp_dir):
+    tables = os.path.join(tmp_dir, "tables")
+    os.makedirs(tables)
+    for name in ("tickers", "market_volumes"):
+        _copy_table(os.path.join(data_root, "sf0.001"), tables, name)
+    swaps = pq.read_table(os.path.join(data_root, "sf0.001", "swaps.parquet"))
+    pq.write_table(swaps.slice(0, 0), os.path.join(tables, "swaps.parquet"))
+    for job in (jobs.swaps_curate, jobs.swaps_incremental_upsert, jobs.stream_partner_daily_volume,
+                jobs.stream_daily_reports, jobs.turnover_change_drivers, jobs.slow_swap_sources):
+        assert job(spark, tables).count() == 0
