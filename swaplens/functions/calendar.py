@@ -11,9 +11,10 @@ def calendar_date(ts: Column | str) -> Column:
     return F.to_date(ts)
 
 
-def weekday_name(ts: Column | str) -> Column:
-    """English three-letter day name: Sun, Mon, ..., Sat."""
-    return F.date_format(ts, "E")
+def weekday_name(day: Column | str) -> Column:
+    """English three-letter name of a ``day_of_week`` number: Sun, Mon, ..., Sat."""
+    names = F.array(*map(F.lit, ["Sun", "Mon", "Tue", "Wed", "Thu", "Fri", "Sat"]))
+    return F.get(names, F.col(day) if isinstance(day, str) else day)
 
 
 def day_of_week(ts: Column | str) -> Column:

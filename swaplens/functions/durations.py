@@ -56,8 +56,11 @@ def duration_seconds(text: Column | str, strict: bool = True) -> Column:
             .otherwise(bad.cast("double")))
 
 
+DURATION_FORMS = ["null", "day", "fraction", "plain", "other"]
+
+
 def duration_form(text: Column | str) -> Column:
-    """Classify duration text: 'null', 'day', 'fraction', 'plain' or 'other'."""
+    """Classify duration text as one of ``DURATION_FORMS``."""
     text = F.col(text) if isinstance(text, str) else text
     return (F.when(text.isNull(), "null")
             .when(text.rlike(_DAY), "day")

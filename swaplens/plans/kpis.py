@@ -119,12 +119,11 @@ def weekday_profile(facts: DataFrame, tickers: DataFrame, keys: Sequence[str] =
     """Volume, mean swap size and swap count per weekday (and ``keys``); only
     swaps with a known ticker count."""
     joined = with_tickers(facts, tickers)
-    out = (joined.groupBy(*keys, weekday_name("created_at").alias("weekday"),
-                          day_of_week("created_at").alias("day_of_week"))
+    out = (joined.groupBy(*keys, day_of_week("date1").alias("day_of_week"))
            .agg(F.sum("amount").alias("our_volume_sum"),
                 F.avg("amount").alias("avg_exchange_volume"),
                 F.count(F.lit(1)).alias("exchange_count")))
-    return out.select(*keys, "weekday", "day_of_week", "our_volume_sum",
+    return out.select(*keys, weekday_name("day_of_week").alias("weekday"), "day_of_week", "our_volume_sum",
                       "avg_exchange_volume", "exchange_count")
 
 

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.calendar import calendar_date, seconds_between
-from ..functions.durations import duration_form, duration_seconds
-from ..operators.dedup import one_row_per_swap
+from ..functions.durations import DURATION_FORMS, duration_form, duration_seconds
+from ..operators.dedup import collapse_copies, one_row_per_swap
 
 
 def swaps_duplicate_report(swaps: DataFrame) -> DataFrame:
@@ -53,21 +53,22 @@ def unknown_ticker_report(swaps: DataFrame, tickers: DataFrame) -> DataFrame:
 def daily_null_amounts(swaps: DataFrame) -> DataFrame:
     """Per day: distinct swaps and those with a null amount, a zero amount or a
     null duration."""
-    facts = one_row_per_swap(
-        swaps, ["exchange_id", "created_at", "amount_in_base_currency", "exchange_duration"])
     amount = F.col("amount_in_base_currency")
-    return (facts.groupBy(calendar_date("created_at").alias("date1"))
-            .agg(F.count(F.lit(1)).alias("swaps"),
-                 F.count(F.when(amount.isNull(), 1)).alias("null_amounts"),
-                 F.count(F.when(amount == 0, 1)).alias("zero_amounts"),
-                 F.count(F.when(F.col("exchange_duration").isNull(), 1)).alias("null_durations")))
+    # Flags instead of texts: the deduplication then hashes small fixed-width rows.
+    flags = collapse_copies(swaps.select(
+        "exchange_id", calendar_date("created_at").alias("date1"), amount.isNull().alias("no_amount"),
+        (amount == 0).alias("zero"), F.col("exchange_duration").isNull().alias("no_duration")), ["exchange_id"])
+    return flags.groupBy("date1").agg(
+        F.count(F.lit(1)).alias("swaps"), F.count_if("no_amount").alias("null_amounts"),
+        F.count_if("zero").alias("zero_amounts"), F.count_if("no_duration").alias("null_durations"))
 
 
 def duration_format_audit(swaps: DataFrame) -> DataFrame:
     """Distinct swaps per duration text form, with the largest parsed value."""
-    facts = one_row_per_swap(swaps, ["exchange_id", "exchange_duration"])
-    form = duration_form("exchange_duration")
-    parsed = F.when(form.isin("day", "fraction", "plain"),
-                    duration_seconds("exchange_duration", strict=False))
-    return (facts.groupBy(form.alias("form"))
-            .agg(F.count(F.lit(1)).alias("swaps"), F.max(parsed).alias("max_seconds")))
+    forms = F.array(*map(F.lit, DURATION_FORMS))
+    # The form's number instead of its text: the deduplication then hashes small fixed-width rows.
+    rows = collapse_copies(swaps.select(
+        "exchange_id", F.array_position(forms, duration_form("exchange_duration")).cast("int").alias("number"),
+        duration_seconds("exchange_duration", strict=False).alias("seconds")), ["exchange_id"])
+    return (rows.groupBy("number").agg(F.count(F.lit(1)).alias("swaps"), F.max("seconds").alias("max_seconds"))
+            .select(F.element_at(forms, F.col("number")).alias("form"), "swaps", "max_seconds"))
