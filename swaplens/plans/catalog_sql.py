@@ -116,7 +116,8 @@ SELECT v.snapshot_id, v.fetched_at, coalesce(a.coins, 0) AS coins,
        coalesce(a.supported_coins, 0) AS supported_coins,
        coalesce(a.missing_coins, 0) AS missing_coins,
        a.supported_volume, a.missing_volume,
-       a.supported_volume / nullif(a.supported_volume + a.missing_volume, 0) AS supported_share
+       coalesce(a.supported_volume, 0)
+           / nullif(coalesce(a.supported_volume, 0) + coalesce(a.missing_volume, 0), 0) AS supported_share
 FROM validation v LEFT JOIN agg a USING (snapshot_id)
 WHERE v.reason IS NULL
 """

@@ -101,6 +101,12 @@ def test_duplicates_coverage_and_persistence(spark, supported):
     assert per["DUP"] == (2, 70.0) and per["ZZZ"] == (2, 0.0) and per["4"] == (1, 0.0)
 
 
+def test_share_is_one_when_every_coin_is_supported(spark, supported):
+    snaps = snapshots(spark, [(1, ts(1), 200, payload(GOOD[:1])), (2, ts(2), 200, payload([]))])
+    got = {r.snapshot_id: tuple(r)[2:] for r in catalog.supported_coverage(snaps, supported).collect()}
+    assert got == {1: (1, 1, 0, 900.0, None, 1.0), 2: (0, 0, 0, None, None, None)}
+
+
 def test_refresh_replaces_and_survives_failures(spark, supported, tmp_dir):
     target = os.path.join(tmp_dir, "missing_coin")
     good = snapshots(spark, [(1, ts(1), 200, payload(GOOD))])
