@@ -1,27 +1,27 @@
-"""Main text of web pages by deducing each host's template from equivalence classes.
+"""Main text of web pages by deducing each host's template from what its pages share.
 
 Pages of a host share a template: the tokens that the site's software writes every time.
 
-1. A token is an element with its class and id, or a whole text block. Its occurrence
-   vector says how often it occurs on each page of the host. Vectors are compared by a sum
-   of page hashes, so no host's pages have to meet in one task.
-2. Tokens with the same vector form an equivalence class. The class of tokens that occur
-   exactly once on every page is the template. Its elements nest, and they enclose slots.
-3. A text block of that class is template text and no content, on hosts with enough pages
-   to tell.
-4. Elements are weighed by the text in their slots over all pages. The main slot is the
-   innermost template element that still holds most of it.
-
-Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and comments
-are left out wherever their element or class name says so, because many sites show them on
-a few pages only. Pages without their host's main slot give all other text.
+1. A token is an element, known by its class and id and those of all elements around it, or
+   a whole text block. Tokens that occur on the same pages form an equivalence class, and a
+   class on at least ``SUPPORT`` of the host's pages belongs to the template. All tokens of a
+   class have the same support, so each is judged by its own. Pages without text do not count.
+2. A text block is template text only if it stands beside different contents. Copies of one
+   page do not turn its text into a template.
+3. Template elements nest and enclose slots. The main slot of a page is its innermost template
+   element that holds most of the text of the host's pages, or the whole article around it.
+   Nothing that repeats inside the main slot is removed.
+4. Without an article, the other slots stay too, unless template text fills them.
+
+Menus, footers, sidebars, notices, adverts, forms and the like are left out where their
+element or class name says so, because many sites show them on a few pages only. A name does
+not count for an element that encloses the main slot or most of the page's text.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import Counter
 from collections.abc import Iterator
 
 import xxhash
@@ -31,8 +31,8 @@ from pyspark.sql import functions as F
 from ..operators.frames import materialize
 from .common import map_rows, texts
 
-MOST_TEXT = 0.8         # share of the host's text that the main slot holds at least
-PAGES_TO_TELL = 10      # pages of a host from which repeated text blocks count as template
+MOST_TEXT = 0.8     # share of the pages' text that the main slot holds at least
+SUPPORT = 0.1       # share of the host's pages that template tokens occur on at least
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?:"[^"]*"|'[^']*'|[^'">])*+)>""", re.S)
 _ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
@@ -42,41 +42,73 @@ _CONTAINERS = frozenset("""article aside body div dialog footer form header html
     button fieldset figure select svg""".split())
 _BLOCKS = _CONTAINERS | frozenset("""address blockquote caption center dd details dl dt figcaption h1 h2 h3 h4 h5 h6 hr
     li p pre summary tbody td tfoot th thead tr""".split())
-_NO_CONTENT = frozenset("aside button dialog footer form head header menu nav select svg".split())
+_NO_CONTENT = frozenset("aside button dialog footer head menu nav select svg".split())
+_HEADER_NAMES = frozenset(("header", "masthead"))
 _NO_CONTENT_NAMES = frozenset("""ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies disqus footer header masthead menu modal nav navbar navigation
+    complementary consent contentinfo cookie cookies disqus footer menu modal nav navbar navigation
     newsletter notice notification popup promo promoted related replies search share sharing sidebar social sponsor
     sponsored subscribe toolbar widget""".split())
 
 
-def _is_other(tag: str, names: str, inside_article: bool) -> bool:
-    """Whether an element's name, class, id or role says that it holds no main text."""
-    if tag == "header" and inside_article and not names:
-        return False  # an article's own header holds its headline
-    return tag in _NO_CONTENT or (tag not in ("html", "body", "article", "main")
-                                  and not _NO_CONTENT_NAMES.isdisjoint(re.split(r"[^a-z0-9]+", names)))
+class Element:
+    """A container of a page, or the page itself, which has no parent.
+
+    ``role`` identifies it among the host's pages. ``hidden`` elements never hold content,
+    ``named`` ones probably not, and ``out`` is the verdict of ``rule_out``.
+    """
+
+    __slots__ = ("parent", "tag", "role", "depth", "in_article", "hidden", "named", "suspect", "no_headline", "chars", "headed", "out")
+
+    def __init__(self, parent: Element | None = None, tag: str = "", names: str = ""):
+        self.parent, self.tag, self.chars, self.headed, self.out = parent, tag, 0, False, False
+        if parent is None:
+            self.role, self.depth = "", 0
+            self.in_article = self.hidden = self.named = self.suspect = self.no_headline = False
+            return
+        self.role, self.depth = _digest(f"{parent.role}/{tag} {names}"), parent.depth + 1
+        self.in_article = parent.in_article or tag in ("article", "main")
+        self.hidden = parent.hidden or tag in _NO_CONTENT
+        words = set() if tag in ("html", "body", "article", "main") else set(re.split(r"[^a-z0-9]+", names))
+        other = tag == "form" or not words.isdisjoint(_NO_CONTENT_NAMES)
+        # An article's own header holds its headline.
+        self.named = other or (not parent.in_article and (tag == "header" or not words.isdisjoint(_HEADER_NAMES)))
+        self.suspect = parent.suspect or self.named
+        self.no_headline = parent.no_headline or self.hidden or other
+
+    def line(self) -> Iterator[Element]:
+        """The element and all around it, from the inside."""
+        at: Element | None = self
+        while at is not None:
+            yield at
+            at = at.parent
 
 
-def blocks_of(page: str) -> Iterator[tuple[str, tuple[str, ...]]]:
-    """Text blocks outside of parts without content, each with the elements that enclose it.
+Block = tuple[str, Element, bool]  # text, innermost element, whether it is a headline
+
+
+def read_page(page: str) -> tuple[list[Element], list[Block]]:
+    """All elements of a page, outer ones first, and all its text blocks.
 
     White space inside a block is one blank and character references are decoded.
     """
-    open_: list[tuple[str, str, bool]] = []  # tag, name with class and id, whether it holds no content
+    elements, blocks = [Element()], []
+    open_ = elements[:]
     parts: list[str] = []
-    done, size = 0, len(page)
+    done, size, headline = 0, len(page), False
 
-    def block() -> Iterator[tuple[str, tuple[str, ...]]]:
+    def end_block() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
-            yield text, tuple(o[1] for o in open_)
+            blocks.append((text, open_[-1], headline))
+            for e in open_:
+                e.chars += len(text)
+                e.headed |= headline
 
     while done < size:
         found = _TOKEN.search(page, done)
         start = found.start() if found else size
-        hidden = bool(open_) and open_[-1][2]
-        if start > done and not hidden:
+        if start > done:
             parts.append(page[done:start])
         if not found:
             break
@@ -88,61 +120,107 @@ def blocks_of(page: str) -> Iterator[tuple[str, tuple[str, ...]]]:
         elif tag == "br":
             parts.append(" ")
         elif tag in _BLOCKS:
-            yield from block()
+            end_block()
+            headline = tag == "h1" and not closing
             if tag in _CONTAINERS and closing:
-                at = next((i for i in range(len(open_) - 1, -1, -1) if open_[i][0] == tag), None)
+                at = next((i for i in range(len(open_) - 1, 0, -1) if open_[i].tag == tag), None)
                 if at is not None:
                     del open_[at:]
             elif tag in _CONTAINERS and not found[3].endswith("/"):
                 names = " ".join(v.strip("\"'").lower() for _, v in _ATTRIBUTE.findall(found[3]))
-                inside = any(o[0] in ("article", "main") for o in open_)
-                open_.append((tag, f"{tag} {names}".strip(), hidden or _is_other(tag, names, inside)))
-    yield from block()
+                open_.append(Element(open_[-1], tag, names))
+                elements.append(open_[-1])
+    end_block()
+    return elements, blocks
+
+
+def rule_out(elements: list[Element], blocks: list[Block], around: set[Element] = frozenset()) -> None:
+    """Set ``out`` for elements without content. Those in ``around`` enclose the main slot and stay."""
+    total = sum(len(text) for text, e, _ in blocks if not e.hidden)
+    article = any(e.in_article and not e.suspect and not e.hidden for _, e, _ in blocks)
+    for e in elements[1:]:
+        most = 2 * e.chars > total and (e.in_article or e.headed or not article)
+        e.out = e.parent.out or e.hidden or (e.named and not most and e not in around)
+
+
+def main_text(page: str, slots: set[str], fixed: set[str]) -> str:
+    """The text of one page, given its host's slots with most text and its template texts."""
+    elements, blocks = read_page(page)
+    core = max((e for e in elements if e.role in slots), key=lambda e: e.depth, default=elements[0])
+    line = list(core.line())
+    article = next((e for tag in ("article", "main") for e in reversed(line) if e.tag == tag), None)
+    main = {e for e in elements if e.role == (article or core).role}
+    around = {a for e in main for a in e.line()}
+    rule_out(elements, blocks, around)
+
+    def part_of(e: Element) -> Element | None:
+        """The outermost element around a block that does not enclose the main slot."""
+        return next((a for a in reversed(list(e.line())) if a not in around), None)
+
+    whole = core.tag in ("", "html", "body")  # no element below holds most of the text
+    inside = [not main.isdisjoint(e.line()) and not whole for _, e, _ in blocks]
+    parts = [None if i else part_of(e) for i, (_, e, _) in zip(inside, blocks)]
+    repeated = ["=" + _digest(text) in fixed for text, _, _ in blocks] if fixed else [False] * len(blocks)
+    template: dict[Element, int] = {}
+    for (text, _, _), part, again in zip(blocks, parts, repeated):
+        if part and again:
+            template[part] = template.get(part, 0) + len(text)
+    headed = any(h and i and not e.out for i, (_, e, h) in zip(inside, blocks))
+    kept = []
+    for (text, e, headline), i, part, again in zip(blocks, inside, parts, repeated):
+        if headline and not i and not headed and not again and not e.no_headline:
+            kept.append(text)
+        elif not e.out and (i or not article and (2 * template.get(part, 0) < part.chars if part else whole or not again)):
+            kept.append(text)
+    return "\n".join(kept)
 
 
 def _digest(text: str) -> str:
     return xxhash.xxh3_128_hexdigest(text)
 
 
+def _short_digest(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text) >> 1
+
+
 def _host() -> Column:
     return F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
 
 
 def deduce_templates(pages: DataFrame) -> DataFrame:
-    """One row per host: ``main``, its main slot's element, and ``fixed``, the digests of template texts."""
+    """One row per host: ``slots``, its template elements with most text, and ``fixed``, the digests of template texts."""
     def tokens(batches: Iterator[tuple]) -> Iterator[dict]:
-        for hosts, page_hashes, html_ in batches:
-            out: dict[str, list] = {k: [] for k in ("host", "token", "depth", "page", "n", "chars")}
-            for host, page, source in zip(hosts.to_pylist(), page_hashes.to_pylist(), texts(html_)):
-                seen, chars, depth = Counter(), Counter(), {}
-                last: tuple[str, ...] = ()
-                for text, path in blocks_of(source):
-                    seen["=" + _digest(text)] += 1
-                    same = next((i for i, (a, b) in enumerate(zip(last, path)) if a != b), min(len(last), len(path)))
-                    seen.update(path[same:])
-                    last = path
-                    for i, element in enumerate(path):
-                        depth[element] = i
-                    chars.update(dict.fromkeys(path, len(text)))
-                for token, n in seen.items():
-                    row = (host, token, depth.get(token, -1), page, n, chars[token])
-                    for column, value in zip(out.values(), row):
-                        column.append(value)
+        for hosts, html_ in batches:
+            out: dict[str, list] = {k: [] for k in ("host", "token", "chars", "total", "beside")}
+            for host, source in zip(hosts.to_pylist(), texts(html_)):
+                elements, blocks = read_page(source)
+                if not blocks:
+                    continue
+                rule_out(elements, blocks)
+                held = dict.fromkeys((e.role for e in elements), 0)
+                for text, e, _ in blocks:
+                    if not e.out:
+                        for role in {a.role for a in e.line()}:
+                            held[role] += len(text)
+                rows = [(host, role, chars, held[""], None) for role, chars in held.items()]
+                # The longest other text tells one content from another.
+                distinct = sorted({text for text, _, _ in blocks}, key=lambda t: (-len(t), t))
+                first, second = (*map(_short_digest, distinct[:2]), 0)[:2]
+                rows += [(host, "=" + _digest(t), 0, 0, second if t == distinct[0] else first) for t in distinct]
+                for column, values in zip(out.values(), zip(*rows)):
+                    column.extend(values)
             yield out
 
-    sizes = pages.groupBy("host").agg(F.count("*").alias("pages"), F.sum("page").alias("vector"))
-    counts = map_rows(pages.select("host", "page", "html"), "host string, token string, depth int, page long, n int, chars long", tokens)
-    # A vector is the sum of page hashes times occurrences.
-    classes = counts.groupBy("host", "token").agg(F.sum(F.col("page") * F.col("n")).alias("vector"),
-                                                  F.max("depth").alias("depth"), F.sum("chars").alias("chars"))
-    template = classes.join(sizes, ["host", "vector"])
+    found = map_rows(pages.select("host", "html"), "host string, token string, chars long, total long, beside long", tokens)
+    counts = materialize(found.groupBy("host", "token").agg(
+        F.count("*").alias("pages"), F.sum("chars").alias("chars"), F.sum("total").alias("total"),
+        (F.min("beside") < F.max("beside")).alias("repeated")), "page-tokens")
+    sizes = counts.where("token = ''").select("host", F.col("pages").alias("all_pages"))
     is_text = F.col("token").startswith("=")
-    fixed = F.collect_list(F.when(is_text & (F.col("pages") >= PAGES_TO_TELL), F.col("token")))
-    slots = F.collect_list(F.when(~is_text, F.struct("depth", "chars", F.col("token").alias("element"))))
-    most = F.array_max(F.transform("slots", lambda s: s.chars))
-    enough = F.filter("slots", lambda s: s.chars >= MOST_TEXT * most)
-    return (template.groupBy("host").agg(slots.alias("slots"), fixed.alias("fixed"))
-            .select("host", F.array_max(enough).getField("element").alias("main"), "fixed"))
+    wanted = F.when(is_text, F.col("repeated")).otherwise(F.col("chars") >= MOST_TEXT * F.col("total"))
+    template = counts.where(wanted).join(sizes, "host").where(F.col("pages") >= SUPPORT * F.col("all_pages"))
+    return template.groupBy("host").agg(F.collect_list(F.when(~is_text, F.col("token"))).alias("slots"),
+                                        F.collect_list(F.when(is_text, F.col("token"))).alias("fixed"))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -151,18 +229,14 @@ def extract_text(pages: DataFrame) -> DataFrame:
     Blocks are joined by line breaks. Null or empty pages, and pages without main text,
     give an empty text. A null url counts as a host of its own.
     """
-    known = pages.select(F.col("page_id").cast("long"), "url", "html", _host().alias("host"),
-                         (F.xxhash64("page_id", "url") / 2 ** 24).cast("long").alias("page"))
+    known = pages.select(F.col("page_id").cast("long"), "url", "html", _host().alias("host"))
     templates = materialize(deduce_templates(known), "page-templates")
 
     def extract(batches: Iterator[tuple]) -> Iterator[dict]:
-        for ids, urls, sources, mains, fixed in batches:
-            out = []
-            for source, main, constant in zip(texts(sources), mains.to_pylist(), fixed.to_pylist()):
-                blocks = list(blocks_of(source))
-                inside = [b for b in blocks if main in b[1]] or blocks
-                out.append("\n".join(t for t, _ in inside if not constant or "=" + _digest(t) not in constant))
+        for ids, urls, sources, slots, fixed in batches:
+            out = [main_text(source, set(s or ()), set(f or ()))
+                   for source, s, f in zip(texts(sources), slots.to_pylist(), fixed.to_pylist())]
             yield {"page_id": ids, "url": urls, "text": out, "n_chars": list(map(len, out))}
 
-    return map_rows(known.join(templates, "host", "left").select("page_id", "url", "html", "main", "fixed"),
+    return map_rows(known.join(templates, "host", "left").select("page_id", "url", "html", "slots", "fixed"),
                     "page_id long, url string, text string, n_chars long", extract)

@@ -101,3 +101,20 @@ def test_page_text(spark):
     got = {r.page_id: r.text for r in page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string, text string")).collect()}
     assert got[3] == "Head 3\nSome bold& text 3 and more of it on\nLast <3>"
     assert got[50] == "" and got[51] == "plain & text" and len(got) == 14
+
+
+def page_texts(spark, pages: list[str]) -> list[str]:
+    """The main texts of pages of one host, in order."""
+    rows = [(i, f"http://a.example/{i}", page) for i, page in enumerate(pages)]
+    found = page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r.text for r in sorted(found, key=lambda r: r.page_id)]
+
+
+def test_names_do_not_rule_out_what_encloses_the_text(spark):
+    bodies = ['<div class="layout with-sidebar"><div class="sidebar">Links {0}</div>{1}</div>', '<form id="search">{1}</form>']
+    article = '<article><header class="entry-header"><h1>Head {0}</h1></header><p>Text {0} and more of it</article>'
+    plain = "<h1>Head {0}</h1><p>Text {0} and more of it</p>"
+    for inner in (article, plain):
+        for body in bodies:
+            pages = [f"<html><body>{body.format(i, inner.format(i))}</body></html>" for i in range(3)]
+            assert page_texts(spark, pages) == [f"Head {i}\nText {i} and more of it" for i in range(3)]
