@@ -118,3 +118,12 @@ def test_names_do_not_rule_out_what_encloses_the_text(spark):
         for body in bodies:
             pages = [f"<html><body>{body.format(i, inner.format(i))}</body></html>" for i in range(3)]
             assert page_texts(spark, pages) == [f"Head {i}\nText {i} and more of it" for i in range(3)]
+
+
+def test_repeated_text_inside_the_main_slot_stays(spark):
+    page = "<html><body><div class='x'>All rights</div><article><h1>Head</h1><p>By Ann</p><p>Text {} of the article and enough more to be most of the page</p></article></body></html>"
+    for n in (9, 12):
+        assert page_texts(spark, [page.format(1)] * n) == ["Head\nBy Ann\nText 1 of the article and enough more to be most of the page"] * n
+        assert page_texts(spark, [page.format(i) for i in range(n)]) == [f"Head\nBy Ann\nText {i} of the article and enough more to be most of the page" for i in range(n)]
+    copies = ["<html><body><h1>Head</h1><p>Text of the page</p></body></html>"] * 12
+    assert page_texts(spark, copies) == ["Head\nText of the page"] * 12
