@@ -127,3 +127,11 @@ def test_repeated_text_inside_the_main_slot_stays(spark):
         assert page_texts(spark, [page.format(i) for i in range(n)]) == [f"Head\nBy Ann\nText {i} of the article and enough more to be most of the page" for i in range(n)]
     copies = ["<html><body><h1>Head</h1><p>Text of the page</p></body></html>"] * 12
     assert page_texts(spark, copies) == ["Head\nText of the page"] * 12
+
+
+def test_headline_and_lead_beside_the_largest_slot_stay(spark):
+    inner = "<h1>Head {0}</h1><p>Lead {0}</p><div class='entry-content'><p>" + "Long text {0} " * 20 + "</p></div>"
+    for around in ("<article>{}</article>", "<div class='page'>{}</div>", "{}"):
+        pages = [f"<html><body><nav>Menu</nav>{around.format(inner.format(i))}<div class='x'>All rights</div></body></html>" for i in range(12)]
+        want = [f"Head {i}\nLead {i}\n" + " ".join([f"Long text {i}"] * 20) for i in range(12)]
+        assert page_texts(spark, pages) == want
