@@ -135,3 +135,14 @@ def test_headline_and_lead_beside_the_largest_slot_stay(spark):
         pages = [f"<html><body><nav>Menu</nav>{around.format(inner.format(i))}<div class='x'>All rights</div></body></html>" for i in range(12)]
         want = [f"Head {i}\nLead {i}\n" + " ".join([f"Long text {i}"] * 20) for i in range(12)]
         assert page_texts(spark, pages) == want
+
+
+def test_odd_pages_do_not_switch_the_template_off(spark):
+    def page(i: int, more: str = "") -> str:
+        return f"<html><body><div class='x'>Unnamed box {i}</div><article><p>{f'Text {i} of the article ' * 9}</p></article>{more}</body></html>"
+
+    pages = [page(i) for i in range(12)] + ["", None, page(14, "<article><p>Second</p></article>")]
+    want = [" ".join([f"Text {i} of the article"] * 9) for i in range(12)]
+    got = page_texts(spark, pages)
+    assert got[:12] == want and got[12:14] == ["", ""]
+    assert got[14] == " ".join(["Text 14 of the article"] * 9) + "\nSecond"
