@@ -44,8 +44,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Place the tokens of all documents in sequences of 2048."""
-    return packing.pack(packing.cut_pieces(docs, default_tokenizer()))
+    """Place the tokens of all documents in sequences of 2048; ``ids`` holds them as 32-bit integers."""
+    return packing.pack(packing.cut_pieces(docs, default_tokenizer(), with_ids=True))
 
 
 STAGES = [
