@@ -65,3 +65,12 @@ def test_personal_data_spans(spark):
 
 def test_long_runs_stay_linear():
     assert pii.find_spans("1" * 200_000 + "a" * 200_000) == []
+
+
+def test_bank_accounts_of_all_countries_and_in_a_row():
+    # Published example numbers, no real accounts.
+    accounts = ["AE070331234567890123456", "SA0380000000608010167519", "IL620108000000099999999", "UA213223130000026007233566001",
+                "RS35260005601001611379", "AD1200012030200359100100", "SM86U0322509800000000270100", "DE89 3704 0044 0532 0130 00"]
+    assert [pii.mask_spans(a) for a in accounts] == ["[IBAN]"] * len(accounts)
+    assert pii.mask_spans(" ".join(accounts)) == " ".join(["[IBAN]"] * len(accounts))
+    assert pii.mask_spans("AB12 " + accounts[-1]) == "AB12 [IBAN]"
