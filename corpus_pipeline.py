@@ -33,8 +33,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that hold passages of benchmark items."""
-    found = decontaminate.find_contamination(docs, read_corpus(spark, tables_dir, "benchmark"))
+    """Drop documents that share a full window of words with a benchmark item.
+
+    Items shorter than a window do not count: a few common words would drop most documents.
+    """
+    items = read_corpus(spark, tables_dir, "benchmark")
+    items = items.where(F.size(decontaminate.words_of(F.col("text"))) >= decontaminate.WINDOW)
+    found = decontaminate.find_contamination(docs, items)
     return docs.join(found.where("n_hit > 0").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
