@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import scratch_path
-from . import decontaminate, language, packing, page_text, pii, quality, repeated_text, similarity_join, token_files, vector_search
+from . import decontaminate, language, merkle, packing, page_text, pii, quality, repeated_text, similarity_join, token_alignment, token_files, vector_search
 from .common import held_out, read_corpus
+from .piece_encoder import decode_pieces, default_piece_model, encode_pieces
 from .tokens import default_tokenizer
 
 
@@ -69,3 +70,38 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = quality.score_quality(docs, quality.train_quality(docs, labels))
     return scored.select("doc_id", held_out("doc_id").alias("held_out"), "score",
                          (F.col("score") >= quality.KEEP_FROM).cast("int").alias("predicted"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compare how a byte-level tokenizer and a SentencePiece model cut all documents."""
+    found = token_alignment.align_documents(
+        read_corpus(spark, tables_dir, "documents"), token_alignment.default_byte_tokenizer(), default_piece_model(),
+        describe=lambda groups: F.when(groups == "", "").otherwise(F.sha2(groups, 256)))
+    return found.select("doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum",
+                        F.col("groups").alias("groups_sha256"))
+
+
+def piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode all documents with a SentencePiece model and decode the ids again."""
+    encoded = encode_pieces(read_corpus(spark, tables_dir, "documents"), default_piece_model())
+    decoded = decode_pieces(encoded, default_piece_model())
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+                          F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def verify_documents(docs: DataFrame, seen: Column) -> DataFrame:
+    """Record a manifest of ``docs``, then check each row's proof against ``seen``.
+
+    ``seen`` is the digest (``merkle.document_digest``) of the document as found at the check.
+    The recorded digests, the root that ``seen`` leads to, and whether it is the recorded one
+    are returned in lower-case hexadecimal.
+    """
+    path = scratch_path(docs.sparkSession, "manifest")
+    merkle.write_manifest(docs.withColumn("seen", seen), path, keep=("seen",))
+    proofs = (merkle.read_proofs(docs.sparkSession, path)
+              .withColumn("folded_root", merkle.fold_proof("seen", "proof"))
+              .withColumn("proof_sha256", merkle.siblings_digest("proof")))
+    digests = ["leaf", "subroot", "root", "proof_sha256", "folded_root"]
+    return proofs.select("doc_id", *[F.lower(F.hex(c)).alias(c) for c in digests],
+                         (F.col("folded_root") == F.col("root")).alias("verified"))
