@@ -19,11 +19,12 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from functools import cache, lru_cache
+from functools import cache
 from math import inf
 
 import ahocorasick
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -33,6 +34,7 @@ from .tokens import pack_ids
 
 BLANK = "▁"
 CACHED_WORDS = 400_000
+CACHED_PAIRS = 500_000
 LONGEST_CACHED = 40
 _WORD = re.compile(f"{BLANK}+[^{BLANK}]*|[^{BLANK}]+")
 _BETWEEN_BLANKS = re.compile(f"[^{BLANK}]{BLANK}")
@@ -49,6 +51,20 @@ def processor(model: str) -> SentencePieceProcessor:
     return SentencePieceProcessor(model_file=model)
 
 
+class _Pairs(dict):
+    """Whether two pieces can stand side by side, filled on demand."""
+
+    def __init__(self, encoder: PieceEncoder) -> None:
+        super().__init__()
+        self.encoder = encoder
+
+    def __missing__(self, pair: tuple[str, str]) -> bool:
+        found = self.encoder.stay_apart(*pair)
+        if len(self) < CACHED_PAIRS:
+            self[pair] = found
+        return found
+
+
 class PieceEncoder:
     """Encodes texts with a byte-pair model that has byte fallback and no pieces defined by users."""
 
@@ -63,11 +79,11 @@ class PieceEncoder:
         for piece in self.ids:
             if (steps := self._merge(piece))[-1][1] == piece:  # merging never forms the others
                 self.merges[piece] = steps
-                self.automaton.add_word(piece, piece)
+                self.automaton.add_word(piece, (len(piece), piece))
         self.automaton.make_automaton()
         self.by_word = not any(_BETWEEN_BLANKS.search(piece) for piece in self.ids)
         self.cached: dict[str, bytes] = {}
-        self.apart = lru_cache(1 << 18)(self._apart)
+        self.apart = _Pairs(self)
 
     def _merge(self, piece: str) -> list[tuple[float, str, str]]:
         """How merging builds ``piece``: before each merge its rank and the pieces at both edges."""
@@ -80,7 +96,7 @@ class PieceEncoder:
                 return steps
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
 
-    def _apart(self, left: str, right: str) -> bool:
+    def stay_apart(self, left: str, right: str) -> bool:
         """Whether merging the characters of both pieces gives these two pieces again.
 
         Both are built at once, lowest rank first. They fail to stay apart if a merge across
@@ -102,11 +118,12 @@ class PieceEncoder:
     def _word(self, word: str) -> bytes:
         """Packed ids of a stretch of normalised text that no piece reaches out of."""
         last: list[str | None] = [None] * (len(word) + 1)  # None after a character without a piece
-        for end, piece in self.automaton.iter(word):
-            if last[end + 1] is None:
-                before = last[end + 1 - len(piece)]
-                if before is None or self.apart(before, piece):
-                    last[end + 1] = piece
+        apart = self.apart
+        for at, (size, piece) in self.automaton.iter(word):
+            if last[at + 1] is None:
+                before = last[at + 1 - size]
+                if before is None or apart[before, piece]:
+                    last[at + 1] = piece
         found, end = [], len(word)
         while end:
             if piece := last[end]:
@@ -145,7 +162,9 @@ def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
     def encode(batches: Iterator[tuple]) -> Iterator[dict]:
         encoder = piece_encoder(model)
         for doc_ids, text in batches:
-            yield {"doc_id": doc_ids, "ids": [np.frombuffer(encoder.encode(t), "<i4") for t in texts(text)]}
+            ids = list(map(encoder.encode, texts(text)))
+            ends = np.cumsum([0] + [len(i) // 4 for i in ids], dtype=np.int32)
+            yield {"doc_id": doc_ids, "ids": pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(ids), "<i4"))}
 
     return map_rows(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id long, ids array<int>", encode)
 
@@ -155,6 +174,7 @@ def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
     def decode(batches: Iterator[tuple]) -> Iterator[dict]:
         library = processor(model)
         for doc_ids, ids in batches:
-            yield {"doc_id": doc_ids, "ids": ids, "text": [library.decode(i or []) for i in ids.to_pylist()]}
+            yield {"doc_id": doc_ids, "ids": ids, "text": [
+                library.decode(row.values.to_numpy().tolist() if row.is_valid else []) for row in ids]}
 
     return map_rows(encoded.select("doc_id", "ids"), "doc_id long, ids array<int>, text string", decode)
