@@ -44,3 +44,10 @@ def map_rows(df: DataFrame, schema: str,
 def texts(column: pa.Array) -> list[str]:
     """The texts of an Arrow column; null counts as empty."""
     return [x or "" for x in column.to_pylist()]
+
+
+def in_slices(batches: Iterator[tuple], rows: int = 500) -> Iterator[tuple]:
+    """Cut batches into runs of ``rows`` rows, so that less of their results is held at once."""
+    for columns in batches:
+        for start in range(0, len(columns[0]), rows):
+            yield tuple(c.slice(start, rows) for c in columns)

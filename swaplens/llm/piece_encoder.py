@@ -29,12 +29,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from .common import map_rows, texts
+from .common import in_slices, map_rows, texts
 from .tokens import pack_ids
 
 BLANK = "▁"
-CACHED_WORDS = 400_000
-CACHED_PAIRS = 500_000
+CACHED_WORDS = 300_000
+CACHED_PAIRS = 300_000
 LONGEST_CACHED = 40
 _WORD = re.compile(f"{BLANK}+[^{BLANK}]*|[^{BLANK}]+")
 _BETWEEN_BLANKS = re.compile(f"[^{BLANK}]{BLANK}")
@@ -161,7 +161,7 @@ def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
     """
     def encode(batches: Iterator[tuple]) -> Iterator[dict]:
         encoder = piece_encoder(model)
-        for doc_ids, text in batches:
+        for doc_ids, text in in_slices(batches):
             ids = list(map(encoder.encode, texts(text)))
             ends = np.cumsum([0] + [len(i) // 4 for i in ids], dtype=np.int32)
             yield {"doc_id": doc_ids, "ids": pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(ids), "<i4"))}
@@ -173,7 +173,7 @@ def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
     """Add ``text`` to ``doc_id`` and ``ids``. Bytes that form no character become U+FFFD."""
     def decode(batches: Iterator[tuple]) -> Iterator[dict]:
         library = processor(model)
-        for doc_ids, ids in batches:
+        for doc_ids, ids in in_slices(batches):
             yield {"doc_id": doc_ids, "ids": ids, "text": [
                 library.decode(row.values.to_numpy().tolist() if row.is_valid else []) for row in ids]}
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.frames import materialize
-from .common import map_rows
+from .common import in_slices, map_rows
 from .piece_encoder import processor
 from .tokens import _byte_letters, pack_ids
 
@@ -107,9 +107,9 @@ def align_texts(rows: DataFrame, byte_tokenizer: str, piece_model: str) -> DataF
     """
     def align(batches: Iterator[tuple]) -> Iterator[dict]:
         aligner = text_aligner(byte_tokenizer, piece_model)
-        for key, text, copies in batches:
+        for key, text, copies in in_slices(batches):
             found = list(map(aligner.align, text.to_pylist()))
-            yield {"key": key, "copies": copies} | dict(zip(("n_a", "n_b", "groups", "links"), zip(*found) if found else [()] * 4))
+            yield {"key": key, "copies": copies} | dict(zip(("n_a", "n_b", "groups", "links"), zip(*found)))
 
     return map_rows(rows.select("key", "text", "copies"),
                     "key binary, copies long, n_a long, n_b long, groups string, links binary", align)
