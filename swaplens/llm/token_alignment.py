@@ -14,6 +14,7 @@ import os
 import re
 from collections.abc import Callable, Iterator
 from functools import cache
+from operator import add
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -29,6 +30,8 @@ LONGEST_CACHED = 40
 # A text with more than one in a thousand of all rows is frequent; there are under 1000 of them.
 FREQUENT_SHARE = 1000
 _WORD_STARTS = re.compile(r"(?<=\S)(?= \S)")
+_MARKS = ".,;:!?"
+_AFTER_LETTER = re.compile(rf"[^\W_]([{_MARKS}])")
 _PAIR = np.dtype("<u8")  # A id in the upper half, B id in the lower
 
 
@@ -51,15 +54,28 @@ class TextAligner(dict):
         byte_of = {letter: b for b, letter in enumerate(_byte_letters())}
         tokens = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
         self.bytes_a = [bytes(byte_of[c] for c in token) for token in tokens]
-        pieces = map(self.pieces.id_to_piece, range(self.pieces.get_piece_size()))
+        pieces = list(map(self.pieces.id_to_piece, range(self.pieces.get_piece_size())))
         self.bytes_b = [bytes([int(piece[3:5], 16)]) if self.pieces.is_byte(i) else piece.replace("▁", " ").encode()
                         for i, piece in enumerate(pieces)]
         self.sizes = [np.array([len(x) for x in side]) for side in (self.bytes_a, self.bytes_b)]
         ids = range(max(map(len, self.sizes)))
         self.named = {mark: np.array([f"{i}{mark}" for i in ids], object) for mark in ",|;"}
+        self.model, self.letters = self.tokenizer.model, dict(enumerate(_byte_letters()))
+        # Marks that no piece joins to a letter before them have the same ids after every word.
+        joined = {mark for piece in pieces for mark in _AFTER_LETTER.findall(piece)}
+        self.marks = {m: (pack_ids(self.tokenizer.encode(m).ids), pack_ids(self.pieces.encode("a" + m)[1:]))
+                      for m in _MARKS if m not in joined}
+
+    def _byte_level(self, word: str) -> list[int]:
+        """A blank and Latin letters are never split before merging, so the merges alone do."""
+        if word[1:].isalpha() and max(word) <= "\xff":
+            return [t.id for t in self.model.tokenize(word.encode().decode("latin-1").translate(self.letters))]
+        return self.tokenizer.encode(word, add_special_tokens=False).ids
 
     def __missing__(self, word: str) -> tuple[bytes, bytes] | None:
-        a = self.tokenizer.encode(word, add_special_tokens=False).ids
+        if word[-1] in self.marks and word[-2].isalpha():
+            return (ids := self[word[:-1]]) and tuple(map(add, ids, self.marks[word[-1]]))
+        a = self._byte_level(word)
         b = self.pieces.encode(word[1:])  # the model adds the first blank
         spelled = word.encode()
         whole = b"".join([self.bytes_a[i] for i in a]) == spelled == b"".join([self.bytes_b[i] for i in b])
@@ -123,7 +139,7 @@ def count_pairs(aligned: DataFrame) -> DataFrame:
     The two vocabularies therefore limit the number of pairs, whatever the size of the corpus.
     """
     def count(batches: Iterator[tuple]) -> Iterator[dict]:
-        for copies, links in batches:
+        for copies, links in in_slices(batches, 2000):
             links = links.to_pylist()
             pairs, at = np.unique(np.frombuffer(b"".join(links), _PAIR), return_inverse=True)
             weights = np.repeat(copies.to_numpy(), [len(x) // _PAIR.itemsize for x in links])
@@ -147,7 +163,7 @@ def measure_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
 
     def measure(batches: Iterator[tuple]) -> Iterator[dict]:
         pairs, n, best = shared.value
-        for links, *others in batches:
+        for links, *others in in_slices(batches, 2000):
             links = links.to_pylist()
             ends = np.cumsum([0] + [len(x) // _PAIR.itemsize for x in links])
             at = np.searchsorted(pairs, np.frombuffer(b"".join(links), _PAIR))
