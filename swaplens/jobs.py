@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from .operators.dedup import swap_facts
 from .operators.frames import materialize
-from .plans import (batch, catalog, curate, drivers, kpis, market, publish, quality, rankings,
-                    significance)
+from .plans import (backlog, batch, catalog, curate, drivers, kpis, market, partner_refresh, publish,
+                    quality, rankings, significance)
 from .session import checkpoint_root, scratch_path
 from .sources.tables import (read_listing_snapshots, read_market_volumes, read_supported_assets,
                              read_swaps, read_tickers, stream_table)
@@ -232,6 +232,11 @@ def weekday_effect_test(spark: SparkSession, tables_dir: str) -> DataFrame:
     return drivers.weekday_effect_test(facts_from(spark, tables_dir), read_tickers(spark, tables_dir))
 
 
+def processing_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    facts = facts_from(spark, tables_dir, columns=["date1", "created_at", "duration_seconds"], keep=True)
+    return backlog.processing_backlog(facts)
+
+
 # Data quality ---------------------------------------------------------------
 
 def swaps_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -377,6 +382,13 @@ def swaps_incremental_upsert(spark: SparkSession, tables_dir: str, target: str |
     return curate.read_curated(spark, path)
 
 
+def partner_report_refresh(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Take up all new loads in the published partner volumes and return the log of revisions."""
+    root = root or scratch_path(spark, "partner-report")
+    partner_refresh.refresh_partner_report(read_swaps(spark, tables_dir), read_tickers(spark, tables_dir), root)
+    return partner_refresh.read_revisions(spark, root)
+
+
 def _run_swap_stream(spark: SparkSession, tables_dir: str, root: str | None,
                      views: Sequence[swap_stream.DailyView | swap_stream.AdditiveView]) -> str:
     root = root or scratch_path(spark, "swap-stream")

@@ -5,24 +5,22 @@ around ``p * (n - 1)`` of each group's sorted non-null values.
 
 Spark's built-in exact ``percentile``/``median`` keeps every distinct value of
 a group in one aggregation buffer, so one hot partner or ticker holding a third
-of the rows would land in one task.  ``exact_percentiles`` is a radix select
-expressed as ordinary aggregations, whatever the size of the groups:
-
-1. Every value gets a coarse order-preserving bucket code (sign, binary
-   exponent and the top 16 mantissa bits).  Counting rows per (group, code)
-   is a map-side-combined aggregation, so the shuffle is tiny and a hot group
-   spreads over many buckets.
-2. A running count over each group's buckets finds the buckets that hold the
-   two target ranks.  Only those buckets (two per group) are kept.  They are
-   written out, so the join that follows knows their real size and Spark
-   decides whether to broadcast them.
-3. The rows of the chosen buckets are counted by a finer code (34 mantissa
-   bits) and by exact value in one aggregation; a second running count picks
-   the fine bucket, then the exact value, of each target rank.
-
-Every window runs over bucket counts or distinct values of one fine bucket,
-never over a whole group, so memory per task is bounded by the code widths
-(at most 2**18 distinct doubles share a fine bucket).
+of the rows would land in one task.  ``grouped_statistics`` finds the values by
+counting instead, whatever the size of the groups:
+
+1. Every value gets a bucket code that keeps the order of the values.  Rows and
+   sums per group and bucket are one aggregation with map-side combining, so the
+   shuffle is small and a hot group spreads over many buckets.  The same pass gives
+   the groups' row counts and sums, so reports need no other one.
+2. A running count over each group's buckets finds the ones that hold the two
+   target ranks.  They are written out, one row per group, so the join that follows
+   knows their real size and Spark decides whether to broadcast them.
+3. The values in those buckets are counted, and a second running count picks the
+   value of each rank.
+
+A bucket spans a 65,536th of the way to twice its lowest value.  Windows run over
+a group's bucket counts or over the distinct values of one bucket, never over a
+group's rows, and Spark spills a window that outgrows its memory.
 
 For tables that already hold one row per partner, ticker or network, Spark's
 ``percentile`` is the simpler choice.
@@ -37,114 +35,101 @@ from pyspark.sql import functions as F
 
 from .frames import join_on_keys, materialize
 
-COARSE_BITS = 16
-FINE_BITS = 34
-_EXPONENT_OFFSET = 1100  # binary exponents of finite doubles lie in [-1074, 1023]
+BUCKETS_PER_DOUBLING = 1 << 16
+_OFFSET = 1 << 27  # makes the codes of all finite positive doubles positive
 _LONG_MAX = 9223372036854775807
 
 
-def order_code(v: Column, bits: int) -> Column:
-    """A long that never decreases as ``v`` grows: ``v``'s sign and binade, and
-    the binade split into ``2**bits`` equal parts.
+def order_code(v: Column) -> Column:
+    """A long that never decreases as ``v`` grows; null for null.
 
-    ``log2`` is semi-monotonic (Java's ``Math.log`` guarantees it), dividing by a
-    power of two is exact, and floor is monotone, so equal codes form contiguous
-    value ranges and code order is value order.
+    Java's logarithm never decreases as its argument grows, and neither do scaling and
+    rounding down, so each code stands for one contiguous range of values.
     """
-    u = F.abs(v)
-    e = F.greatest(F.floor(F.log2(u)), F.lit(-1022))
-    m = u / F.pow(F.lit(2.0), e)
-    q = F.floor((m - F.lit(1.0)) * F.lit(float(2 ** bits)))
-    width = 2 ** (bits + 2)
-    magnitude = (e + F.lit(_EXPONENT_OFFSET)) * F.lit(width) + q + F.lit(1)
+    size = F.floor(F.log2(F.abs(v)) * BUCKETS_PER_DOUBLING) + _OFFSET
     return (F.when(F.isnan(v), F.lit(_LONG_MAX))
             .when(v == float("inf"), F.lit(_LONG_MAX - 1))
             .when(v == float("-inf"), F.lit(-_LONG_MAX))
-            .when(v > 0, magnitude)
-            .when(v < 0, -magnitude)
-            .otherwise(F.lit(0))).cast("long")
+            .when(v > 0, size).when(v < 0, -size).when(v == 0, F.lit(0)))
 
 
-def _running(df: DataFrame, part: Sequence[str], order: str, count: str) -> DataFrame:
+def _running(df: DataFrame, part: Sequence[str], order: str, count: Column | str) -> DataFrame:
     """Add ``_end``: rows up to and including this one, in ``order`` within ``part``."""
     w = (Window.partitionBy(*part).orderBy(order)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return df.withColumn("_end", F.sum(count).over(w))
 
 
-def exact_percentiles(df: DataFrame, keys: Sequence[str],
-                      values: Mapping[str, Column | str], p: float = 0.5) -> DataFrame:
-    """Exact ``p``-th percentile of each value column per group of ``keys``.
+def _holds(rank: Column) -> Column:
+    """Whether a row of ``_n`` equal entries that ends at ``_end`` holds ``rank`` (from 0)."""
+    return (rank >= F.col("_end") - F.col("_n")) & (rank < F.col("_end"))
+
 
-    Returns ``keys`` and one double column per entry of ``values`` (null where
-    a group has no non-null value of that column).  Every group with a non-null
-    value appears; groups without any do not.  ``keys`` may be empty for one
-    overall percentile (then exactly one row).  Nulls in key columns form their
-    own group.
+def grouped_statistics(df: DataFrame, keys: Sequence[str],
+                       values: Mapping[str, Column | str], p: float = 0.5) -> DataFrame:
+    """Row count, and count, sum and exact ``p``-th percentile of each value column, per group.
 
-    ``df`` is scanned twice; pass a materialised frame when it is expensive to
-    compute.
+    Returns ``keys``, ``row_count`` and, for each name in ``values``, ``<name>_count`` and
+    ``<name>_sum`` of its non-null values and their percentile as ``<name>``.  Sums and
+    percentiles are null where a group has no such value.  ``keys`` may be empty for one
+    overall row.  Nulls in key columns form their own group.
+
+    ``df`` is scanned twice; pass a materialised frame when it is expensive to compute.
     """
     if not 0.0 <= p <= 1.0:
         raise ValueError("p must lie in [0, 1]")
-    keys = list(keys)
-    values = {name: (F.col(c) if isinstance(c, str) else c).cast("double")
-              for name, c in values.items()}
-    names = list(values)
-    metric_structs = [F.struct(F.lit(i).alias("_m"), c.alias("_v"))
-                      for i, c in enumerate(values.values())]
-    long = (df.select(*keys, F.inline(F.array(*metric_structs)))
-            .where(F.col("_v").isNotNull()))
+    keys, names = list(keys), list(values)
+    columns = [(F.col(c) if isinstance(c, str) else c).cast("double") for c in values.values()]
+    entries = df.select(*keys, F.inline(F.array(*[
+        F.struct(F.lit(i).alias("_m"), c.alias("_v")) for i, c in enumerate(columns)])))
+    entries = entries.withColumn("_c", order_code(F.col("_v")))
     g = [*keys, "_m"]
 
-    # Level 1: coarse bucket counts, their running totals, and the group size.
-    coarse = (long.withColumn("_c1", order_code(F.col("_v"), COARSE_BITS))
-              .groupBy(*g, "_c1").agg(F.count(F.lit(1)).alias("_n")))
-    coarse = _running(coarse, g, "_c1", "_n")
-    total_w = Window.partitionBy(*g) if g else Window.partitionBy()
-    coarse = coarse.withColumn("_total", F.sum("_n").over(total_w))
-    pos = F.lit(p) * (F.col("_total") - 1)
-    coarse = (coarse.withColumn("_frac", pos - F.floor(pos)).withColumn("_upper", F.ceil(pos) - pos)
-              .withColumn("_targets", F.array(
-                  F.struct(F.lit(0).alias("_t"), F.floor(pos).alias("_r")),
-                  F.struct(F.lit(1).alias("_t"), F.ceil(pos).alias("_r")))))
-    chosen1 = (coarse.select(*g, "_c1", "_n", "_end", "_frac", "_upper", F.inline("_targets"))
-               .where((F.col("_r") >= F.col("_end") - F.col("_n")) & (F.col("_r") < F.col("_end")))
-               .select(*g, "_c1", "_t", "_frac", "_upper",
-                       (F.col("_r") - (F.col("_end") - F.col("_n"))).alias("_r1")))
-    chosen1 = materialize(chosen1, "percentile-buckets")
-
-    # Level 2: rows of the chosen coarse buckets, counted by fine code and value.
-    cand = join_on_keys(long.withColumn("_c1", order_code(F.col("_v"), COARSE_BITS)),
-                        chosen1, [*g, "_c1"])
-    fine = (cand.withColumn("_c2", order_code(F.col("_v"), FINE_BITS))
-            .groupBy(*g, "_t", "_frac", "_upper", "_r1", "_c2", "_v")
-            .agg(F.count(F.lit(1)).alias("_n")))
-    fine = materialize(fine, "percentile-values")
-    fine_buckets = (fine.groupBy(*g, "_t", "_frac", "_r1", "_c2")
-                    .agg(F.sum("_n").alias("_n")))
-    fine_buckets = _running(fine_buckets, [*g, "_t"], "_c2", "_n")
-    chosen2 = (fine_buckets
-               .where((F.col("_r1") >= F.col("_end") - F.col("_n")) & (F.col("_r1") < F.col("_end")))
-               .select(*g, "_t", "_c2",
-                       (F.col("_r1") - (F.col("_end") - F.col("_n"))).alias("_r2")))
-
-    # Level 3: exact values inside each chosen fine bucket.
-    exact = join_on_keys(fine, chosen2, [*g, "_t", "_c2"])
-    exact = _running(exact, [*g, "_t"], "_v", "_n")
-    picked = (exact.where((F.col("_r2") >= F.col("_end") - F.col("_n")) & (F.col("_r2") < F.col("_end")))
-              .select(*g, "_t", "_frac", "_upper", "_v"))
-
-    per_metric = (picked.groupBy(*g).agg(
-        F.max(F.when(F.col("_t") == 0, F.col("_v"))).alias("_lo"),
-        F.max(F.when(F.col("_t") == 1, F.col("_v"))).alias("_hi"),
-        F.max("_frac").alias("_frac"), F.max("_upper").alias("_upper"))
-        # The same arithmetic as Spark's ``percentile``; equal ranks need none, which keeps infinities.
-        .select(*g, F.when(F.col("_lo") == F.col("_hi"), F.col("_lo"))
-                .otherwise(F.col("_upper") * F.col("_lo") + F.col("_frac") * F.col("_hi")).alias("_p")))
-
-    out_cols = [F.max(F.when(F.col("_m") == i, F.col("_p"))).alias(name)
-                for i, name in enumerate(names)]
+    # Buckets of each group. Nulls are a bucket of their own that holds no rank.
+    buckets = entries.groupBy(*g, "_c").agg(F.count(F.lit(1)).alias("_all"), F.sum("_v").alias("_s"))
+    buckets = buckets.withColumn("_n", F.when(F.col("_c").isNotNull(), F.col("_all")).otherwise(0))
+    buckets = _running(buckets, g, "_c", "_n").withColumn("_valid", F.sum("_n").over(Window.partitionBy(*g)))
+    at = F.lit(p) * (F.col("_valid") - 1)
+    low, high = (F.max(F.when(_holds(rank), F.struct("_c", (rank - F.col("_end") + F.col("_n")).alias("rank"))))
+                 for rank in (F.floor(at), F.ceil(at)))
+    groups = materialize(buckets.groupBy(*g).agg(
+        F.sum("_all").alias("_all"), F.sum("_s").alias("_s"), F.max("_valid").alias("_valid"),
+        low.alias("_low"), high.alias("_high")), "percentile-buckets")
+
+    # Values in the buckets of the two ranks, which are often the same bucket.
+    same = F.col("_low._c") == F.col("_high._c")
+    wanted = groups.select(*g, F.inline(F.array(
+        F.struct(F.col("_low._c").alias("_c"), F.col("_low.rank").alias("_low"), F.when(same, F.col("_high.rank")).alias("_high")),
+        F.struct(F.when(~same, F.col("_high._c")).alias("_c"), F.lit(None).cast("long").alias("_low"),
+                 F.col("_high.rank").alias("_high"))))).where("_c is not null")
+    found = (join_on_keys(entries.where("_v is not null"), wanted, [*g, "_c"])
+             .groupBy(*g, "_c", "_low", "_high", "_v").agg(F.count(F.lit(1)).alias("_n")))
+    found = _running(found, [*g, "_c"], "_v", "_n").select(
+        *g, *[F.when(_holds(F.col(c)), F.col("_v")).alias(f"{c}_value") for c in ("_low", "_high")])
+
+    def of(i: int, column: str) -> Column:
+        return F.max(F.when(F.col("_m") == i, F.col(column)))
+
+    def percentile(i: int) -> Column:
+        """The same arithmetic as Spark's ``percentile``; equal ranks need none, which keeps infinities."""
+        low, high, at = of(i, "_low_value"), of(i, "_high_value"), F.lit(p) * (of(i, "_valid") - 1)
+        return F.when(low == high, low).otherwise((F.ceil(at) - at) * low + (at - F.floor(at)) * high)
+
+    measures = [F.coalesce(of(0, "_all"), F.lit(0)).alias("row_count")]
+    for i, name in enumerate(names):
+        measures += [F.coalesce(of(i, "_valid"), F.lit(0)).alias(f"{name}_count"), of(i, "_s").alias(f"{name}_sum"),
+                     percentile(i).alias(name)]
+    rows = groups.drop("_low", "_high").unionByName(found, allowMissingColumns=True)
+    return rows.groupBy(*keys).agg(*measures)
+
+
+def exact_percentiles(df: DataFrame, keys: Sequence[str],
+                      values: Mapping[str, Column | str], p: float = 0.5) -> DataFrame:
+    """Only the percentiles of ``grouped_statistics``: ``keys`` and one column per name.
+
+    Groups without any non-null value do not appear; without ``keys`` there is always one row.
+    """
+    stats = grouped_statistics(df, keys, values, p)
     if keys:
-        return per_metric.groupBy(*keys).agg(*out_cols)
-    return per_metric.agg(*out_cols)
+        stats = stats.where(sum(F.col(f"{name}_count") for name in values) > 0)
+    return stats.select(*keys, *values)

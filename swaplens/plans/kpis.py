@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from ..functions.calendar import day_of_week, weekday_name
 from ..functions.growth import growth_pct, safe_ratio, stability
-from ..operators.frames import join_on_keys, with_previous
-from ..operators.percentile import exact_percentiles
+from ..operators.frames import with_previous
+from ..operators.percentile import grouped_statistics
 from .common import with_tickers
 
 METRIC_COLUMNS = [
@@ -31,19 +31,17 @@ def daily_metrics(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     sum, median volume, volume per swap, previous observed day's volume and the
     growth against it.
 
-    The additive measures are one partial/final aggregation; the medians come
-    from the distributed exact percentile; the previous-day lag runs over the
-    small per-day result, partitioned by key.
+    Counts, sums and medians come from one distributed pass; the previous-day lag
+    runs over the small per-day result, partitioned by key.
     """
     keys = list(keys)
-    grp = ["date1", *keys]
-    base = facts.groupBy(*grp).agg(
-        F.round(F.avg("duration_seconds"), 2).alias("avg_duration_seconds"),
-        F.count(F.lit(1)).alias("amount_of_exchange"),
-        F.sum("amount").alias("our_volume_sum"))
-    medians = exact_percentiles(facts, grp, {"median_duration_seconds": "duration_seconds",
-                                             "median_volume": "amount"})
-    return finish_daily(join_on_keys(base, medians, grp, "left"), keys)
+    stats = grouped_statistics(facts, ["date1", *keys], {"median_duration_seconds": "duration_seconds",
+                                                         "median_volume": "amount"})
+    return finish_daily(stats.select(
+        "date1", *keys,
+        F.round(safe_ratio("median_duration_seconds_sum", "median_duration_seconds_count"), 2).alias("avg_duration_seconds"),
+        F.col("row_count").alias("amount_of_exchange"), F.col("median_volume_sum").alias("our_volume_sum"),
+        "median_duration_seconds", "median_volume"), keys)
 
 
 def finish_daily(out: DataFrame, keys: list[str]) -> DataFrame:
@@ -81,10 +79,8 @@ def stability_index(facts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Per ``date1`` (and ``keys``): ``1 - (mean - median) / mean`` of the swap
     durations, rounded to 2 places; null without durations or with a zero mean."""
     grp = ["date1", *keys]
-    means = facts.groupBy(*grp).agg(F.avg("duration_seconds").alias("_mean"))
-    medians = exact_percentiles(facts, grp, {"_median": "duration_seconds"})
-    out = join_on_keys(means, medians, grp, "left")
-    return out.select(*grp, stability("_mean", "_median").alias("stability_index"))
+    out = grouped_statistics(facts, grp, {"median": "duration_seconds"})
+    return out.select(*grp, stability(safe_ratio("median_sum", "median_count"), "median").alias("stability_index"))
 
 
 def network_stability_index(facts: DataFrame, tickers: DataFrame) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.growth import growth_pct, safe_ratio
-from ..operators.frames import join_on_keys, with_previous
-from ..operators.percentile import exact_percentiles
+from ..operators.frames import with_previous
+from ..operators.percentile import grouped_statistics
 from .common import with_tickers
 
 
@@ -92,11 +92,9 @@ def mean_median_gap(facts: DataFrame, key: str) -> DataFrame:
     """Per key: swap count, volume sum, volume per swap (over all swaps, nulls
     included in the count), exact median of the non-null amounts, and
     ``diff = volume_per_exchange - median_volume``."""
-    sums = volume_by(facts, [key]).withColumnRenamed("amount_of_exchange", "exchange_count")
-    medians = exact_percentiles(facts, [key], {"median_volume": "amount"})
-    out = join_on_keys(sums, medians, [key], "left")
-    per = safe_ratio("our_volume_sum", "exchange_count")
-    return out.select(key, "exchange_count", "our_volume_sum",
+    out = grouped_statistics(facts, [key], {"median_volume": "amount"})
+    per = safe_ratio("median_volume_sum", "row_count")
+    return out.select(key, F.col("row_count").alias("exchange_count"), F.col("median_volume_sum").alias("our_volume_sum"),
                       per.alias("volume_per_exchange"), "median_volume",
                       (per - F.col("median_volume")).alias("diff"))
 

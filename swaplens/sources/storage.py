@@ -46,11 +46,15 @@ def mark(spark: SparkSession, path: str) -> None:
     fs.create(hpath, True).close()
 
 
+def children(spark: SparkSession, path: str) -> list[str]:
+    """Names in the folder at ``path``; none if it is absent."""
+    fs, hpath = _fs_path(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
 def _versions(spark: SparkSession, path: str) -> list[str]:
     """Names of all version folders, oldest first."""
-    fs, hpath = _fs_path(spark, path)
-    names = [s.getPath().getName() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
-    return sorted(n for n in names if n.startswith("v") and n[1:].isdigit())
+    return sorted(n for n in children(spark, path) if n.startswith("v") and n[1:].isdigit())
 
 
 def current(spark: SparkSession, path: str) -> str | None:

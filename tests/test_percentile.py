@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from swaplens.operators.percentile import exact_percentiles
+from swaplens.operators.percentile import exact_percentiles, grouped_statistics
 
 
 def _brute(values, p):
@@ -84,3 +84,11 @@ def test_agrees_with_spark_median(spark):
     theirs = df.groupBy("k").agg(F.median("a").alias("theirs"))
     for r in ours.join(theirs, ours.k.eqNullSafe(theirs.k)).collect():
         assert r.ours == pytest.approx(r.theirs, rel=1e-12)
+
+
+def test_counts_and_sums_come_with_the_percentiles(spark):
+    rows = [("a", 1.0, None), ("a", 2.0, None), ("a", None, None), (None, -4.0, 0.5)]
+    df = spark.createDataFrame(rows, "k string, v double, w double")
+    got = grouped_statistics(df, ["k"], {"m": "v", "q": "w"}).orderBy("k").collect()
+    assert [tuple(r) for r in got] == [(None, 1, 1, -4.0, -4.0, 1, 0.5, 0.5), ("a", 3, 2, 3.0, 1.5, 0, None, None)]
+    assert [tuple(r) for r in grouped_statistics(df.limit(0), [], {"m": "v"}).collect()] == [(0, 0, None, None)]
