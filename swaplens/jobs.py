@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from .operators.dedup import swap_facts
 from .operators.frames import materialize
-from .plans import (backlog, batch, catalog, curate, drivers, kpis, market, partner_refresh, publish,
-                    quality, rankings, significance)
+from .plans import (backlog, batch, breaks, catalog, coin_matches, curate, drivers, kpis, market, partner_refresh,
+                    publish, quality, rankings, significance)
 from .session import checkpoint_root, scratch_path
 from .sources.tables import (read_listing_snapshots, read_market_volumes, read_supported_assets,
                              read_swaps, read_tickers, stream_table)
@@ -201,6 +201,11 @@ def market_share(spark: SparkSession, tables_dir: str) -> DataFrame:
                                read_market_volumes(spark, tables_dir))
 
 
+def market_share_last_known(spark: SparkSession, tables_dir: str, max_age_days: int = 7) -> DataFrame:
+    return market.market_share_last_known(facts_from(spark, tables_dir), read_tickers(spark, tables_dir),
+                                          read_market_volumes(spark, tables_dir), max_age_days)
+
+
 def market_share_unmatched(spark: SparkSession, tables_dir: str) -> DataFrame:
     return market.market_share_unmatched(facts_from(spark, tables_dir),
                                          read_tickers(spark, tables_dir),
@@ -237,12 +242,23 @@ def processing_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return backlog.processing_backlog(facts)
 
 
+def turnover_breaks(spark: SparkSession, tables_dir: str, alpha: float = 0.01) -> DataFrame:
+    facts = facts_from(spark, tables_dir, columns=["date1", "partner_id", "ticker_id", "amount"], keep=True)
+    return breaks.turnover_breaks(facts, read_tickers(spark, tables_dir), alpha)
+
+
 # Data quality ---------------------------------------------------------------
 
 def swaps_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.swaps_duplicate_report(read_swaps(spark, tables_dir))
 
 
+def suspect_swap_amounts(spark: SparkSession, tables_dir: str, min_swaps: int = 30, max_deviation: float = 6.0
+                         ) -> DataFrame:
+    facts = facts_from(spark, tables_dir, columns=["exchange_id", "date1", "partner_id", "ticker_id", "amount"], keep=True)
+    return quality.suspect_swap_amounts(facts, min_swaps, max_deviation)
+
+
 def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.late_arrival_report(read_swaps(spark, tables_dir))
 
@@ -311,6 +327,10 @@ def listing_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.listing_changes(*_listing_inputs(spark, tables_dir))
 
 
+def missing_coin_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return coin_matches.missing_coin_matches(*_listing_inputs(spark, tables_dir))
+
+
 def missing_coin_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.loadable_missing_coins(*_listing_inputs(spark, tables_dir))
 

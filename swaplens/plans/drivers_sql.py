@@ -41,3 +41,24 @@ MARKET_TURNOVER_CORRELATION = FACTS_CTE + """, own AS (
 SELECT currency_id, count(*) AS observed_days, count(x + y) AS growth_days,
        CASE WHEN count(x + y) > 1 THEN corr(x, y) END AS correlation
 FROM days GROUP BY currency_id"""
+
+MARKET_SHARE_LAST_KNOWN = FACTS_CTE + """, figures AS (
+    SELECT date, currency_id, avg(volume24h) AS figure FROM market_volumes GROUP BY ALL HAVING avg(volume24h) IS NOT NULL
+), daily AS (
+    SELECT date1, currency_id, sum(amount) AS our_24h_volume FROM facts JOIN tickers USING (ticker_id)
+    WHERE currency_id IS NOT NULL GROUP BY ALL HAVING sum(amount) IS NOT NULL
+)
+SELECT date1, d.currency_id, our_24h_volume, figure AS volume24h, CAST(date1 - date AS INTEGER) AS figure_age_days,
+       our_24h_volume / nullif(figure, 0) * 100 AS market_share
+FROM daily d LEFT JOIN figures f ON f.currency_id = d.currency_id AND date BETWEEN date1 - 7 AND date1
+QUALIFY row_number() OVER (PARTITION BY date1, d.currency_id ORDER BY date DESC) = 1"""
+
+SUSPECT_SWAP_AMOUNTS = FACTS_CTE + """, sized AS (
+    SELECT *, ln(amount) - quantile_cont(ln(amount), 0.5) OVER t AS off, count(*) OVER t AS n,
+           quantile_cont(ln(amount), 0.5) OVER t AS centre
+    FROM facts WHERE amount > 0 WINDOW t AS (PARTITION BY ticker_id)
+), judged AS (SELECT *, quantile_cont(abs(off), 0.5) OVER (PARTITION BY ticker_id) AS spread FROM sized WHERE n >= 30
+), days AS (SELECT date1, sum(amount) AS turnover FROM facts GROUP BY date1)
+SELECT exchange_id, date1, partner_id, ticker_id, amount AS amount_in_base_currency, exp(centre) AS typical_amount,
+       off / spread AS deviation, amount / nullif(turnover, 0) AS day_share
+FROM judged JOIN days USING (date1) WHERE spread > 0 AND abs(off / spread) > 6"""

@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 from ..functions.calendar import calendar_date, seconds_between
 from ..functions.durations import DURATION_FORMS, duration_form, duration_seconds
+from ..functions.growth import safe_ratio
 from ..operators.dedup import collapse_copies, one_row_per_swap
+from ..operators.frames import join_on_keys, materialize
+from ..operators.percentile import grouped_statistics
 
 
 def swaps_duplicate_report(swaps: DataFrame) -> DataFrame:
@@ -72,3 +75,28 @@ def duration_format_audit(swaps: DataFrame) -> DataFrame:
         duration_seconds("exchange_duration", strict=False).alias("seconds")), ["exchange_id"])
     return (rows.groupBy("number").agg(F.count(F.lit(1)).alias("swaps"), F.max("seconds").alias("max_seconds"))
             .select(F.element_at(forms, F.col("number")).alias("form"), "swaps", "max_seconds"))
+
+
+def suspect_swap_amounts(facts: DataFrame, min_swaps: int = 30, max_deviation: float = 6.0) -> DataFrame:
+    """Swaps whose size is far out of line with their ticker, such as amounts in a wrong unit.
+
+    Sizes are compared by their logarithms, so a thousandth is as suspect as a thousandfold.
+    ``deviation`` is the distance from the ticker's median, in median absolute distances.
+    Tickers with fewer than ``min_swaps`` positive amounts, or whose median distance is 0, are
+    not judged. ``day_share`` is the swap's part of that day's turnover.
+
+    Both medians are exact and distributed; per ticker, one row goes back to the swaps.
+    """
+    sized = facts.where("amount > 0").withColumn("size", F.ln("amount"))
+    centres = grouped_statistics(sized, ["ticker_id"], {"centre": "size"})
+    centres = materialize(centres.where(F.col("centre_count") >= min_swaps).select("ticker_id", "centre"), "ticker-centres")
+    sized = join_on_keys(sized, centres, ["ticker_id"]).withColumn("off", F.col("size") - F.col("centre"))
+    spreads = grouped_statistics(sized, ["ticker_id"], {"spread": F.abs("off")})
+    spreads = materialize(spreads.where("spread > 0").select("ticker_id", "spread"), "ticker-spreads")
+    days = facts.groupBy("date1").agg(F.sum("amount").alias("turnover"))
+    deviation = F.col("off") / F.col("spread")
+    suspect = join_on_keys(sized, spreads, ["ticker_id"]).where(F.abs(deviation) > max_deviation)
+    return suspect.join(days, "date1").select(
+        "exchange_id", "date1", "partner_id", "ticker_id", F.col("amount").alias("amount_in_base_currency"),
+        F.exp("centre").alias("typical_amount"), deviation.alias("deviation"),
+        safe_ratio("amount", "turnover").alias("day_share"))
