@@ -50,7 +50,7 @@ def materialize(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> D
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)  # a folder without rows may have no file to tell the schema
 
 
 def with_previous(df: DataFrame, keys: Sequence[str], order: str, value: str,
