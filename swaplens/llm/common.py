@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..sources.tables import table_path
 
@@ -21,7 +22,7 @@ def held_out(doc_id: str) -> Column:
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2
 
 
-def map_rows(df: DataFrame, schema: str,
+def map_rows(df: DataFrame, schema: str | StructType,
              rows: Callable[[Iterator[tuple]], Iterator[dict[str, list]]]) -> DataFrame:
     """Run ``rows`` once per partition over its Arrow batches.
 

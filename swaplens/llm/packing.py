@@ -22,8 +22,10 @@ from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..operators.frames import materialize
 from .common import map_rows, texts
@@ -84,6 +86,27 @@ def plan_patterns(counts: dict[int, int], capacity: int) -> list[tuple[list[int]
     return plan
 
 
+def _number_lengths(items: DataFrame, length_col: str, capacity: int) -> DataFrame:
+    """Number the items of each length within their task, so that they need no shuffle for it.
+
+    Returns the task as ``shard``, ``length``, ``number`` (from 0) and the row itself as ``item``.
+    """
+    def number(batches: Iterator[tuple]) -> Iterator[dict]:
+        seen = np.zeros(capacity + 1, np.int64)
+        for item, length in batches:
+            size = length.to_numpy()
+            order = np.argsort(size, kind="stable")
+            lengths, first, n = np.unique(size[order], return_index=True, return_counts=True)
+            numbers = np.empty(len(size), np.int64)
+            numbers[order] = np.arange(len(size)) + np.repeat(seen[lengths] - first, n)
+            seen[lengths] += n
+            yield {"shard": np.full(len(size), TaskContext.get().partitionId()), "length": length, "number": numbers, "item": item}
+
+    rows = items.select(F.struct(*[F.col(f"`{c}`") for c in items.columns]).alias("item"), F.col(length_col).cast("long").alias("length"))
+    schema = StructType().add("shard", "long").add("length", "long").add("number", "long").add(rows.schema["item"])
+    return map_rows(rows, schema, number)
+
+
 def pack(items: DataFrame, capacity: int = CAPACITY, length_col: str = "length") -> DataFrame:
     """Add ``sequence_id`` and ``offset`` (long) to ``items``.
 
@@ -92,15 +115,12 @@ def pack(items: DataFrame, capacity: int = CAPACITY, length_col: str = "length")
     names are replaced.
     """
     items = items.drop("sequence_id", "offset")
-    own = items.columns
-    length = F.col(length_col).cast("long")
-    keyed = items.withColumn("_shard", F.spark_partition_id()).withColumn("_row", F.monotonically_increasing_id())
-    keyed = materialize(keyed, "packing-items")
-    in_shard = Window.partitionBy("_shard", length).orderBy("_row")
-    counts = keyed.groupBy("_shard", length.alias("_length")).agg(F.count("*").alias("_n"))
-    before = Window.partitionBy("_length").orderBy("_shard").rowsBetween(Window.unboundedPreceding, -1)
-    bases = counts.select("_shard", "_length", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"))
-    total = {r[0]: r[1] for r in counts.groupBy("_length").agg(F.sum("_n")).collect()}
+    numbered = materialize(_number_lengths(items, length_col, capacity), "packing-items")
+    counts = numbered.groupBy("shard", "length").agg(F.count("*").alias("n"))
+    before = Window.partitionBy("length").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    bases = materialize(counts.select("shard", "length", "n", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base")),
+                        "packing-counts")
+    total = {r[0]: r[1] for r in bases.groupBy("length").agg(F.sum("n")).collect()}
 
     # A slot range holds the pieces of one length, by running number, that share an offset.
     ranges, used, first = [], Counter(), 0
@@ -126,9 +146,8 @@ def pack(items: DataFrame, capacity: int = CAPACITY, length_col: str = "length")
             at[rows] = own_ranges.start + np.searchsorted(starts[own_ranges], number[rows], "right") - 1
         return pd.DataFrame({"sequence_id": firsts[at] + number - starts[at], "offset": offsets[at]})
 
-    numbered = keyed.withColumn("_length", length).withColumn("_n", F.row_number().over(in_shard) - 1)
-    placed = numbered.join(bases, ["_shard", "_length"]).withColumn("_at", place("_length", F.col("_base") + F.col("_n")))
-    return placed.select(*own, "_at.sequence_id", "_at.offset")
+    placed = numbered.join(bases.drop("n"), ["shard", "length"]).withColumn("at", place("length", F.col("base") + F.col("number")))
+    return placed.select("item.*", "at.sequence_id", "at.offset")
 
 
 def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int = 0,

@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -180,7 +181,7 @@ def _range_columns(rows: Iterator[tuple[int, int, int]]) -> dict[str, list]:
 
 
 def _fragment_rows(docs: DataFrame, repeated: Broadcast) -> DataFrame:
-    """Per task and bucket, the fragments with repeated hashes; bucket -1 has ranges already settled."""
+    """Per task and bucket, the fragments with repeated hashes; rows with ``n`` 0 have ranges already settled."""
     import zstandard
 
     def cut(batches: Iterator[tuple]) -> Iterator[dict]:
@@ -204,7 +205,7 @@ def _fragment_rows(docs: DataFrame, repeated: Broadcast) -> DataFrame:
                     head = np.array([np.array(k, np.uint64).view(np.int64), d, p, list(map(len, t))], np.int64)
                     yield {"bucket": [b], "n": [len(rows)], "data": [press(head.tobytes() + b"".join(t))]}
             if settled:
-                yield {"bucket": [-1], "n": [len(settled)], "data": [np.array(settled, np.int64).tobytes()]}
+                yield {"bucket": [settled[0][0] % _BUCKETS], "n": [0], "data": [press(np.array(settled, np.int64).tobytes())]}
 
         for ids, text in batches:
             for doc_id, t in zip(ids.to_pylist(), texts(text)):
@@ -240,25 +241,20 @@ def _removed_ranges(docs: DataFrame) -> DataFrame:
     def compare(key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
         import zstandard
 
-        heads, pieces = [], []
+        heads, pieces, settled = [np.zeros((3, 0), np.int64)], [], []
         for n, data in zip(parts["n"], parts["data"]):
             raw = zstandard.ZstdDecompressor().decompress(data)
+            if not n:
+                settled += np.frombuffer(raw, np.int64).reshape(-1, 3).tolist()
+                continue
             head = np.frombuffer(raw, np.int64, 4 * n).reshape(4, n)
             ends = 32 * n + np.cumsum(head[3])
             pieces += [raw[a:b] for a, b in zip((ends - head[3]).tolist(), ends.tolist())]
             heads.append(head[:3])
         keys, docs_, places = np.concatenate(heads, axis=1)
-        return pd.DataFrame(_range_columns(_covered(docs_, places, keys, pieces)))
+        return pd.DataFrame(_range_columns(chain(settled, _covered(docs_, places, keys, pieces))))
 
-    def settle(batches: Iterator[tuple]) -> Iterator[dict]:
-        for (data,) in batches:
-            for rows in data:
-                yield _range_columns(map(tuple, np.frombuffer(rows.as_py(), np.int64).reshape(-1, 3).tolist()))
-
-    rows = materialize(_fragment_rows(docs, repeated), "fragments", ["bucket"])
-    schema = "doc_id long, spans binary"
-    return (rows.where("bucket >= 0").groupBy("bucket").applyInPandas(compare, schema)
-            .union(map_rows(rows.where("bucket < 0").select("data"), schema, settle)))
+    return _fragment_rows(docs, repeated).groupBy("bucket").applyInPandas(compare, "doc_id long, spans binary")
 
 
 def remove_repeats(docs: DataFrame, with_text: bool = False) -> DataFrame:

@@ -44,6 +44,12 @@ def test_repeated_text(spark):
         assert got[doc_id] == bytes(b for i, b in enumerate(data) if i not in gone)
 
 
+def test_texts_without_repeats_stay_whole(spark):
+    docs = spark.createDataFrame([(1, "a" * 60), (2, "b" * 60), (3, None)], "doc_id long, text string")
+    assert sorted((r.doc_id, r.n_bytes, r.n_removed) for r in remove_repeats(docs).collect()) == [(1, 60, 0), (2, 60, 0), (3, 0, 0)]
+    assert remove_repeats(docs.limit(0)).count() == 0
+
+
 def test_maximal_repeats():
     found = {(n, tuple(sorted(at))) for n, at in maximal_repeats([b"xabcy", b"zabcy", b"abq"], 2)}
     assert found == {(4, ((0, 1), (1, 1))), (2, ((0, 1), (1, 1), (2, 0)))}

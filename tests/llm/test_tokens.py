@@ -68,3 +68,12 @@ def test_packed_pieces_are_gapless(spark):
         ends[r.sequence_id] = r.offset + r.length
     assert max(ends.values()) <= 2048 and {r.doc_id for r in rows} == set(range(len(TEXTS) * 3))
     assert pack(cut_pieces(docs.limit(0), default_tokenizer())).count() == 0
+
+
+def test_packing_keeps_columns_of_any_name(spark):
+    items = spark.createDataFrame([(i, 5 * i, f"t{i}", 1 + i % 7) for i in range(60)], "n long, shard long, `item.x` string, length int")
+    rows = pack(items.repartition(3), capacity=8).collect()
+    assert rows[0].asDict().keys() == {"n", "shard", "item.x", "length", "sequence_id", "offset"}
+    assert sorted((r.n, r.shard, r["item.x"], r.length) for r in rows) == [(i, 5 * i, f"t{i}", 1 + i % 7) for i in range(60)]
+    places = {(r.sequence_id, r.offset + k) for r in rows for k in range(r.length)}
+    assert len(places) == sum(r.length for r in rows) and max(at for _, at in places) < 8
