@@ -104,8 +104,12 @@ def read_listing_files(spark, path: str) -> DataFrame:
 
 def read_supported_files(spark, path: str) -> DataFrame:
     """The service catalogue saved as JSON files holding a top-level array of
-    ``{"symbol", "name", "network"}`` objects; one row per element."""
+    ``{"symbol", "name", "network"}`` objects; one row per element.
+
+    An element without a symbol, such as a saved error body, stops the job."""
     schema = T.StructType([T.StructField("symbol", T.StringType()),
                            T.StructField("name", T.StringType()),
                            T.StructField("network", T.StringType())])
-    return spark.read.schema(schema).option("multiLine", "true").option("mode", "FAILFAST").json(path)
+    rows = spark.read.schema(schema).option("multiLine", "true").option("mode", "FAILFAST").json(path)
+    missing = F.raise_error(F.lit("catalogue entry without a symbol")).cast("boolean")
+    return rows.where(F.when(F.col("symbol").isNull(), missing).otherwise(F.lit(True)))

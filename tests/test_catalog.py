@@ -207,3 +207,12 @@ def test_refresh_refuses_a_folder_it_did_not_create(spark, tmp_dir):
     with pytest.raises(ValueError, match="not created by swaplens"):
         publish.refresh_table(rows, foreign, publish.MISSING_COIN_SCHEMA)
     assert os.listdir(foreign) == ["keep.txt"]
+
+
+def test_a_saved_error_body_is_no_catalogue(spark, tmp_dir):
+    from swaplens.sources.listing import read_supported_files
+    path = os.path.join(tmp_dir, "error.json")
+    with open(path, "w") as f:
+        f.write('{"error": "made up for this test"}')
+    with pytest.raises(Exception, match="without a symbol"):
+        read_supported_files(spark, path).collect()
