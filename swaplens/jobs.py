@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from .operators.dedup import swap_facts
 from .operators.frames import materialize
-from .plans import (backlog, batch, breaks, catalog, coin_matches, curate, drivers, kpis, market, partner_refresh,
+from .plans import (backlog, batch, breaks, catalog, coin_matches, curate, drivers, effects, kpis, market, partner_refresh,
                     publish, quality, rankings, significance)
 from .session import checkpoint_root, scratch_path
 from .sources.tables import (read_listing_snapshots, read_market_volumes, read_supported_assets,
@@ -237,6 +237,16 @@ def weekday_effect_test(spark: SparkSession, tables_dir: str) -> DataFrame:
     return drivers.weekday_effect_test(facts_from(spark, tables_dir), read_tickers(spark, tables_dir))
 
 
+def market_shock_response(spark: SparkSession, tables_dir: str, p: float = 0.9) -> DataFrame:
+    return effects.market_shock_response(facts_from(spark, tables_dir), read_tickers(spark, tables_dir),
+                                         read_market_volumes(spark, tables_dir), p)
+
+
+def slow_processing_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    facts = facts_from(spark, tables_dir, columns=["date1", "partner_id", "duration_seconds"], keep=True)
+    return effects.slow_processing_effect(facts)
+
+
 def processing_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     facts = facts_from(spark, tables_dir, columns=["date1", "created_at", "duration_seconds"], keep=True)
     return backlog.processing_backlog(facts)
