@@ -26,6 +26,12 @@ METRIC_COLUMNS = [
 ]
 
 
+def daily_statistics(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Counts, sums and exact medians of durations and swap sizes per ``date1`` and ``keys``."""
+    return grouped_statistics(facts, ["date1", *keys], {"median_duration_seconds": "duration_seconds",
+                                                        "median_volume": "amount"})
+
+
 def daily_metrics(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per ``date1`` and ``keys``: mean and median duration, swap count, volume
     sum, median volume, volume per swap, previous observed day's volume and the
@@ -34,9 +40,12 @@ def daily_metrics(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     Counts, sums and medians come from one distributed pass; the previous-day lag
     runs over the small per-day result, partitioned by key.
     """
+    return metrics_from(daily_statistics(facts, keys), keys)
+
+
+def metrics_from(stats: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The daily metrics of ``daily_statistics`` that were already computed."""
     keys = list(keys)
-    stats = grouped_statistics(facts, ["date1", *keys], {"median_duration_seconds": "duration_seconds",
-                                                         "median_volume": "amount"})
     return finish_daily(stats.select(
         "date1", *keys,
         F.round(safe_ratio("median_duration_seconds_sum", "median_duration_seconds_count"), 2).alias("avg_duration_seconds"),
@@ -44,6 +53,32 @@ def daily_metrics(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
         "median_duration_seconds", "median_volume"), keys)
 
 
+DIMENSIONS = {"service": None, "partner": "partner_id", "ticker": "ticker_id", "network": "network_id", "currency": "currency_id"}
+
+
+def statistics_by_dimension(facts: DataFrame, tickers: DataFrame) -> DataFrame:
+    """``daily_statistics`` of the service and of each partner, ticker, network and currency together.
+
+    ``dimension`` and ``key_id`` say whose figures a row holds. All dimensions share the scans of
+    ``facts``. Swaps with a null or unknown ticker don't count for networks and currencies.
+    """
+    known = tickers.select("ticker_id", "network_id", "currency_id", F.lit(True).alias("known"))
+    keys = []
+    for dimension, column in DIMENSIONS.items():
+        key = F.struct(F.lit(dimension).alias("dimension"), (F.col(column) if column else F.lit(None)).cast("long").alias("key_id"))
+        keys.append(F.when(F.col("known"), key) if dimension in ("network", "currency") else key)
+    rows = (facts.join(known, "ticker_id", "left")
+            .select("date1", "duration_seconds", "amount", F.explode(F.array(*keys)).alias("key")).where("key is not null")
+            .select("date1", "key.*", "duration_seconds", "amount"))
+    return daily_statistics(rows, ["dimension", "key_id"])
+
+
+def of_dimension(stats: DataFrame, dimension: str) -> DataFrame:
+    """The rows of ``statistics_by_dimension`` for one dimension, keyed by its own column."""
+    own, column = stats.where(F.col("dimension") == dimension).drop("dimension"), DIMENSIONS[dimension]
+    return own.withColumnRenamed("key_id", column) if column else own.drop("key_id")
+
+
 def finish_daily(out: DataFrame, keys: list[str]) -> DataFrame:
     """Add volume per swap and growth to daily counts, sums and medians."""
     grp = ["date1", *keys]
@@ -78,9 +113,13 @@ def service_daily_metrics(facts: DataFrame) -> DataFrame:
 def stability_index(facts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Per ``date1`` (and ``keys``): ``1 - (mean - median) / mean`` of the swap
     durations, rounded to 2 places; null without durations or with a zero mean."""
-    grp = ["date1", *keys]
-    out = grouped_statistics(facts, grp, {"median": "duration_seconds"})
-    return out.select(*grp, stability(safe_ratio("median_sum", "median_count"), "median").alias("stability_index"))
+    return stability_from(grouped_statistics(facts, ["date1", *keys], {"median_duration_seconds": "duration_seconds"}), keys)
+
+
+def stability_from(stats: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The stability index of ``daily_statistics`` that were already computed."""
+    mean = safe_ratio("median_duration_seconds_sum", "median_duration_seconds_count")
+    return stats.select("date1", *keys, stability(mean, "median_duration_seconds").alias("stability_index"))
 
 
 def network_stability_index(facts: DataFrame, tickers: DataFrame) -> DataFrame:

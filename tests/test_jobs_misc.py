@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from swaplens import jobs
+from swaplens.operators.frames import materialize
+from swaplens.plans import batch, kpis
 
 from .oracle import assert_frames_close
 
@@ -17,10 +21,24 @@ def test_batch_run_writes_every_output(spark, data_root, tmp_dir):
         "service_daily_metrics", "stability_index", "network_stability_index", "partner_stability_index",
         "ticker_daily_growth_all", "market_share", "market_share_unmatched", "late_arrival_report",
         "daily_null_amounts", "missing_coin"}
-    pdm = jobs.partner_daily_metrics(spark, src)
-    assert summary["partner_daily_metrics"].rows == pdm.count()
-    written = spark.read.parquet(summary["partner_daily_metrics"].path)
-    assert_frames_close(written, pdm)
+    assert all(r.rows == spark.read.parquet(r.path).count() for r in summary.values())
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_batch_reports_equal_the_single_ones(spark, data_root, folder):
+    src = os.path.join(data_root, folder)
+    tickers, market = jobs.read_tickers(spark, src), jobs.read_market_volumes(spark, src)
+    stats = materialize(kpis.statistics_by_dimension(jobs.facts_from(spark, src, keep=True), tickers), "all-statistics")
+    for name, build in batch.daily_reports(stats, tickers, market).items():
+        assert_frames_close(build(), getattr(jobs, name)(spark, src))
+
+
+def test_batch_reads_the_facts_for_statistics_only(spark, data_root):
+    src = os.path.join(data_root, "sf0.001")
+    tickers, market = jobs.read_tickers(spark, src), jobs.read_market_volumes(spark, src)
+    stats = materialize(kpis.statistics_by_dimension(jobs.facts_from(spark, src), tickers), "only-statistics")
+    for build in batch.daily_reports(stats, tickers, market).values():
+        assert not [f for f in build().inputFiles() if "swaps.parquet" in f]
 
 
 def test_segment_significance_shape(spark, data_root):
