@@ -2,26 +2,33 @@
 
 Pages of a host share a template: the tokens that the site's software writes every time.
 
-1. A token is an element, known by its class and id and those of all elements around it, or
-   a whole text block. Tokens that occur on the same pages form an equivalence class, and a
-   class on at least ``SUPPORT`` of the host's pages belongs to the template. All tokens of a
-   class have the same support, so each is judged by its own. Pages without text do not count.
-2. A text block is template text only if it stands beside different contents. Copies of one
-   page do not turn its text into a template.
-3. Template elements nest and enclose slots. The main slot of a page is its innermost template
+1. A token is an element, known by its class and id and those of all elements around it, a
+   whole text block, or a word in an element, known by the element and how often it came before.
+   Its occurrence vector says how often it occurs on each page of the host. Pages without text
+   do not count.
+2. Tokens with equal vectors form an equivalence class. A class is valid if its words nest in an
+   element of the class: wherever the site writes that element, it writes those words. Classes
+   on at least ``SUPPORT`` of the host's pages belong to the template.
+3. Text is template text only if it stands beside different contents. Copies of one page do not
+   turn its text into a template.
+4. Template elements nest and enclose slots. The main slot of a page is its innermost template
    element that holds most of the text of the host's pages, or the whole article around it.
    Nothing that repeats inside the main slot is removed.
-4. Without an article, the other slots stay too, unless template text fills them.
+5. Without an article, the other slots stay too, unless template text fills most of the element
+   around them: "Latest story 7" is a box of the site, whatever its name.
 
 Menus, footers, sidebars, notices, adverts, forms and the like are left out where their
 element or class name says so, because many sites show them on a few pages only. A name does
-not count for an element that encloses the main slot or most of the page's text.
+not count for an element that encloses the main slot or most of the page's text. Inside an
+article, a name counts only if it can mean nothing else, such as "comments" or "ad-slot", or if
+most of the element's text is links.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import xxhash
@@ -49,27 +56,44 @@ _NO_CONTENT_NAMES = frozenset("""ad ads advert advertisement advertising banner
     newsletter notice notification popup promo promoted related replies search share sharing sidebar social sponsor
     sponsored subscribe toolbar widget""".split())
 
+# Names that leave no doubt when nothing but these and the next line's words make up a class name.
+_SURE_NAMES = frozenset("""ad ads advert advertisement advertising comment comments complementary consent contentinfo cookie
+    cookies disqus navigation newsletter promo promoted replies sponsor sponsored subscribe""".split())
+_PLAIN_WORDS = frozenset("area banner bar block box container form list notice section signup slot thread unit wrapper".split())
+
+
+def _is_sure(name: str) -> bool:
+    """Whether a class name such as ``comment-list`` can only mean something beside the article."""
+    words = set(re.split(r"[^a-z0-9]+", name)) - {""}
+    return not words.isdisjoint(_SURE_NAMES) and words <= _SURE_NAMES | _PLAIN_WORDS
+
 
 class Element:
     """A container of a page, or the page itself, which has no parent.
 
     ``role`` identifies it among the host's pages. ``hidden`` elements never hold content,
-    ``named`` ones probably not, and ``out`` is the verdict of ``rule_out``.
+    ``named`` ones probably not, ``hinted`` ones not if they are mostly links, and ``out`` is the
+    verdict of ``rule_out``. ``chars`` counts all text inside, ``own`` that in no inner element and
+    ``linked`` that of links.
     """
 
-    __slots__ = ("parent", "tag", "role", "depth", "in_article", "hidden", "named", "suspect", "no_headline", "chars", "headed", "out")
+    __slots__ = ("parent", "tag", "role", "depth", "in_article", "in_text", "hidden", "named", "hinted", "suspect", "no_headline",
+                 "chars", "own", "linked", "headed", "out")
 
     def __init__(self, parent: Element | None = None, tag: str = "", names: str = ""):
-        self.parent, self.tag, self.chars, self.headed, self.out = parent, tag, 0, False, False
+        self.parent, self.tag, self.headed, self.out = parent, tag, False, False
+        self.chars = self.own = self.linked = 0
         if parent is None:
             self.role, self.depth = "", 0
-            self.in_article = self.hidden = self.named = self.suspect = self.no_headline = False
+            self.in_article = self.in_text = self.hidden = self.named = self.hinted = self.suspect = self.no_headline = False
             return
         self.role, self.depth = _digest(f"{parent.role}/{tag} {names}"), parent.depth + 1
         self.in_article = parent.in_article or tag in ("article", "main")
+        self.in_text = parent.in_text or tag == "article"
         self.hidden = parent.hidden or tag in _NO_CONTENT
         words = set() if tag in ("html", "body", "article", "main") else set(re.split(r"[^a-z0-9]+", names))
-        other = tag == "form" or not words.isdisjoint(_NO_CONTENT_NAMES)
+        self.hinted = not words.isdisjoint(_NO_CONTENT_NAMES)
+        other = tag == "form" or (self.hinted and (not parent.in_text or any(map(_is_sure, names.split()))))
         # An article's own header holds its headline.
         self.named = other or (not parent.in_article and (tag == "header" or not words.isdisjoint(_HEADER_NAMES)))
         self.suspect = parent.suspect or self.named
@@ -94,22 +118,27 @@ def read_page(page: str) -> tuple[list[Element], list[Block]]:
     elements, blocks = [Element()], []
     open_ = elements[:]
     parts: list[str] = []
-    done, size, headline = 0, len(page), False
+    done, size, headline, link, linked = 0, len(page), False, False, 0
 
     def end_block() -> None:
+        nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
             blocks.append((text, open_[-1], headline))
+            open_[-1].own += len(text)
             for e in open_:
                 e.chars += len(text)
+                e.linked += min(linked, len(text))
                 e.headed |= headline
+        linked = 0
 
     while done < size:
         found = _TOKEN.search(page, done)
         start = found.start() if found else size
         if start > done:
             parts.append(page[done:start])
+            linked += link * (start - done)
         if not found:
             break
         done = found.end()
@@ -119,6 +148,8 @@ def read_page(page: str) -> tuple[list[Element], list[Block]]:
             done = end.end() if end else size
         elif tag == "br":
             parts.append(" ")
+        elif tag == "a":
+            link = not closing
         elif tag in _BLOCKS:
             end_block()
             headline = tag == "h1" and not closing
@@ -140,7 +171,21 @@ def rule_out(elements: list[Element], blocks: list[Block], around: set[Element]
     article = any(e.in_article and not e.suspect and not e.hidden for _, e, _ in blocks)
     for e in elements[1:]:
         most = 2 * e.chars > total and (e.in_article or e.headed or not article)
-        e.out = e.parent.out or e.hidden or (e.named and not most and e not in around)
+        named = e.named or (e.hinted and 2 * e.linked > e.chars)
+        e.out = e.parent.out or e.hidden or (named and not most and e not in around)
+
+
+def word_tokens(blocks: list[Block]) -> Iterator[tuple[int, Element, str, str]]:
+    """Block number, element, word and token of the words that may belong to the template.
+
+    An element with half of the page's text of its own is no part of the template.
+    """
+    total, seen = sum(len(text) for text, _, _ in blocks), Counter()
+    for i, (text, e, _) in enumerate(blocks):
+        if 2 * e.own < total:
+            for word in text.split():
+                seen[e, word] += 1
+                yield i, e, word, "+" + _digest(f"{e.role} {seen[e, word]} {word}")
 
 
 def main_text(page: str, slots: set[str], fixed: set[str]) -> str:
@@ -161,16 +206,17 @@ def main_text(page: str, slots: set[str], fixed: set[str]) -> str:
     inside = [not main.isdisjoint(e.line()) and not whole for _, e, _ in blocks]
     parts = [None if i else part_of(e) for i, (_, e, _) in zip(inside, blocks)]
     repeated = ["=" + _digest(text) in fixed for text, _, _ in blocks] if fixed else [False] * len(blocks)
-    template: dict[Element, int] = {}
-    for (text, _, _), part, again in zip(blocks, parts, repeated):
-        if part and again:
-            template[part] = template.get(part, 0) + len(text)
+    template: Counter[Element] = Counter()
+    if fixed and not article:
+        for i, _, word, token in word_tokens(blocks):
+            if parts[i] and (token in fixed or repeated[i]):
+                template[parts[i]] += len(word) + 1
     headed = any(h and i and not e.out for i, (_, e, h) in zip(inside, blocks))
     kept = []
     for (text, e, headline), i, part, again in zip(blocks, inside, parts, repeated):
         if headline and not i and not headed and not again and not e.no_headline:
             kept.append(text)
-        elif not e.out and (i or not article and (2 * template.get(part, 0) < part.chars if part else whole or not again)):
+        elif not e.out and (i or not article and (2 * template[part] < part.chars if part else whole or not again)):
             kept.append(text)
     return "\n".join(kept)
 
@@ -190,9 +236,9 @@ def _host() -> Column:
 def deduce_templates(pages: DataFrame) -> DataFrame:
     """One row per host: ``slots``, its template elements with most text, and ``fixed``, the digests of template texts."""
     def tokens(batches: Iterator[tuple]) -> Iterator[dict]:
-        for hosts, html_ in batches:
-            out: dict[str, list] = {k: [] for k in ("host", "token", "chars", "total", "beside")}
-            for host, source in zip(hosts.to_pylist(), texts(html_)):
+        for hosts, html_, pages_ in batches:
+            out: dict[str, list] = {k: [] for k in ("host", "page", "token", "role", "n", "chars", "total", "beside")}
+            for host, source, page in zip(hosts.to_pylist(), texts(html_), pages_.to_pylist()):
                 elements, blocks = read_page(source)
                 if not blocks:
                     continue
@@ -202,25 +248,36 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
                     if not e.out:
                         for role in {a.role for a in e.line()}:
                             held[role] += len(text)
-                rows = [(host, role, chars, held[""], None) for role, chars in held.items()]
+                times = Counter(e.role for e in elements)
+                rows = [(host, page, role, role, times[role], chars, held[""], None) for role, chars in held.items()]
                 # The longest other text tells one content from another.
-                distinct = sorted({text for text, _, _ in blocks}, key=lambda t: (-len(t), t))
+                longest = sorted({(text, e.role) for text, e, _ in blocks}, key=lambda t: (-len(t[0]), t))
+                distinct = list(dict.fromkeys(text for text, _ in longest))
                 first, second = (*map(_short_digest, distinct[:2]), 0)[:2]
-                rows += [(host, "=" + _digest(t), 0, 0, second if t == distinct[0] else first) for t in distinct]
+                rows += [(host, page, "=" + _digest(t), None, 1, 0, 0, second if t == distinct[0] else first) for t in distinct]
+                words = Counter((token, e.role) for _, e, _, token in word_tokens(blocks))
+                beside = {role: next((_short_digest(t) for t, r in longest if r != role), 0) for role in {r for _, r in words}}
+                # A word that some of the page's elements of this kind lack has another vector than they.
+                rows += [(host, page, token, role, n, 0, 0, beside[role]) for (token, role), n in words.items() if n == times[role]]
                 for column, values in zip(out.values(), zip(*rows)):
                     column.extend(values)
             yield out
 
-    found = map_rows(pages.select("host", "html"), "host string, token string, chars long, total long, beside long", tokens)
-    counts = materialize(found.groupBy("host", "token").agg(
-        F.count("*").alias("pages"), F.sum("chars").alias("chars"), F.sum("total").alias("total"),
-        (F.min("beside") < F.max("beside")).alias("repeated")), "page-tokens")
+    numbered = pages.select("host", "html", F.monotonically_increasing_id().alias("page"))
+    found = map_rows(numbered, "host string, page long, token string, role string, n int, chars long, total long, beside long", tokens)
+    counts = materialize(found.groupBy("host", "token", "role").agg(
+        F.count("*").alias("pages"), F.bit_xor(F.xxhash64("page", "n")).alias("vector"), F.sum("chars").alias("chars"),
+        F.sum("total").alias("total"), (F.min("beside") < F.max("beside")).alias("repeated")), "page-tokens")
     sizes = counts.where("token = ''").select("host", F.col("pages").alias("all_pages"))
-    is_text = F.col("token").startswith("=")
-    wanted = F.when(is_text, F.col("repeated")).otherwise(F.col("chars") >= MOST_TEXT * F.col("total"))
-    template = counts.where(wanted).join(sizes, "host").where(F.col("pages") >= SUPPORT * F.col("all_pages"))
-    return template.groupBy("host").agg(F.collect_list(F.when(~is_text, F.col("token"))).alias("slots"),
-                                        F.collect_list(F.when(is_text, F.col("token"))).alias("fixed"))
+    # Words in the class of the element that they stand in.
+    classes = counts.where("token = role").select("host", "role", "vector")
+    words = counts.where(F.col("token").startswith("+") & F.col("repeated")).join(classes, ["host", "role", "vector"])
+    blocks_ = counts.where(F.col("token").startswith("=") & F.col("repeated"))
+    slots = counts.where((F.col("token") == F.col("role")) & (F.col("chars") >= MOST_TEXT * F.col("total")))
+    template = slots.unionByName(blocks_).unionByName(words).join(sizes, "host").where(F.col("pages") >= SUPPORT * F.col("all_pages"))
+    is_slot = F.col("token") == F.col("role")
+    return template.groupBy("host").agg(F.collect_list(F.when(is_slot, F.col("token"))).alias("slots"),
+                                        F.collect_list(F.when(is_slot, None).otherwise(F.col("token"))).alias("fixed"))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

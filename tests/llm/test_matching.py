@@ -152,3 +152,33 @@ def test_odd_pages_do_not_switch_the_template_off(spark):
     got = page_texts(spark, pages)
     assert got[:12] == want and got[12:14] == ["", ""]
     assert got[14] == " ".join(["Text 14 of the article"] * 9) + "\nSecond"
+
+
+def test_names_inside_an_article_remove_no_text(spark):
+    parts = ['<div class="share-price widget">ACME closed at {0}</div>', '<table class="social-stats"><tr><td>Posts {0}</td></tr></table>',
+             '<div class="cookie-recipe">Bake for {0} minutes</div>']
+    left_out = '<div class="share"><a href="/x">Send {0}</a></div><div class="comment-list">I agree {0}</div><div class="ad-slot">Buy {0}</div>'
+    for n in (1, 12):
+        pages = [f"<html><body><article><h1>Head {i}</h1><p>Text {i} and more</p>{''.join(parts).format(i)}{left_out.format(i)}</article></body></html>"
+                 for i in range(n)]
+        assert page_texts(spark, pages) == [f"Head {i}\nText {i} and more\nACME closed at {i}\nPosts {i}\nBake for {i} minutes" for i in range(n)]
+
+
+def test_boxes_without_a_telling_name_are_found_by_their_words(spark):
+    def page(i: int, text: str) -> str:
+        return f"<html><body><div class='k1'><h1>Head {i}</h1><p>{text}</p></div><div class='k7'>Latest story {i}</div></body></html>"
+
+    rng = random.Random(8)
+    bodies = [" ".join("".join(rng.choices("abcdef", k=5)) for _ in range(60)) for _ in range(12)]
+    assert page_texts(spark, [page(i, t) for i, t in enumerate(bodies)]) == [f"Head {i}\n{t}" for i, t in enumerate(bodies)]
+    # One page alone can't tell the site's words from its own.
+    assert page_texts(spark, [page(0, bodies[0])]) == [f"Head 0\n{bodies[0]}\nLatest story 0"]
+
+
+def test_words_belong_to_the_template_only_with_their_element(spark):
+    pages = [f"<html><body><div class='k1'><p>{f'Text {i} of the page ' * 9}</p></div><div class='k7'>{'Storm' if i % 2 else 'Sun'} in {i}</div></body></html>"
+             for i in range(12)]
+    known = spark.createDataFrame([("h", p) for p in pages], "host string, html string")
+    fixed = set(page_text.deduce_templates(known).first()["fixed"])
+    elements, blocks = page_text.read_page(pages[1])
+    assert [word for _, _, word, token in page_text.word_tokens(blocks) if token in fixed] == ["in"]
