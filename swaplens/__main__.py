@@ -1,6 +1,6 @@
 """Command line: run one job and write its result.
 
-    python -m swaplens <job> <tables_dir> <output_path> [--format parquet|csv]
+    python -m swaplens <job> <tables_dir> <output_path> [--format parquet|csv] [--clean-swaps <folder>]
     python -m swaplens --list
 
 The session takes its settings from ``spark-submit``/``spark-defaults``;
@@ -14,7 +14,7 @@ import inspect
 import sys
 
 from . import jobs
-from .session import build_session
+from .session import CLEAN_SWAPS, build_session
 
 NOT_JOBS = {"facts_from", "default_table_path", "missing_coin_rows"}
 
@@ -31,6 +31,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("tables_dir", nargs="?")
     parser.add_argument("output", nargs="?")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
+    parser.add_argument("--clean-swaps", help="clean swap table that reports read and swaps_incremental_upsert fills")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     registry = available_jobs()
@@ -41,6 +42,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in registry or not (args.tables_dir and args.output):
         parser.error("give a job from --list, a tables folder and an output path")
     spark = build_session(f"swaplens-{args.job}")
+    if args.clean_swaps:
+        spark.conf.set(CLEAN_SWAPS, args.clean_swaps)
     result = registry[args.job](spark, args.tables_dir)
     writer = result.write.mode("errorifexists")
     if args.format == "csv":

@@ -2,7 +2,9 @@
 
 Each job reads the raw tables under ``tables_dir`` (``<name>.parquet``), builds
 one row per swap, runs one analysis and returns its result as a lazy
-DataFrame.  Reports that scan the swap facts more than once (the exact
+DataFrame.  If the session's ``spark.swaplens.cleanSwaps`` names a clean swap
+table (``swaps_incremental_upsert``), reports read that and deduplicate nothing.
+Otherwise, reports that scan the swap facts more than once (the exact
 medians and percentiles) first materialise the deduplicated, column-pruned
 facts under the session's checkpoint folder, so the one full shuffle (on
 ``exchange_id``) runs once and later passes read compact Parquet.
@@ -18,11 +20,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators.dedup import swap_facts
+from .operators.dedup import facts_from_curated, swap_facts
 from .operators.frames import materialize
 from .plans import (backlog, batch, breaks, catalog, coin_matches, curate, drivers, effects, kpis, market, partner_refresh,
                     publish, quality, rankings, significance)
-from .session import checkpoint_root, scratch_path
+from .session import CLEAN_SWAPS, checkpoint_root, scratch_path
 from .sources.tables import (read_listing_snapshots, read_market_volumes, read_supported_assets,
                              read_swaps, read_tickers, stream_table)
 from .streaming import listings as listing_stream
@@ -35,12 +37,18 @@ FACT_COLUMNS = ["date1", "created_at", "partner_id", "ticker_id", "amount", "dur
 
 def facts_from(spark: SparkSession, tables_dir: str, ticker_ids: Sequence[int] | None = None,
                columns: Sequence[str] = FACT_COLUMNS, keep: bool = False) -> DataFrame:
-    """One row per swap with derived columns; ``keep`` materialises the result."""
-    swaps = read_swaps(spark, tables_dir)
+    """One row per swap with derived columns; ``keep`` materialises the result.
+
+    A clean swap table is stored already, so ``keep`` makes no further copy of it.
+    """
+    clean = spark.conf.get(CLEAN_SWAPS, None)
+    swaps = curate.read_curated(spark, clean) if clean else read_swaps(spark, tables_dir)
     if ticker_ids is not None:
         # Copies share every column, so filtering before the dedup is exact
         # and lets the Parquet scan skip row groups.
         swaps = swaps.where(F.col("ticker_id").isin(list(ticker_ids)))
+    if clean:
+        return facts_from_curated(swaps).select(*columns)
     facts = swap_facts(swaps).select(*columns)
     return materialize(facts, "swap-facts") if keep else facts
 
@@ -405,8 +413,11 @@ def swaps_curate(spark: SparkSession, tables_dir: str, target: str | None = None
 
 def swaps_incremental_upsert(spark: SparkSession, tables_dir: str, target: str | None = None,
                              batch_span: dt.timedelta = dt.timedelta(days=30)) -> DataFrame:
-    """Merge the raw swaps into the curated table batch by batch in load order."""
-    path = target or scratch_path(spark, "swaps-curated-incremental")
+    """Merge the raw swaps into the curated table batch by batch in load order.
+
+    The table is ``target``, the session's clean swap table, or else a new one.
+    """
+    path = target or spark.conf.get(CLEAN_SWAPS, None) or scratch_path(spark, "swaps-curated-incremental")
     curate.incremental_load(read_swaps(spark, tables_dir), read_tickers(spark, tables_dir), path,
                             batch_span)
     return curate.read_curated(spark, path)
@@ -485,7 +496,8 @@ def analytics_batch_run(spark: SparkSession, tables_dir: str, out_root: str | No
                         ) -> DataFrame:
     """Run every daily report and the missing-coin refresh; one summary row per output."""
     out = out_root or scratch_path(spark, "analytics-run")
-    return batch.run_all(spark, read_swaps(spark, tables_dir), read_tickers(spark, tables_dir),
+    facts = facts_from(spark, tables_dir, columns=batch.FACT_COLUMNS, keep=True)
+    return batch.run_all(spark, read_swaps(spark, tables_dir), facts, read_tickers(spark, tables_dir),
                          read_market_volumes(spark, tables_dir),
                          read_listing_snapshots(spark, tables_dir),
                          read_supported_assets(spark, tables_dir), out)

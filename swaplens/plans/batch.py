@@ -1,7 +1,6 @@
 """One scheduled job that runs every daily report and the missing-coin refresh.
 
-The raw swaps are deduplicated once into materialised facts.  One pass over
-those gives the daily counts, sums and medians of the service and of each
+One pass over the facts (one row per swap) gives the daily counts, sums and medians of the service and of each
 partner, ticker, network and currency; every daily report is then made from that
 small table and doesn't read the facts again.  Each result becomes a new version of
 the table ``out_root/<report>``; the job returns one summary row per output with
@@ -17,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..operators.dedup import swap_facts
 from ..operators.frames import materialize
 from ..sources import storage
 from . import catalog, kpis, market, quality, rankings
@@ -57,11 +55,10 @@ def daily_reports(stats: DataFrame, tickers: DataFrame, market_volumes: DataFram
     }
 
 
-def run_all(spark: SparkSession, swaps: DataFrame, tickers: DataFrame,
+def run_all(spark: SparkSession, swaps: DataFrame, facts: DataFrame, tickers: DataFrame,
             market_volumes: DataFrame, snapshots: DataFrame, supported_assets: DataFrame,
             out_root: str) -> DataFrame:
     coins = materialize(catalog.loadable_missing_coins(snapshots, supported_assets), "batch-coins")
-    facts = materialize(swap_facts(swaps).select(*FACT_COLUMNS), "batch-facts")
     stats = materialize(kpis.statistics_by_dimension(facts, tickers), "batch-statistics")
     reports = daily_reports(stats, tickers, market_volumes) | {
         "late_arrival_report": lambda: quality.late_arrival_report(swaps),

@@ -11,6 +11,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Session setting: folder of a clean swap table for reports to read instead of the raw records.
+CLEAN_SWAPS = "spark.swaplens.cleanSwaps"
+
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -84,13 +84,12 @@ def read_listing_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, root: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int = 1_000) -> DataFrame:
     """Read a table as a file stream, whether it is one file or a folder of part files.
 
     New Parquet files for ``name`` that appear under ``root`` are picked up as
-    they land; the source's checkpoint remembers which files were processed.
+    they land; the source's checkpoint remembers which files were processed.  A
+    backlog is taken up in batches of at most ``max_files_per_trigger`` files.
     """
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(f"{root.rstrip('/')}/{name}*.parquet")
