@@ -23,7 +23,8 @@ TREES = 32
 # Share of a block that is scored for each query. On independent random directions, the
 # hardest case, this finds more than nine tenths of the 20 nearest.
 CANDIDATE_SHARE = 0.5
-LEAST_CANDIDATES = 4_096
+# Candidates for each wanted neighbour at least: the fewer rows there are, the less the nearest stand out.
+CANDIDATES_PER_RESULT = 20
 _BITS = 64
 
 
@@ -81,7 +82,7 @@ def nearest_in_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray
                      k: int, share: float = CANDIDATE_SHARE, trees: int = TREES) -> pd.DataFrame:
     """The ``k`` best rows found for each query, itself excepted; ties go to the smaller id."""
     forest = PrefixForest(vectors, trees)
-    enough = max(min(len(ids), LEAST_CANDIDATES), int(share * len(ids)))
+    enough = max(min(len(ids), CANDIDATES_PER_RESULT * k), int(share * len(ids)))
     out = []
     for query_id, query, rows in zip(query_ids, queries, forest.candidates(queries, enough)):
         rows = rows[ids[rows] != query_id]

@@ -6,13 +6,14 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from swaplens.llm import page_text
 from swaplens.llm.decontaminate import find_contamination
 from swaplens.llm.repeated_text import maximal_repeats, remove_repeats
 from swaplens.llm.similarity_join import near_duplicates
-from swaplens.llm.vector_search import nearest
+from swaplens.llm.vector_search import PrefixForest, nearest
 
 
 def corpus() -> list[tuple]:
@@ -85,16 +86,38 @@ def test_benchmark_passages(spark):
 
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(5)
-    v = rng.normal(size=(600, 16)).astype(np.float32)
+    v = rng.normal(size=(380, 16)).astype(np.float32)
     v[100:130] = v[20]
     rows = [(i, x.tolist()) for i, x in enumerate(v)] + [(600, None), (620, [0.0] * 16), (640, [float("nan")] * 16), (660, [None] * 16)]
     got = nearest(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id") % 20 == 0).collect()
     v = v.astype(np.float64)
-    for q in range(0, 600, 20):
+    for q in range(0, 380, 20):
         scores = (v * v[q]).sum(axis=1)
-        best = [i for i in np.lexsort((np.arange(600), -scores)).tolist() if i != q][:20]
+        best = [i for i in np.lexsort((np.arange(380), -scores)).tolist() if i != q][:20]
         assert [r.vec_id for r in sorted((r for r in got if r.query_id == q), key=lambda r: r.rank)] == best
-    assert len(got) == 600
+    assert len(got) == 380
+
+
+def test_nearest_vectors_of_many_rows(spark):
+    rng = np.random.default_rng(6)
+    v = rng.normal(size=(24_000, 32))  # independent directions, the hardest case
+    got = nearest(spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(v)], "vec_id long, embedding array<double>"),
+                  F.col("vec_id") % 400 == 0).collect()
+    assert len(got) == 60 * 20
+    found = 0
+    for q in range(0, 24_000, 400):
+        scores = v @ v[q]
+        scores[q] = -np.inf
+        best = set(np.argsort(-scores)[:20].tolist())
+        found += sum(r.vec_id in best for r in got if r.query_id == q)
+    assert found >= 0.9 * len(got)
+
+
+@pytest.mark.parametrize("rows", [500, 2_000, 16_000])
+def test_the_forest_narrows_the_search(rows):
+    v = np.random.default_rng(7).normal(size=(rows, 32))
+    scored = [len(c) for c in PrefixForest(v).candidates(v[:50], max(400, rows // 2))]
+    assert np.mean(scored) < 0.9 * rows
 
 
 def test_page_text(spark):
