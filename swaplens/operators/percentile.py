@@ -9,16 +9,18 @@ of the rows would land in one task.  ``grouped_statistics`` finds the values by
 counting instead, whatever the size of the groups:
 
 1. Every value gets a bucket code that keeps the order of the values.  Rows and
-   sums per group and bucket are one aggregation with map-side combining, so the
-   shuffle is small and a hot group spreads over many buckets.  The same pass gives
-   the groups' row counts and sums, so reports need no other one.
+   sums per group and bucket are one aggregation with map-side combining.  A group
+   has some dozens of buckets however many rows it has, so neither the shuffle nor a
+   task's memory grows with them.  The same pass gives the groups' row counts and
+   sums, so reports need no other one.
 2. A running count over each group's buckets finds the ones that hold the two
    target ranks.  They are written out, one row per group, so the join that follows
    knows their real size and Spark decides whether to broadcast them.
 3. The values in those buckets are counted, and a second running count picks the
    value of each rank.
 
-A bucket spans a 65,536th of the way to twice its lowest value.  Windows run over
+A bucket spans an eighth of a doubling.  Only the few hundredths of the values that
+share a bucket with a target rank are shuffled one by one.  Windows run over
 a group's bucket counts or over the distinct values of one bucket, never over a
 group's rows, and Spark spills a window that outgrows its memory.
 
@@ -35,7 +37,7 @@ from pyspark.sql import functions as F
 
 from .frames import join_on_keys, materialize
 
-BUCKETS_PER_DOUBLING = 1 << 16
+BUCKETS_PER_DOUBLING = 8
 _OFFSET = 1 << 27  # makes the codes of all finite positive doubles positive
 _LONG_MAX = 9223372036854775807
 

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from swaplens.operators.percentile import exact_percentiles, grouped_statistics
+from swaplens.operators.percentile import exact_percentiles, grouped_statistics, order_code
 
 
 def _brute(values, p):
@@ -92,3 +92,8 @@ def test_counts_and_sums_come_with_the_percentiles(spark):
     got = grouped_statistics(df, ["k"], {"m": "v", "q": "w"}).orderBy("k").collect()
     assert [tuple(r) for r in got] == [(None, 1, 1, -4.0, -4.0, 1, 0.5, 0.5), ("a", 3, 2, 3.0, 1.5, 0, None, None)]
     assert [tuple(r) for r in grouped_statistics(df.limit(0), [], {"m": "v"}).collect()] == [(0, 0, None, None)]
+
+
+def test_buckets_of_a_group_do_not_grow_with_its_rows(spark):
+    df = spark.range(100_000).select((F.exp(F.randn(4)) * 100).alias("v"))
+    assert df.select(order_code(F.col("v"))).distinct().count() < 200
