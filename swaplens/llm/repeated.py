@@ -16,15 +16,20 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import map_rows, texts
+from .common import in_slices, map_rows, texts
 
 FILTER_BITS = 28  # 32 MB
 _BUCKET_BITS = 10
-_HELD = 4_000_000  # hashes that a task holds before it passes them on
+_HELD = 2_000_000  # hashes that a task holds before it passes them on
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
 class HashFilter:
-    """Bit map over the top ``FILTER_BITS`` bits of 64-bit hashes."""
+    """Bit map over the top ``FILTER_BITS`` bits of 64-bit hashes, once they are spread.
+
+    Callers often keep the smallest hash of several. Multiplying by an odd number deals
+    these over the whole map again and keeps different hashes apart.
+    """
 
     def __init__(self, bits: np.ndarray) -> None:
         self.bits = bits
@@ -33,14 +38,18 @@ class HashFilter:
         return bool(self.passes(np.array([value], np.uint64))[0])
 
     def passes(self, hashes: np.ndarray) -> np.ndarray:
-        at = hashes >> np.uint64(64 - FILTER_BITS)
+        at = hashes * _SPREAD >> np.uint64(64 - FILTER_BITS)
         return (self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
+    def count(self) -> int:
+        """Bits that are set: about as many as there are repeated hashes."""
+        return int(np.bitwise_count(self.bits).sum())
+
 
 def repeated_hashes(docs: DataFrame, hashes_of: Callable[[str], np.ndarray]) -> Broadcast:
     """Broadcast ``HashFilter`` of the hashes that ``hashes_of`` gives for two texts or more.
 
-    A task passes on each hash at most twice per four million, however many of its texts
+    A task passes on each hash at most twice per two million, however many of its texts
     have it, so a hash that is everywhere does not pile up in one bucket.
     """
     def gather(batches: Iterator[tuple]) -> Iterator[dict]:
@@ -55,12 +64,12 @@ def repeated_hashes(docs: DataFrame, hashes_of: Callable[[str], np.ndarray]) ->
             parts = np.split(values, cuts)
             return {"bucket": np.arange(len(parts)), "hashes": [p.tobytes() for p in parts]}
 
-        for (text,) in batches:
+        for (text,) in in_slices(batches):
             for t in texts(text):
                 key = xxhash.xxh3_128_digest(t)
                 if key not in seen:  # a copy adds nothing
                     seen.add(key)
-                    held.append(np.unique(hashes_of(t)))
+                    held.append(np.unique(hashes_of(t)) * _SPREAD)
                     size += len(held[-1])
                 if size > _HELD:
                     yield packed()

@@ -22,7 +22,7 @@ fragments, so a passage that is everywhere costs each task one row.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -33,12 +33,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.frames import materialize
-from .common import map_rows, texts
+from .common import in_slices, map_rows, texts
 from .repeated import repeated_hashes
 
 LENGTH = 50
 _GRAM = 16
-_BUCKETS = 256
+_BUCKETS = 256           # at least; large corpora get one for every ``_BUCKET_HASHES`` repeated hashes
+_BUCKET_HASHES = 30_000
+_COMPARED = 500_000      # bytes of fragments whose suffixes are sorted at once
 _LONGEST_RUN = 128
 _M1, _M2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
@@ -79,18 +81,18 @@ def fragments(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return h[starts], starts, np.append(starts[1:], len(h))[:len(starts)] + LENGTH - 1
 
 
-def maximal_repeats(texts_: list[bytes], least: int = LENGTH, only: np.ndarray | None = None) -> Iterator[tuple[int, list[tuple[int, int]]]]:
-    """All maximal repeats of at least ``least`` bytes: their length and all occurrences.
+def _sorted_suffixes(texts_: list[bytes], places: np.ndarray) -> list[tuple[bytes, int, int]]:
+    """The suffixes that start at the (text, place) rows of ``places``, in order."""
+    return sorted((texts_[t][i:], t, i) for t, i in places.tolist())
 
-    An occurrence is a text's number and a place in it. The suffixes are sorted, and the
-    lengths of common prefixes of neighbours are scanned with a stack of open intervals. A
-    closed interval counts if its occurrences follow at least two different bytes or the
-    start of a text. ``only`` restricts the suffixes to (text, place) rows.
-    """
-    if only is None:
-        only = np.array([(t, i) for t, x in enumerate(texts_) for i in range(len(x) - least + 1)], np.int64).reshape(-1, 2)
-    suffixes = sorted((texts_[t][i:], t, i) for t, i in only.tolist())
 
+def _repeat_intervals(texts_: list[bytes], suffixes: list[tuple[bytes, int, int]], least: int) -> Iterator[tuple[int, int, int]]:
+    """Length of each maximal repeat, and the first and end of its occurrences in ``suffixes``.
+
+    The lengths of common prefixes of neighbours are scanned with a stack of open intervals.
+    A closed interval counts if its occurrences follow at least two different bytes or the
+    start of a text.
+    """
     def shared(x: bytes, y: bytes) -> int:
         n = min(len(x), len(y))
         difference = int.from_bytes(x[:n]) ^ int.from_bytes(y[:n])
@@ -110,33 +112,66 @@ def maximal_repeats(texts_: list[bytes], least: int = LENGTH, only: np.ndarray |
             size, first, byte = stack.pop()
             left = byte if byte == left else mixed
             if left is mixed or isinstance(left, tuple):
-                yield size, [s[1:] for s in suffixes[first:k]]
+                yield size, first, k
         if length and (not stack or stack[-1][0] < length):
             stack.append([length, first, left])
         elif stack and stack[-1][2] != left:
             stack[-1][2] = mixed
 
 
-def _shared_windows(parts: list[bytes], docs_: np.ndarray) -> np.ndarray:
-    """(fragment, place) of the windows that occur in two documents, by a hash of the whole window."""
-    hashes, owners, places = [], [], []
-    for k, data in enumerate(parts):
-        w, n = _words(data), len(data) - LENGTH + 1
-        h = np.zeros(n, np.uint64)
-        for at in (*range(0, LENGTH - 8, 8), LENGTH - 8):
-            h = (h ^ (h >> np.uint64(31)) ^ w[at:at + n]) * _M1
-        hashes.append(h)
-        owners.append(np.full(n, k))
-        places.append(np.arange(n))
-    h, owner, place = map(np.concatenate, (hashes, owners, places))
-    order = np.lexsort((docs_[owner], h))
+def maximal_repeats(texts_: list[bytes], least: int = LENGTH) -> Iterator[tuple[int, list[tuple[int, int]]]]:
+    """All maximal repeats of at least ``least`` bytes: their length and all occurrences.
+
+    An occurrence is a text's number and a place in it.
+    """
+    places = np.array([(t, i) for t, x in enumerate(texts_) for i in range(len(x) - least + 1)], np.int64).reshape(-1, 2)
+    suffixes = _sorted_suffixes(texts_, places)
+    for size, first, end in _repeat_intervals(texts_, suffixes, least):
+        yield size, [s[1:] for s in suffixes[first:end]]
+
+
+def _repeat_starts(parts: list[bytes], docs_: np.ndarray) -> np.ndarray:
+    """(fragment, place) of the windows that occur in two documents and may start a maximal repeat.
+
+    Windows are told apart by a hash. If the same byte comes before all occurrences of a
+    window, the repeats that it belongs to start further left, and it is left out.
+    """
+    data = b"".join(parts)
+    sizes = np.array([len(p) for p in parts])
+    counts = sizes - LENGTH + 1
+    owner = np.repeat(np.arange(len(parts)), counts)
+    place = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+    at = np.repeat(np.cumsum(sizes) - sizes, counts) + place
+    w, n = _words(data), len(data) - LENGTH + 1
+    h = np.zeros(n, np.uint64)
+    for i in (*range(0, LENGTH - 8, 8), LENGTH - 8):
+        h = (h ^ (h >> np.uint64(31)) ^ w[i:i + n]) * _M1
+    h = h[at]
+    order = np.argsort(h)
     h, doc = h[order], docs_[owner[order]]
+    left = np.where(place == 0, 256, np.frombuffer(data, np.uint8)[at - 1].astype(np.int64))[order]
     starts = np.flatnonzero(np.concatenate([[True], h[1:] != h[:-1]]))
-    ends = np.append(starts[1:], len(h))
-    kept = order[np.repeat(doc[starts] != doc[ends - 1], ends - starts)]
+    last_left = np.maximum.reduceat(left, starts)
+    open_ = ((np.minimum.reduceat(doc, starts) != np.maximum.reduceat(doc, starts))
+             & ((last_left == 256) | (np.minimum.reduceat(left, starts) != last_left)))
+    kept = order[np.repeat(open_, np.diff(np.append(starts, len(h))))]
     return np.stack([owner[kept], place[kept]], axis=1)
 
 
+def _in_portions(groups: Iterable[list[int]], parts: list[bytes]) -> Iterator[list[int]]:
+    """Whole groups of fragments together, up to about ``_COMPARED`` bytes. Different groups share no window."""
+    portion: list[int] = []
+    size = 0
+    for group in groups:
+        portion += group
+        size += sum(len(parts[k]) for k in group)
+        if size >= _COMPARED:
+            yield portion
+            portion, size = [], 0
+    if portion:
+        yield portion
+
+
 def _covered(docs_: np.ndarray, places: np.ndarray, keys: np.ndarray, parts: list[bytes]) -> Iterator[tuple[int, int, int]]:
     """Byte ranges (document, start, end) that an earlier document has, within one bucket."""
     first: dict[bytes, int] = {}
@@ -150,16 +185,18 @@ def _covered(docs_: np.ndarray, places: np.ndarray, keys: np.ndarray, parts: lis
             yield docs_[k], places[k], places[k] + len(parts[k])
         else:
             again.setdefault(same, []).append(k)
-    open_ = [k for group in members.values() if docs_[group[0]] != docs_[group[-1]] for k in group]
-    if not open_:
-        return
-    left = [parts[k] for k in open_]
-    for size, found in maximal_repeats(left, only=_shared_windows(left, docs_[open_])):
-        source = min(docs_[open_[t]] for t, _ in found)
-        for t, i in found:
-            if docs_[open_[t]] > source:
-                for k in (open_[t], *again.get(open_[t], ())):
-                    yield docs_[k], places[k] + i, places[k] + i + size
+    for open_ in _in_portions((g for g in members.values() if docs_[g[0]] != docs_[g[-1]]), parts):
+        left = [parts[k] for k in open_]
+        suffixes = _sorted_suffixes(left, _repeat_starts(left, docs_[open_]))
+        owners = docs_[[open_[t] for _, t, _ in suffixes]]
+        reach = np.zeros(len(suffixes), np.int64)  # repeats lie within each other; the longest one counts
+        for size, a, b in _repeat_intervals(left, suffixes, LENGTH):
+            later = owners[a:b] > owners[a:b].min()
+            reach[a:b] = np.maximum(reach[a:b], size * later)
+        for j in np.flatnonzero(reach).tolist():
+            _, t, i = suffixes[j]
+            for k in (open_[t], *again.get(open_[t], ())):
+                yield docs_[k], places[k] + i, places[k] + i + reach[j]
 
 
 def _merged(spans: np.ndarray) -> np.ndarray:
@@ -180,7 +217,7 @@ def _range_columns(rows: Iterator[tuple[int, int, int]]) -> dict[str, list]:
     return {"doc_id": ids, "spans": [_merged(x[:, 1:]).tobytes() for x in np.split(table, at[1:])] if len(ids) else []}
 
 
-def _fragment_rows(docs: DataFrame, repeated: Broadcast) -> DataFrame:
+def _fragment_rows(docs: DataFrame, repeated: Broadcast, buckets: int) -> DataFrame:
     """Per task and bucket, the fragments with repeated hashes; rows with ``n`` 0 have ranges already settled."""
     import zstandard
 
@@ -195,19 +232,17 @@ def _fragment_rows(docs: DataFrame, repeated: Broadcast) -> DataFrame:
             press = zstandard.ZstdCompressor(level=3).compress
             keys = np.array([h[0] for h in held], np.uint64)
             order = np.argsort(keys, kind="stable")
-            bucket = (keys[order] % np.uint64(_BUCKETS)).astype(np.int64)
+            bucket = (keys[order] % np.uint64(buckets)).astype(np.int64)
             order = order[np.argsort(bucket, kind="stable")]
-            ends = np.searchsorted(np.sort(bucket), np.arange(_BUCKETS + 1))
-            for b in range(_BUCKETS):
-                rows = [held[i] for i in order[ends[b]:ends[b + 1]]]
-                if rows:
-                    k, d, p, t = zip(*rows)
-                    head = np.array([np.array(k, np.uint64).view(np.int64), d, p, list(map(len, t))], np.int64)
-                    yield {"bucket": [b], "n": [len(rows)], "data": [press(head.tobytes() + b"".join(t))]}
+            ends = np.searchsorted(np.sort(bucket), np.arange(buckets + 1))
+            for b in np.flatnonzero(np.diff(ends)).tolist():
+                k, d, p, t = zip(*[held[i] for i in order[ends[b]:ends[b + 1]]])
+                head = np.array([np.array(k, np.uint64).view(np.int64), d, p, list(map(len, t))], np.int64)
+                yield {"bucket": [b], "n": [len(k)], "data": [press(head.tobytes() + b"".join(t))]}
             if settled:
-                yield {"bucket": [settled[0][0] % _BUCKETS], "n": [0], "data": [press(np.array(settled, np.int64).tobytes())]}
+                yield {"bucket": [settled[0][0] % buckets], "n": [0], "data": [press(np.array(settled, np.int64).tobytes())]}
 
-        for ids, text in batches:
+        for ids, text in in_slices(batches):
             for doc_id, t in zip(ids.to_pylist(), texts(text)):
                 data = t.encode()
                 digest = xxhash.xxh3_128_digest(data)
@@ -254,7 +289,8 @@ def _removed_ranges(docs: DataFrame) -> DataFrame:
         keys, docs_, places = np.concatenate(heads, axis=1)
         return pd.DataFrame(_range_columns(chain(settled, _covered(docs_, places, keys, pieces))))
 
-    return _fragment_rows(docs, repeated).groupBy("bucket").applyInPandas(compare, "doc_id long, spans binary")
+    buckets = max(_BUCKETS, repeated.value.count() // _BUCKET_HASHES)
+    return _fragment_rows(docs, repeated, buckets).groupBy("bucket").applyInPandas(compare, "doc_id long, spans binary")
 
 
 def remove_repeats(docs: DataFrame, with_text: bool = False) -> DataFrame:
@@ -274,7 +310,7 @@ def remove_repeats(docs: DataFrame, with_text: bool = False) -> DataFrame:
                          .join(copies, "doc_id", "full"), "removed-ranges")
 
     def remove(batches: Iterator[tuple]) -> Iterator[dict]:
-        for ids, text, spans, copy in batches:
+        for ids, text, spans, copy in in_slices(batches):
             out: dict[str, list] = {k: [] for k in ("n_bytes", "n_removed", "n_spans", "kept_sha256", "kept")}
             for t, parts, whole in zip(texts(text), spans, copy.to_pylist()):
                 data = t.encode()

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from swaplens.llm import page_text
 from swaplens.llm.decontaminate import find_contamination
-from swaplens.llm.repeated_text import maximal_repeats, remove_repeats
+from swaplens.llm.repeated import repeated_hashes
+from swaplens.llm.repeated_text import _repeat_starts, maximal_repeats, remove_repeats
 from swaplens.llm.similarity_join import near_duplicates
 from swaplens.llm.vector_search import PrefixForest, nearest
 
@@ -51,6 +52,22 @@ def test_texts_without_repeats_stay_whole(spark):
     assert remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_filter_of_repeated_hashes_stays_selective_for_small_hashes(spark):
+    """Smallest hashes of windows lie close together, and must not fill one corner of the filter."""
+    hashes = np.random.default_rng(5).integers(0, 1 << 58, 400_000, np.uint64)
+    docs = spark.createDataFrame([("all",), ("half",)], "text string")
+    found = repeated_hashes(docs, lambda t: np.unique(hashes if t == "all" else hashes[:200_000])).value
+    assert found.passes(hashes[:200_000]).all()
+    assert found.passes(hashes[200_000:]).mean() < 0.01
+
+
+def test_only_starts_of_repeats_are_sorted():
+    rng = np.random.default_rng(6)
+    passage, *ends = (rng.integers(97, 123, n, np.uint8).tobytes() for n in (120, 9, 9, 9, 9))
+    parts = [ends[0] + passage + ends[1], ends[2] + passage + ends[3]]
+    assert sorted(map(tuple, _repeat_starts(parts, np.array([1, 2])).tolist())) == [(0, 9), (1, 9)]
+
+
 def test_maximal_repeats():
     found = {(n, tuple(sorted(at))) for n, at in maximal_repeats([b"xabcy", b"zabcy", b"abq"], 2)}
     assert found == {(4, ((0, 1), (1, 1))), (2, ((0, 1), (1, 1), (2, 0)))}
