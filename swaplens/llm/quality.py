@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import map_rows, texts
+from .common import in_slices, map_rows, texts
 
 # Labelled rows that training takes at most; they are the ones with the smallest id hashes.
 MAX_TRAINING_ROWS = 20_000
@@ -126,7 +126,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, label: str = "quality",
     rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("label", "text")
 
     def measure(batches: Iterator[tuple]) -> Iterator[dict]:
-        for label_, text in batches:
+        for label_, text in in_slices(batches):
             yield {"label": label_, "x": [text_statistics(t) for t in texts(text)]}
 
     got = map_rows(rows, "label double, x array<double>", measure).collect()
@@ -138,7 +138,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, label: str = "quality",
 def score_quality(docs: DataFrame, model: Trees) -> DataFrame:
     """One row per document: ``doc_id`` and ``score`` from 0 to 1. Null text counts as empty."""
     def score(batches: Iterator[tuple]) -> Iterator[dict]:
-        for ids, text in batches:
+        for ids, text in in_slices(batches):
             if len(ids):
                 yield {"doc_id": ids, "score": model.predict(np.array([text_statistics(t) for t in texts(text)]))}
 

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.frames import materialize
-from .common import map_rows, texts
+from .common import in_slices, map_rows, texts
 from .components import components
 from .repeated import repeated_hashes
 
@@ -36,7 +36,7 @@ SHINGLE = 5
 COMMON_FROM = 8           # documents from which a run counts as common
 MAX_COMMON = 1 << 20      # the most frequent runs that the global order moves to the end
 _LOCAL_COMMON = 2
-_HELD = 4_000_000
+_HELD = 2_000_000
 _SKETCH_WORDS = 16
 
 
@@ -72,7 +72,7 @@ def _common_shingles(docs: DataFrame) -> Broadcast:
             kept = counts >= _LOCAL_COMMON
             return {"run": values[kept].view(np.int64), "n": counts[kept]}
 
-        for (text,) in batches:
+        for (text,) in in_slices(batches):
             for t in texts(text):
                 held.append(shingles(t))
                 size += len(held[-1])
@@ -113,7 +113,7 @@ def _sketch(runs: np.ndarray) -> np.ndarray:
 def _profiles(docs: DataFrame, common: Broadcast, repeated: Broadcast) -> DataFrame:
     """Per document: size, digests of set and prefix, sketch, and the repeated runs of the prefix."""
     def profile(batches: Iterator[tuple]) -> Iterator[dict]:
-        for ids, text in batches:
+        for ids, text in in_slices(batches):
             out: dict[str, list] = {k: [] for k in ("size", "set_key", "prefix_key", "sketch", "runs", "places")}
             for t in texts(text):
                 runs = shingles(t)
@@ -154,7 +154,7 @@ def _sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     wanted = docs.sparkSession.sparkContext.broadcast(np.unpackbits(bits.view(np.uint8), bitorder="little"))
 
     def read(batches: Iterator[tuple]) -> Iterator[dict]:
-        for ids, at, text in batches:
+        for ids, at, text in in_slices(batches):
             kept = np.flatnonzero(wanted.value[at.to_numpy()])
             yield {"node": ids.take(kept), "runs": [shingles(t).view(np.int64) for t in texts(text.take(kept))]}
 
