@@ -38,6 +38,7 @@ def map_rows(df: DataFrame, schema: str | StructType,
         for out in rows(tuple(b.columns) for b in batches):
             yield pa.RecordBatch.from_arrays(
                 [pa.array(out[f.name], type=f.type) for f in arrow], schema=arrow)
+        pa.default_memory_pool().release_unused()  # the process may wait idle for its next task
 
     return df.mapInArrow(run, schema)
 

@@ -29,7 +29,7 @@ from pyspark.sql.types import StructType
 
 from ..operators.frames import materialize
 from .common import map_rows, texts
-from .tokens import text_encoder
+from .tokens import TextEncoder
 
 CAPACITY = 2048
 
@@ -162,7 +162,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id
     end, step = end_id.to_bytes(4, "little"), 4 * capacity
 
     def cut(batches: Iterator[tuple]) -> Iterator[dict]:
-        encoder = text_encoder(tokenizer)
+        encoder = TextEncoder(tokenizer)  # goes with the task: its cache would take memory from all later work of the process
         for ids, text in batches:
             out: dict[str, list] = {k: [] for k in ("doc_id", "piece", "start", "length", "ids_crc32", "ids")}
             for doc_id, t in zip(ids.to_pylist(), texts(text)):

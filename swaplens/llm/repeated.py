@@ -46,6 +46,14 @@ class HashFilter:
         return int(np.bitwise_count(self.bits).sum())
 
 
+def merged(held: list[np.ndarray]) -> np.ndarray:
+    """All values of ``held``, sorted. Empties the list and sorts in place, as tasks hold millions of them."""
+    values = np.concatenate(held)
+    held.clear()
+    values.sort()
+    return values
+
+
 def repeated_hashes(docs: DataFrame, hashes_of: Callable[[str], np.ndarray]) -> Broadcast:
     """Broadcast ``HashFilter`` of the hashes that ``hashes_of`` gives for two texts or more.
 
@@ -58,8 +66,8 @@ def repeated_hashes(docs: DataFrame, hashes_of: Callable[[str], np.ndarray]) ->
         size = 0
 
         def packed() -> dict:
-            values, counts = np.unique(np.concatenate(held), return_counts=True)
-            values = np.repeat(values, np.minimum(counts, 2))
+            values = merged(held)
+            values = values[np.concatenate([np.ones(min(2, len(values)), bool), values[2:] != values[:-2]])]  # two of each at most
             cuts = np.searchsorted(values, np.arange(1, 1 << _BUCKET_BITS, dtype=np.uint64) << np.uint64(64 - _BUCKET_BITS))
             parts = np.split(values, cuts)
             return {"bucket": np.arange(len(parts)), "hashes": [p.tobytes() for p in parts]}
@@ -73,7 +81,7 @@ def repeated_hashes(docs: DataFrame, hashes_of: Callable[[str], np.ndarray]) ->
                     size += len(held[-1])
                 if size > _HELD:
                     yield packed()
-                    held, size = [], 0
+                    size = 0
         if size:
             yield packed()
 

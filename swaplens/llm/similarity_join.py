@@ -29,13 +29,12 @@ from pyspark.sql import functions as F
 from ..operators.frames import materialize
 from .common import in_slices, map_rows, texts
 from .components import components
-from .repeated import repeated_hashes
+from .repeated import merged, repeated_hashes
 
 SHINGLE = 5
 # Two sets link when 9 x shared >= 4 x (size + size), which is a similarity of 0.8.
 COMMON_FROM = 8           # documents from which a run counts as common
 MAX_COMMON = 1 << 20      # the most frequent runs that the global order moves to the end
-_LOCAL_COMMON = 2
 _HELD = 2_000_000
 _SKETCH_WORDS = 16
 
@@ -68,9 +67,9 @@ def _common_shingles(docs: DataFrame) -> Broadcast:
         size = 0
 
         def frequent() -> dict:
-            values, counts = np.unique(np.concatenate(held), return_counts=True)
-            kept = counts >= _LOCAL_COMMON
-            return {"run": values[kept].view(np.int64), "n": counts[kept]}
+            values = merged(held)
+            again, counts = np.unique(values[1:][values[1:] == values[:-1]], return_counts=True)
+            return {"run": again.view(np.int64), "n": counts + 1}
 
         for (text,) in in_slices(batches):
             for t in texts(text):
@@ -78,15 +77,15 @@ def _common_shingles(docs: DataFrame) -> Broadcast:
                 size += len(held[-1])
                 if size > _HELD:
                     yield frequent()
-                    held, size = [], 0
+                    size = 0
         if held:
             yield frequent()
 
     rows = (map_rows(docs.select("text"), "run long, n long", count).groupBy("run").agg(F.sum("n").alias("n"))
-            .where(F.col("n") >= COMMON_FROM).orderBy(F.desc("n"), "run").limit(MAX_COMMON).toPandas())
-    runs = rows["run"].to_numpy(np.int64).view(np.uint64)
+            .where(F.col("n") >= COMMON_FROM).orderBy(F.desc("n"), "run").limit(MAX_COMMON).toArrow())
+    runs = rows["run"].to_numpy().view(np.uint64)
     order = np.argsort(runs)
-    return docs.sparkSession.sparkContext.broadcast((runs[order], rows["n"].to_numpy(np.int64)[order]))
+    return docs.sparkSession.sparkContext.broadcast((runs[order], rows["n"].to_numpy()[order]))
 
 
 def _prefix(runs: np.ndarray, common: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
@@ -242,7 +241,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                .distinct().join(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti"))
     more = _linked(docs, nodes, members)
 
-    whole = components(links.union(more))
+    # The first components stand for their links, so that these are not followed again.
+    whole = components(found.select("node", "component").union(more), "node", "component")
     return (profiles.select("doc_id", F.col("size").alias("n_shingles")).join(copies, "doc_id", "left")
             .join(whole, "node", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "node", "doc_id").alias("component_id")))
