@@ -27,6 +27,13 @@ def _star(edges: DataFrame, larger: bool) -> DataFrame:
             .distinct())
 
 
+def _unfinished(edges: DataFrame) -> DataFrame:
+    """Nodes that keep ``edges`` from being stars: they hang on several nodes, or hang and have others below."""
+    ends = (edges.select(F.col("hi").alias("node"), F.lit(1).alias("above"), F.lit(0).alias("below"))
+            .union(edges.select("lo", F.lit(0), F.lit(1))))
+    return ends.groupBy("node").agg(F.sum("above").alias("above"), F.max("below").alias("below")).where("above > 1 or above = 1 and below = 1")
+
+
 def components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """Smallest reachable node of every linked node: ``node``, ``component``.
 
@@ -36,12 +43,9 @@ def components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """
     edges = (links.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo"))
              .distinct())
-    state = None
     while True:
         edges = materialize(_star(_star(edges, larger=True), larger=False), "component-edges")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first()
-        if now == state:
+        if _unfinished(edges).isEmpty():
             break
-        state = now
     return edges.select(F.col("hi").alias("node"), F.col("lo").alias("component")).union(
         edges.select("lo", "lo").distinct())

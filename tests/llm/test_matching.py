@@ -9,12 +9,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from swaplens.llm import page_text
+from swaplens.llm import components, page_text
 from swaplens.llm.decontaminate import find_contamination
 from swaplens.llm.repeated import repeated_hashes
 from swaplens.llm.repeated_text import _repeat_starts, maximal_repeats, remove_repeats
 from swaplens.llm.similarity_join import near_duplicates
 from swaplens.llm.vector_search import PrefixForest, nearest
+from swaplens.operators.frames import materialize
 
 
 def corpus() -> list[tuple]:
@@ -90,6 +91,16 @@ def test_near_duplicates(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_components_stop_once_all_links_are_stars(spark, monkeypatch):
+    steps = []
+    monkeypatch.setattr(components, "materialize", lambda df, name: steps.append(name) or materialize(df, name))
+    star = spark.createDataFrame([(1, 2), (1, 3), (5, 4), (3, 3)], "a long, b long")
+    assert sorted(map(tuple, components.components(star).collect())) == [(1, 1), (2, 1), (3, 1), (4, 4), (5, 4)]
+    assert len(steps) == 1
+    chain = spark.createDataFrame([(i, i + 1) for i in range(1, 20)], "a long, b long")
+    assert {tuple(r) for r in components.components(chain).collect()} == {(i, 1) for i in range(1, 21)}
+
+
 def test_benchmark_passages(spark):
     item = "one two three four five six seven eight nine ten eleven"
     docs = [(1, f"So {item.upper()}, twelve"), (2, "one two three four five six seven eight nine"), (3, None),
