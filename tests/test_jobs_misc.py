@@ -51,3 +51,10 @@ def test_segment_significance_shape(spark, data_root):
     # Larger assets trade larger daily volumes.
     means = rows["log_daily_volume"].segment_mean
     assert means["small"] < means["large"]
+
+
+def test_partner_report_stores_only_the_columns_it_reads(spark, data_root, monkeypatch):
+    stored = []
+    monkeypatch.setattr(jobs, "materialize", lambda df, name: stored.append(df.columns) or materialize(df, name))
+    assert jobs.partner_daily_metrics(spark, os.path.join(data_root, "sf0.001")).count() > 0
+    assert stored == [["date1", "partner_id", "amount", "duration_seconds"]]
