@@ -7,6 +7,7 @@ but changes no result, because everything that passes is compared exactly afterw
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -90,11 +91,12 @@ def repeated_hashes(docs: DataFrame, hashes_of: Callable[[str], np.ndarray]) ->
         twice = values[1:][values[1:] == values[:-1]] >> np.uint64(64 - FILTER_BITS)
         bits = np.zeros(1 << (FILTER_BITS - _BUCKET_BITS), np.uint8)
         bits[(twice & np.uint64(len(bits) - 1)).astype(np.intp)] = 1
-        return pd.DataFrame({"bucket": [key[0]], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
+        # Few bits are set in a small corpus, so packed like this the map is no load for the driver.
+        return pd.DataFrame({"bucket": [key[0]], "bits": [zlib.compress(np.packbits(bits, bitorder="little"), 1)]})
 
     found = (map_rows(docs.select("text"), "bucket int, hashes binary", gather)
              .where(F.length("hashes") > 0).groupBy("bucket").applyInPandas(find, "bucket int, bits binary"))
     bits = np.zeros((1 << _BUCKET_BITS, 1 << (FILTER_BITS - _BUCKET_BITS - 3)), np.uint8)
     for row in found.toLocalIterator():
-        bits[row.bucket] = np.frombuffer(row.bits, np.uint8)
+        bits[row.bucket] = np.frombuffer(zlib.decompress(row.bits), np.uint8)
     return docs.sparkSession.sparkContext.broadcast(HashFilter(bits.ravel()))

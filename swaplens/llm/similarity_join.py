@@ -210,9 +210,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
              .where("n > 1").select("runs", "n", F.col("lead.head").alias("lead"), F.col("lead.size").alias("lead_size"),
                                     F.col("lead.places").alias("lead_place")))
     listed = materialize(entries.join(leads, "runs"), "shared-entries")
-    pairs = (listed.where("head <> lead").where(_fits("size", "lead_size", "places", "lead_place"))
-             .select(F.col("lead").alias("a"), F.col("head").alias("b"))
-             .union(nodes.where("node <> head").select("head", "node")).distinct())
+    pairs = materialize(listed.where("head <> lead").where(_fits("size", "lead_size", "places", "lead_place"))
+                        .select(F.col("lead").alias("a"), F.col("head").alias("b"))
+                        .union(nodes.where("node <> head").select("head", "node")).distinct(), "first-pairs")
     links = _linked(docs, nodes, pairs)
 
     # Second pass: group pairs that share an element and still have members in different components.
@@ -222,21 +222,23 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     spans = materialize(placed.groupBy("head").agg(F.min("component").alias("low"), F.max("component").alias("high"),
                                                    (F.count("*") > 1).alias("several")), "group-components")
     lead = spans.select(*[F.col(c).alias("lead" if c == "head" else f"lead_{c}") for c in spans.columns])
-    rest = listed.join(spans, "head").join(lead, "lead")
-    apart = (rest.where("n > 2 and head <> lead and (low <> lead_low or high <> lead_low)")
+    # Stored, as are the open groups: several branches read them, and plans stay small for the driver.
+    to_lead = "(several or lead_several) and (low <> high or lead_low <> lead_high or low <> lead_low)"
+    rest = materialize(listed.where("head <> lead").join(spans, "head").join(lead, "lead").where(f"n > 2 or {to_lead}"), "other-entries")
+    apart = (rest.where("n > 2 and (low <> lead_low or high <> lead_low)")
              .select("runs", *[F.col(c).alias(f"x_{c}") for c in ("head", "size", "places", "low", "high")]))
-    two_others = (rest.where("n > 2 and head <> lead").join(apart, "runs")
+    two_others = (rest.where("n > 2").join(apart, "runs")
                   .where("head <> x_head and (low <> x_low or high <> x_high or low <> high)")
                   .where(_fits("size", "x_size", "places", "x_places")).select("head", "x_head"))
     # Only the heads of these groups have been compared so far.
-    with_lead = (rest.where("head <> lead and (several or lead_several)")
-                 .where("low <> high or lead_low <> lead_high or low <> lead_low")
+    with_lead = (rest.where(to_lead)
                  .where(_fits("size", "lead_size", "places", "lead_place")).select("head", "lead"))
     within = spans.where("low <> high").select("head", "head")
-    open_groups = two_others.union(with_lead).toDF("g", "h").select(F.least("g", "h"), F.greatest("g", "h")).union(within)
+    open_groups = materialize(two_others.union(with_lead).toDF("g", "h").select(F.least("g", "h"), F.greatest("g", "h"))
+                              .union(within).toDF("one", "two").distinct(), "open-groups")
     one, two = (placed.select(F.col("head").alias(g), F.col("node").alias(n), F.col("component").alias(f"{g}_in"))
                 for g, n in (("one", "a"), ("two", "b")))
-    members = (open_groups.toDF("one", "two").distinct().join(one, "one").join(two, "two")
+    members = (open_groups.join(one, "one").join(two, "two")
                .where("one_in <> two_in").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
                .distinct().join(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti"))
     more = _linked(docs, nodes, members)

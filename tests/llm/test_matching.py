@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from swaplens.llm import components, page_text
+from swaplens.llm import components, page_text, similarity_join
 from swaplens.llm.decontaminate import find_contamination
 from swaplens.llm.repeated import repeated_hashes
 from swaplens.llm.repeated_text import _repeat_starts, maximal_repeats, remove_repeats
@@ -62,6 +62,21 @@ def test_filter_of_repeated_hashes_stays_selective_for_small_hashes(spark):
     assert found.passes(hashes[200_000:]).mean() < 0.01
 
 
+def test_filter_of_a_small_corpus_is_small_to_collect(spark, monkeypatch):
+    docs = spark.createDataFrame([("one",), ("two",)], "text string")
+    plain, sizes = type(docs).toLocalIterator, []
+
+    def counted(df, *args):
+        for row in plain(df, *args):
+            sizes.append(len(row.bits))
+            yield row
+
+    monkeypatch.setattr(type(docs), "toLocalIterator", counted)
+    found = repeated_hashes(docs, lambda t: np.arange(5000, dtype=np.uint64)).value
+    assert found.passes(np.arange(5000, dtype=np.uint64)).all() and found.count() == 5000
+    assert sum(sizes) < 1 << 20
+
+
 def test_only_starts_of_repeats_are_sorted():
     rng = np.random.default_rng(6)
     passage, *ends = (rng.integers(97, 123, n, np.uint8).tobytes() for n in (120, 9, 9, 9, 9))
@@ -91,6 +106,20 @@ def test_near_duplicates(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_use_small_plans(spark, monkeypatch):
+    """The driver plans a step anew after each of its shuffles, so steps with many joins fill its memory."""
+    joins = {}
+
+    def counted(df, name):
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        joins[name] = max(joins.get(name, 0), plan.count("Join "))
+        return materialize(df, name)
+
+    monkeypatch.setattr(similarity_join, "materialize", counted)
+    near_duplicates(spark.createDataFrame(corpus(), "doc_id long, text string, spans string"))
+    assert max(joins.values()) <= 6, joins
+
+
 def test_components_stop_once_all_links_are_stars(spark, monkeypatch):
     steps = []
     monkeypatch.setattr(components, "materialize", lambda df, name: steps.append(name) or materialize(df, name))
