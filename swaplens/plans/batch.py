@@ -26,7 +26,7 @@ SUMMARY_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
 ])
 
-FACT_COLUMNS = ["date1", "partner_id", "ticker_id", "amount", "duration_seconds"]
+FACT_COLUMNS = ["date1", "ticker_id", "partner_id", "amount", "duration_seconds"]
 
 
 def daily_reports(stats: DataFrame, tickers: DataFrame, market_volumes: DataFrame

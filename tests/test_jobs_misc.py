@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from swaplens import jobs
 from swaplens.operators.frames import materialize
@@ -58,3 +59,24 @@ def test_partner_report_stores_only_the_columns_it_reads(spark, data_root, monke
     monkeypatch.setattr(jobs, "materialize", lambda df, name: stored.append(df.columns) or materialize(df, name))
     assert jobs.partner_daily_metrics(spark, os.path.join(data_root, "sf0.001")).count() > 0
     assert stored == [["date1", "partner_id", "amount", "duration_seconds"]]
+
+
+def test_batch_run_stores_facts_by_day(spark, data_root, tmp_dir, monkeypatch):
+    """Counts per day are combined before the shuffle only if a task sees few days."""
+    days, seen = 40, {}
+    swaps = spark.range(days * 50).select(
+        F.col("id").alias("exchange_id"), F.expr(f"timestamp_ntz'2024-01-01 10:00:00' + make_dt_interval(cast(id % {days} as int))").alias("created_at"),
+        (F.col("id") % 7).alias("partner_id"), (F.col("id") % 5).alias("ticker_id"), F.col("id").cast("double").alias("amount_in_base_currency"),
+        F.lit(None).cast("string").alias("exchange_duration"), F.expr("timestamp_ntz'2024-03-01 00:00:00'").alias("loaded_at"))
+    monkeypatch.setattr(jobs, "read_swaps", lambda *_: swaps)
+    monkeypatch.setattr(batch, "run_all", lambda spark, swaps, facts, *_: seen.update(facts=facts))
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        jobs.analytics_batch_run(spark, os.path.join(data_root, "sf0.001"), tmp_dir)
+    finally:
+        spark.conf.set(coalesce, before)
+    files = seen["facts"].groupBy(F.input_file_name()).agg(F.countDistinct("date1").alias("days"), F.count("*").alias("n")).collect()
+    assert len(files) > 1 and sum(f.n for f in files) == days * 50
+    assert sum(f.days for f in files) < days + len(files)
