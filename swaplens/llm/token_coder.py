@@ -32,12 +32,13 @@ class _Model:
     """Predictions of all three orders, updated alike by coder and decoder.
 
     A table entry holds four times the predicted id, plus how sure it is (0 to 3).
+    All ids and entries are unsigned 32-bit integers, half the memory to move of the usual 64.
     """
 
     def __init__(self, vocabulary: int, lanes: int) -> None:
         self.size = vocabulary
-        self.table1, self.table2 = np.zeros(vocabulary, np.int64), np.zeros(_TABLE, np.int64)
-        self.before = self.last = np.zeros(lanes, np.int64)
+        self.table1, self.table2 = np.zeros(vocabulary, np.uint32), np.zeros(_TABLE, np.uint32)
+        self.before = self.last = np.zeros(lanes, np.uint32)
         self.counts = np.zeros(vocabulary, np.int64)
         self.hits = np.tile(np.array([2.0, 1.0, 4.0]), (32, 1))
         self.literals: list[np.ndarray] = []
@@ -61,8 +62,9 @@ class _Model:
         self.mix, self.mix_start = mix.astype(_U).ravel(), (np.cumsum(mix, axis=1) - mix).astype(_U).ravel()
 
     def predict(self) -> None:
-        self.slot = (self.before * 40503 ^ self.last * 2654435761 >> 5) & (_TABLE - 1)
-        self.entry1, self.entry2 = self.table1.take(self.last), self.table2.take(self.slot)
+        self.slot = ((self.before * 40503 ^ self.last * 2654435761 >> 5) & (_TABLE - 1)).astype(np.intp)
+        self.place = self.last.astype(np.intp)
+        self.entry1, self.entry2 = self.table1.take(self.place), self.table2.take(self.slot)
         self.p1, self.p2 = self.entry1 >> 2, self.entry2 >> 2
         context = (self.entry2 & 3) * 8 + (self.entry1 & 3) * 2 + (self.p1 == self.p2)
         self.cell = context * 3
@@ -70,7 +72,7 @@ class _Model:
     def learn(self, ids: np.ndarray, kind: np.ndarray, literals: np.ndarray) -> None:
         """Take in what all lanes coded: ``kind`` is 0 for order 2, 1 for order 1, 2 for order 0."""
         fresh = ids << 2
-        for table, at, entry, guess in ((self.table1, self.last, self.entry1, self.p1),
+        for table, at, entry, guess in ((self.table1, self.place, self.entry1, self.p1),
                                         (self.table2, self.slot, self.entry2, self.p2)):
             sure = entry & 3
             table[at] = np.where(guess == ids, entry + (sure < 3), np.where(sure > 0, entry - 1, fresh))
@@ -89,35 +91,42 @@ def encode_block(ids: np.ndarray) -> bytes:
     lanes = min(_LANES, max(1, n // _LANE_IDS))
     steps = -(-n // lanes)
     top = int(ids.max()) if n else 0
-    grid = np.zeros(lanes * steps, np.int64)
+    grid = np.zeros(lanes * steps, np.uint32)
     grid[:n] = ids
     grid = np.ascontiguousarray(grid.reshape(lanes, steps).T)
     model, low, span = _Model(top + 1, lanes), np.zeros(lanes, _U), np.full(lanes, (1 << 64) - 1, _U)
     words, owners = [], []
 
-    def emit(at: np.ndarray) -> None:
-        words.append((low[at] >> _U(48)).astype(np.uint16))
+    def emit(at: np.ndarray, lows: np.ndarray) -> None:
+        words.append((lows >> _U(48)).astype(np.uint16))
         owners.append(at)
-        low[at] <<= _WORD
+        lows <<= _WORD
 
     for now in grid:
         model.predict()
-        kind = np.where(now == model.p2, 0, np.where(now == model.p1, 1, 2))
+        other = now != model.p2
+        literal = other & (now != model.p1)
+        kind = other.view(np.uint8) + literal.view(np.uint8)
         cell = model.cell + kind
         span >>= _U(_MIX_BITS)
         low += model.mix_start.take(cell) * span
         span *= model.mix.take(cell)
-        at = np.flatnonzero(kind == 2)
+        at = np.flatnonzero(literal)
         literals, part = now.take(at), span.take(at) >> _U(_COUNT_BITS)
         low[at] += model.start.take(literals) * part
         span[at] = part * model.freq.take(literals)
-        while len(at := _unsettled(low, span)):
-            emit(at)
-            span[at] <<= _WORD
+        at = _unsettled(low, span)
+        lows, spans = low[at], span[at]
+        while len(at):  # only lanes that have emitted may have to go on
+            emit(at, lows)
+            spans <<= _WORD
+            more = _unsettled(lows, spans)
+            low[at], span[at] = lows, spans
+            at, lows, spans = at[more], lows[more], spans[more]
         model.learn(now, kind, literals)
     for _ in range(4 if n else 0):
-        emit(np.arange(lanes))
-    owner = np.concatenate(owners) if owners else np.zeros(0, np.intp)
+        emit(np.arange(lanes), low)
+    owner = np.concatenate(owners).astype(np.uint16) if owners else np.zeros(0, np.uint16)  # short integers sort fastest
     body = np.bincount(owner, minlength=lanes).astype("<u4").tobytes()
     if words:
         body += np.concatenate(words)[np.argsort(owner, kind="stable")].astype("<u2").tobytes()
@@ -158,26 +167,32 @@ def decode_block(block: bytes) -> np.ndarray:
     for now in out:
         model.predict()
         span >>= _U(_MIX_BITS)
-        value = (code - low) // span
-        cell = model.cell
-        kind = (value >= model.mix_start.take(cell + 1)).astype(np.int64) + (value >= model.mix_start.take(cell + 2))
+        value, cell = code - low, model.cell
+        other, literal = (value >= model.mix_start.take(cell + k) * span for k in (1, 2))
+        kind = other.view(np.uint8) + literal.view(np.uint8)
         low += model.mix_start.take(cell + kind) * span
         span *= model.mix.take(cell + kind)
-        ids = np.where(kind == 0, model.p2, model.p1)
-        rest = np.flatnonzero(kind == 2)
+        ids = np.where(other, model.p1, model.p2)
+        rest = np.flatnonzero(literal)
         part = span.take(rest) >> _U(_COUNT_BITS)
         if model.int_freq is not counted:
             counted = model.int_freq
-            symbols = np.repeat(np.arange(top + 1), counted)
-        found = symbols.take(((code.take(rest) - low.take(rest)) // part).astype(np.int64))
+            symbols = np.repeat(np.arange(top + 1, dtype=np.uint32), counted)
+        found = symbols.take(((code.take(rest) - low.take(rest)) // part).astype(np.intp))
         low[rest] += model.start.take(found) * part
         span[rest] = part * model.freq.take(found)
         ids[rest] = found
-        while len(more := _unsettled(low, span)):
-            low[more] <<= _WORD
-            span[more] <<= _WORD
-            code[more] = code[more] << _WORD | words[np.minimum(at[more], count)]
-            at[more] += 1
+        behind = _unsettled(low, span)
+        lows, spans = low[behind], span[behind]
+        while len(behind):
+            lows <<= _WORD
+            spans <<= _WORD
+            place = at[behind]
+            code[behind] = code[behind] << _WORD | words.take(place, mode="clip")
+            at[behind] = place + 1
+            more = _unsettled(lows, spans)
+            low[behind], span[behind] = lows, spans
+            behind, lows, spans = behind[more], lows[more], spans[more]
         now[:] = ids
         model.learn(ids, kind, found)
     ids = out.T.ravel()[:n]

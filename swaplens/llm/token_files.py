@@ -15,12 +15,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .common import map_rows, texts
+from .common import in_slices, map_rows
 from .token_coder import decode_block, encode_block
 from .tokens import text_encoder
 
 # A block is closed once it has this many ids; a longer document has a block of its own.
 BLOCK_IDS = 1 << 20
+# So many texts are encoded together: more share more words, but take more memory.
+SLICE_ROWS = 4000
 
 
 def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int = 2) -> None:
@@ -41,10 +43,10 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int =
         number = before = size = 0
         ids: list = []
         parts: list[bytes] = []
-        for doc_ids, text in batches:
-            for doc_id, t in zip(doc_ids.to_pylist(), texts(text)):
+        for doc_ids, text in in_slices(batches, SLICE_ROWS):
+            for doc_id, coded in zip(doc_ids.to_pylist(), encoder.encode_column(text)):
                 ids.append(doc_id)
-                parts.append(encoder.encode(t) + end)
+                parts.append(coded.as_py() + end)
                 size += len(parts[-1]) // 4
                 if size >= BLOCK_IDS:
                     yield block(part, number, before, ids, parts)

@@ -2,8 +2,9 @@
 
 Many tokenizers drop white space and never join characters across it. For those, the ids
 of a text are the ids of its chunks between blanks, and most chunks recur. The encoder
-keeps the packed ids of frequent chunks, so a text costs one lookup per chunk. Whether a
-tokenizer works this way is tested when it is loaded; any other one encodes whole texts.
+keeps the packed ids of frequent chunks, so a text costs one lookup per chunk, and a column
+of texts one lookup per different chunk. Whether a tokenizer works this way is tested when
+it is loaded; any other one encodes whole texts.
 """
 
 from __future__ import annotations
@@ -12,6 +13,9 @@ import os
 import struct
 from functools import cache
 
+import pyarrow as pa
+import pyarrow.compute as pc
+
 CACHED_CHUNKS = 400_000
 LONGEST_CACHED = 40
 # Marks after a word are tokens of their own, unless they may belong to a special token or 's.
@@ -52,12 +56,14 @@ class _Chunks(dict):
 
     def _word(self, word: str) -> bytes:
         """A word of Latin letters needs neither normalising nor splitting, only lower case."""
-        spelled = word.lower().encode().decode("latin-1").translate(self.letters)
+        spelled = word.lower()
+        if not spelled.isascii():  # ASCII letters stand for themselves
+            spelled = spelled.encode().decode("latin-1").translate(self.letters)
         return pack_ids([t.id for t in self.model.tokenize(spelled)])
 
     def __missing__(self, chunk: str) -> bytes:
         word = chunk.rstrip(_MARKS)
-        if not (self.words_direct and word.isalpha() and max(word) <= "\xff"):
+        if not (self.words_direct and word.isalpha() and (word.isascii() or max(word) <= "\xff")):
             ids = self._whole(chunk)
         elif word is chunk or word == chunk:
             ids = self[lower] if (lower := word.lower()) != word else self._word(word)
@@ -85,6 +91,19 @@ class TextEncoder:
         """The ids of ``text``, packed as by ``pack_ids``."""
         return self._join(text) if self._by_chunk else self._chunks._whole(text)
 
+    def encode_column(self, column: pa.Array) -> pa.Array:
+        """The ids of each text in an Arrow column, as by ``encode``. Null counts as empty."""
+        column, binary = column.fill_null(""), pa.large_binary()
+        if not self._by_chunk:
+            return pa.array(map(self._chunks._whole, column.to_pylist()), binary)
+        chunks = pc.split_pattern(pc.replace_substring(column, "\n", " "), " ")
+        coded = chunks.flatten().dictionary_encode()
+        different = coded.dictionary.to_numpy(zero_copy_only=False)
+        ids = pa.array(list(map(self._chunks.__getitem__, different)), binary).take(coded.indices)
+        ends = pc.cumulative_sum(pc.list_value_length(chunks))
+        first = pa.array([0], ends.type)
+        return pc.binary_join(type(chunks).from_arrays(pa.concat_arrays([first, ends]), ids), pa.scalar(b"", binary))
+
 
 @cache
 def text_encoder(path: str) -> TextEncoder:

@@ -5,14 +5,16 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from swaplens.llm import tokens
 from swaplens.llm.packing import cut_pieces, pack, plan_patterns
 from swaplens.llm.token_coder import decode_block, encode_block
 from swaplens.llm.token_files import read_token_files, write_token_files
-from swaplens.llm.tokens import default_tokenizer, pack_ids, text_encoder
+from swaplens.llm.tokens import TextEncoder, default_tokenizer, pack_ids, text_encoder
 
 TEXTS = ["The cat's mat, 12.5%!", None, "", "Été über Straße\n\nΣας ΑΣ İx", "a" * 5000 + " b", "x " * 9000, "<|endoftext|> é"]
 
@@ -24,6 +26,23 @@ def test_cached_chunks_give_the_library_s_ids(text):
     assert encoder.encode(text) == encoder._chunks._whole(text)
 
 
+@given(st.lists(st.none() | st.text() | st.text(" \nabAÉσΣ.,'<|>1", max_size=30), max_size=8), st.integers(0, 3))
+@settings(max_examples=200, deadline=None)
+def test_a_column_is_encoded_like_its_texts(column, start):
+    encoder = text_encoder(default_tokenizer())
+    got = encoder.encode_column(pa.array(column, pa.string()).slice(start)).to_pylist()
+    assert got == [encoder._chunks._whole(t or "") for t in column[start:]]
+
+
+def test_a_column_needs_one_library_call_per_different_word(monkeypatch):
+    encoder, calls = TextEncoder(default_tokenizer()), []
+    word = encoder._chunks._word
+    monkeypatch.setattr(tokens, "CACHED_CHUNKS", 0)  # as when the cache is full
+    monkeypatch.setattr(encoder._chunks, "_word", lambda w: calls.append(w) or word(w))
+    encoder.encode_column(pa.array(["rareword otherword rareword", None, "otherword\nrareword"] * 50))
+    assert sorted(calls) == ["otherword", "rareword"]
+
+
 @given(st.lists(st.integers(0, 49407), max_size=600), st.integers(1, 4))
 @settings(max_examples=60, deadline=None)
 def test_block_round_trip(ids, times):
